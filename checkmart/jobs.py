@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from checkmart.plans import flatten as fl
 from checkmart.plans import marts as mt
 from checkmart.plans import staging as stg
 from checkmart.sources.tables import read_table
@@ -119,3 +120,73 @@ def report_top_products(spark: SparkSession, root: str) -> DataFrame:
 def report_region_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Checks, items and line sales per store."""
     return _marts(spark, root).report_region_revenue
+
+
+# ---- raw documents ---------------------------------------------------------
+
+def _docs(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "check_docs")
+
+
+def _checks(spark: SparkSession, root: str) -> DataFrame:
+    return fl.explode_checks(fl.valid_documents(_docs(spark, root)))
+
+
+def parse_document_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Store reference and extraction date of every distinct valid document."""
+    return fl.parse_envelope(fl.valid_documents(_docs(spark, root)))
+
+
+def explode_guest_checks(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per guest check with its document envelope."""
+    return fl.check_scalars(_checks(spark, root)).drop("doc_path")
+
+
+def explode_detail_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per detail line with line scalars and menu-item fields."""
+    return fl.explode_detail_lines(_checks(spark, root))
+
+
+def detect_tax_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Which field of each check holds its taxes, surviving renames."""
+    return fl.detect_tax_arrays(_checks(spark, root))
+
+
+def explode_check_taxes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per tax of each check, with a zero placeholder when it has none."""
+    return fl.explode_check_taxes(_checks(spark, root))
+
+
+def line_payload_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The four optional payloads of every line as JSON text or the sentinel."""
+    return fl.line_payload_texts(_checks(spark, root))
+
+
+def typed_detail_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Payload kind and typed payload fields of every line."""
+    return fl.typed_detail_lines(_checks(spark, root))
+
+
+def missing_required_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every absent required key of every distinct valid document."""
+    return fl.missing_required_keys(fl.valid_documents(_docs(spark, root)))
+
+
+def quarantine_bad_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Raw files the ingest rejects, with the reason."""
+    return fl.quarantine_bad_documents(_docs(spark, root))
+
+
+def tax_field_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Checks per store, extraction day and tax field name."""
+    return fl.tax_field_drift_report(_docs(spark, root))
+
+
+def monthly_revenue_from_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly checks and revenue end to end from raw JSON documents."""
+    return fl.monthly_revenue_from_documents(_docs(spark, root))
+
+
+def ingest_check_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Flat rows (check x line x tax) of every usable raw document."""
+    return fl.ingest_check_documents(_docs(spark, root))
