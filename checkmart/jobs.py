@@ -7,11 +7,20 @@ These are the entry points a scheduler calls; the logic lives in ``plans``,
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from checkmart.operators import assertions as at
+from checkmart.operators import quality as q
+from checkmart.plans import analytics as an
 from checkmart.plans import flatten as fl
 from checkmart.plans import marts as mt
 from checkmart.plans import staging as stg
+from checkmart.schemas import LAKE_COLUMNS
+from checkmart.sources import api, lake
 from checkmart.sources.tables import read_table
 
 
@@ -190,3 +199,476 @@ def monthly_revenue_from_documents(spark: SparkSession, root: str) -> DataFrame:
 def ingest_check_documents(spark: SparkSession, root: str) -> DataFrame:
     """Flat rows (check x line x tax) of every usable raw document."""
     return fl.ingest_check_documents(_docs(spark, root))
+
+
+# ---- analytics over the lake -----------------------------------------------
+
+# Clock used by freshness and recency jobs when the caller passes none.
+DEFAULT_NOW = dt.datetime(2025, 2, 1)
+
+
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    return stg.current_check_rows(_rows(spark, root))
+
+
+def _fct(spark: SparkSession, root: str) -> DataFrame:
+    return _marts(spark, root).fct_guest_checks
+
+
+def line_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Hashed surrogate key of every landed row."""
+    return an.line_surrogate_keys(_rows(spark, root))
+
+
+def check_net_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Null-safe net sales and open amount per current check."""
+    return an.check_net_amounts(_current(spark, root))
+
+
+def spend_per_guest(spark: SparkSession, root: str) -> DataFrame:
+    """Average spend per guest on each check."""
+    return an.spend_per_guest(_fct(spark, root))
+
+
+def check_total_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Checks per 50-wide bucket of check total from 0 to 500."""
+    return an.check_total_histogram(_fct(spark, root))
+
+
+def check_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of check totals per store."""
+    return an.check_total_quantiles(_fct(spark, root))
+
+
+def approx_monthly_distinct_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct checks per store and business month over the whole lake."""
+    return an.approx_monthly_distinct_checks(_rows(spark, root))
+
+
+def store_distance_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between stores of the same region."""
+    return an.store_distance_pairs(read_table(spark, root, "store_sites"))
+
+
+def reextracted_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Checks landed more than once and how their payment changed."""
+    return an.reextracted_checks(_rows(spark, root))
+
+
+def tax_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Item-level included tax against collected tax per check."""
+    return an.tax_reconciliation(_current(spark, root))
+
+
+def discount_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Discount amounts per reason."""
+    return an.discount_reason_summary(_current(spark, root))
+
+
+def tender_type_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Payments per tender type."""
+    return an.tender_type_totals(_current(spark, root))
+
+
+def error_code_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Error lines per store and code."""
+    return an.error_code_counts(_current(spark, root))
+
+
+def table_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Checks, tables and minutes open per store and business day."""
+    return an.table_turnover(_current(spark, root))
+
+
+def till_session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Cash-drawer sessions per store."""
+    return an.till_session_summary(read_table(spark, root, "till_sessions"))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Checks per store by days between business date and extraction day."""
+    return an.late_arrival_profile(_current(spark, root))
+
+
+def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Checks opened per store and local hour, all 24 hours present."""
+    return an.hour_of_day_profile(_current(spark, root))
+
+
+def daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Checks and revenue per store and day over a gap-free calendar."""
+    return an.daily_store_revenue(_fct(spark, root), read_table(spark, root, "store_sites"))
+
+
+def line_kind_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines per store and payload kind, one column per kind."""
+    return an.line_kind_pivot(_current(spark, root))
+
+
+def fact_measures_long(spark: SparkSession, root: str) -> DataFrame:
+    """The fact's six measures as rows of text."""
+    return an.fact_measures_long(_fct(spark, root))
+
+
+def utc_columns_only(spark: SparkSession, root: str) -> DataFrame:
+    """The landed table without local-time columns, prefixed raw_."""
+    return an.utc_columns_only(_rows(spark, root))
+
+
+def frequent_table_names(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct table names by frequency."""
+    return an.frequent_table_names(_rows(spark, root))
+
+
+# ---- row-level data tests ---------------------------------------------------
+
+def check_total_range_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Check totals outside [0, 100000]."""
+    totals = _marts(spark, root).check_totals.select("guest_check_id", "check_total")
+    return at.accepted_range(totals, "check_total", 0, 100000)
+
+
+def stores_without_menu_items(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose landed rows carry no menu item."""
+    rows = _rows(spark, root)
+    return (rows.groupBy("locRef").agg(F.count("miNum").alias("_items"), F.count(F.lit(1)).alias("num_rows"))
+            .where("_items = 0").select("locRef", "num_rows"))
+
+
+def check_balance_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Current checks whose payment plus balance due differs from the total."""
+    hdr = _current(spark, root).select("guestCheckId", "payTtl", "balDueTtl", "chkTtl").distinct()
+    return at.expression_is_true(hdr, "payTtl + coalesce(balDueTtl, 0) = chkTtl")
+
+
+def fact_fewer_rows_than_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Stores where the fact does not have fewer rows than the staged lines."""
+    m = _marts(spark, root)
+    lines = m.stage_detail_lines.join(m.check_totals.select("guest_check_id", "region_id"),
+                                      "guest_check_id", "inner")
+    return at.fewer_rows_than(m.fct_guest_checks, lines, by="region_id", a_name="fact_rows",
+                              b_name="line_rows")
+
+
+def till_session_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Cash-drawer sessions that overlap the next one on their drawer."""
+    s = read_table(spark, root, "till_sessions")
+    bad = at.mutually_exclusive_ranges(s, "opened_utc", "closed_utc", partition_by="drawer_id",
+                                       gaps="allowed", zero_length_range_allowed=False,
+                                       tie_breaker="session_id")
+    return bad.select("session_id", "drawer_id", "opened_utc", "closed_utc", "lower_bound_ok", "upper_bound_ok")
+
+
+def unknown_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoint values outside the five documented ones."""
+    return api.unknown_endpoints(read_table(spark, root, "api_responses"))
+
+
+def single_employee_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Stores where every landed row has the same employee."""
+    return at.not_constant(_rows(spark, root), "empNum", by="locRef")
+
+
+def empty_table_names(spark: SparkSession, root: str) -> DataFrame:
+    """Table names that are empty after trimming spaces."""
+    return at.not_empty_string(_rows(spark, root), "tblName").select("guestCheckId", "tblName")
+
+
+def menu_line_share_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose share of menu-item rows is outside [0.75, 1]."""
+    return at.not_null_proportion(_rows(spark, root), "miNum", 0.75, 1.0, by="locRef")
+
+
+def store_recency(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Stores whose newest extraction day is more than 3 days before the clock."""
+    return at.recency(_rows(spark, root), "curUTC", "day", 3, now or DEFAULT_NOW,
+                      ignore_time_component=True, by="locRef")
+
+
+def unknown_store_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Successful fetches for stores missing from the registry."""
+    return api.unknown_store_fetches(read_table(spark, root, "api_responses"),
+                                     read_table(spark, root, "store_sites"))
+
+
+def line_number_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Line numbers that do not step by one within a check."""
+    lines = _marts(spark, root).stage_detail_lines
+    bad = at.sequential_values(lines, "line_num", 1, by="guest_check_id", tie_breaker="line_item_id")
+    return bad.select("guest_check_id", "line_item_id", "line_num", "previous_line_num")
+
+
+def repeated_lake_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landed row identities occurring more than once."""
+    return at.unique_combination_of_columns(_rows(spark, root), ["guestCheckLineItemId", "taxNum", "curUTC"])
+
+
+def agg_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose aggregated total differs from the displayed total."""
+    rows = _rows(spark, root).select("guestCheckLineItemId", "dspTtl", "aggTtl").distinct()
+    return at.assert_equal(rows, "dspTtl", "aggTtl")
+
+
+def flat_columns_match_set(spark: SparkSession, root: str) -> DataFrame:
+    """Landed column names against the expected flat layout."""
+    return at.columns_match_set(spark, _rows(spark, root), LAKE_COLUMNS)
+
+
+# Accepted region names of the store registry.
+STORE_REGIONS = ["Norte Verde", "Litoral Sul", "Planalto", "Vale Alto", "Serra Leste", "Delta Oeste"]
+
+
+def store_registry_core_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Not-null, unique and accepted-value tests on the store registry."""
+    s = read_table(spark, root, "store_sites")
+    out = []
+    for c in ["loc_ref", "store_id", "store_name"]:
+        out.append(at.not_null(s, c).select(F.lit("not_null").alias("test"), F.lit(c).alias("column_name"),
+                                            F.lit(None).cast("string").alias("value"), F.lit(1).cast("bigint").alias("n")))
+    for c in ["loc_ref", "store_id"]:
+        out.append(at.unique(s, c).select(F.lit("unique").alias("test"), F.lit(c).alias("column_name"),
+                                          F.col(c).cast("string").alias("value"), F.col("n")))
+    bad = s.where(F.col("region").isNotNull() & ~F.col("region").isin(STORE_REGIONS)).groupBy("region").agg(
+        F.count(F.lit(1)).alias("n"))
+    out.append(bad.select(F.lit("accepted_values").alias("test"), F.lit("region").alias("column_name"),
+                          F.col("region").alias("value"), "n"))
+    return reduce(lambda a, b: a.unionByName(b), out)
+
+
+def revenue_center_registry_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue centers seen on checks but not declared, and declared but not seen."""
+    a = _rows(spark, root).select(F.col("locRef").alias("loc_ref"), F.col("rvcNum").alias("rvc_num"))
+    b = read_table(spark, root, "store_sites").select("loc_ref", F.explode("revenue_centers").alias("rvc_num"))
+    return at.equality(a, b)
+
+
+def graded_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Failure count and grade of each configured data test of the lake and registry."""
+    rows = _rows(spark, root)
+    sites = read_table(spark, root, "store_sites")
+    tests = [
+        ("empty_table_names", at.not_empty_string(rows, "tblName"), ">0", ">1000", None),
+        ("check_balance", at.expression_is_true(
+            rows.where("clsdFlag").select("guestCheckId", "payTtl", "balDueTtl", "chkTtl").distinct(),
+            "payTtl + coalesce(balDueTtl, 0) = chkTtl"), ">0", ">100", None),
+        ("repeated_lake_rows", at.unique_combination_of_columns(
+            rows, ["guestCheckLineItemId", "taxNum", "curUTC"]), ">0", ">10000", None),
+        ("menu_line_share", at.not_null_proportion(rows, "miNum", 0.75, 1.0, by="locRef"), ">0", ">5", None),
+        ("store_region_accepted", at.accepted_values(sites, "region", STORE_REGIONS), ">0", ">0", None),
+        ("store_id_not_null", at.not_null(sites, "store_id"), ">0", ">0", None),
+    ]
+    return reduce(lambda a, b: a.unionByName(b),
+                  [at.grade_violations(n, v, w, e, c) for n, v, w, e, c in tests])
+
+
+# ---- metric rules and scans -------------------------------------------------
+
+def _mart_tables(m: mt.GuestCheckMarts) -> dict[str, DataFrame]:
+    names = list(m.STAGING) + list(m.DIMENSIONS) + ["fct_guest_checks"] + list(m.REPORTS)
+    tables = {n: m.table(n) for n in names}
+    tables["report_monthly_revenue"] = m.report_monthly_revenue
+    return tables
+
+
+def required_columns_check_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Required-column gate on the landed flat table."""
+    return q.check_required_columns(spark, _rows(spark, root))
+
+
+def column_type_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Declared type family of every flat column."""
+    return q.check_column_types(spark, _rows(spark, root))
+
+
+def mart_row_count_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every dimension, the fact and every report must be non-empty."""
+    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.mart_row_count_rules())
+
+
+def missing_value_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Missing-share rules on staging and dimension columns."""
+    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.missing_value_rules())
+
+
+def duplicate_key_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Uniqueness rules on staging, dimension, fact and report keys."""
+    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.duplicate_key_rules())
+
+
+def range_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Validity-range rules on staging and dimension columns."""
+    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.range_rules())
+
+
+def report_metric_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Aggregate sanity rules on the fact and reports."""
+    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.report_metric_rules())
+
+
+def freshness_rules(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Age of the newest check opening in the fact and the datetime dimension."""
+    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.freshness_rules(now or DEFAULT_NOW))
+
+
+def profile_check_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Column profile of the landed flat table."""
+    return q.profile_table(_rows(spark, root))
+
+
+def scan_sources_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Source quality suite over the seven staged tables."""
+    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.sources_suite())
+
+
+def scan_transform_suite(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Transform quality suite over the six dimensions."""
+    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.transform_suite(now or DEFAULT_NOW))
+
+
+def scan_report_suite(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Report quality suite over the fact and the four reports."""
+    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.report_suite(now or DEFAULT_NOW))
+
+
+# ---- back-office API -------------------------------------------------------
+
+def _api(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "api_responses")
+
+
+def api_request_grid(spark: SparkSession, root: str, bus_date="2024-11-01") -> DataFrame:
+    """Requests of one business date: every endpoint for every registered store."""
+    return api.request_grid(read_table(spark, root, "store_sites"), bus_date)
+
+
+def api_url_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path and two parameters of each request URL."""
+    return api.url_parts(_api(spark, root))
+
+
+def api_fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches, requests and retries per endpoint and status."""
+    return api.fetch_health(_api(spark, root))
+
+
+def latest_fetch_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """Latest attempt per endpoint, store and business date."""
+    return api.latest_fetch_per_key(_api(spark, root))
+
+
+def archive_api_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Latest successful fetch per endpoint, store and date; written when ``out`` is given."""
+    archive = api.archive_responses(_api(spark, root))
+    if out is None:
+        return archive
+    api.write_archive(archive, out)
+    return api.read_archive(spark, out)
+
+
+def normalize_cash_management_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Cash-management bodies flattened to one row per fetch."""
+    return api.normalize_cash_management(_api(spark, root))
+
+
+def union_endpoint_records(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices, transactions and charge-backs of the archive in one table."""
+    return api.union_endpoint_records(api.archive_responses(_api(spark, root)))
+
+
+def fetch_coverage_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose guest-check and transaction fetch counts differ."""
+    return api.coverage_parity(_api(spark, root))
+
+
+def scan_tables_by_pattern(spark: SparkSession, root: str, table_pattern: str = "%s%",
+                           exclude: str = "check%") -> DataFrame:
+    """Union of the catalog tables matching a pattern (the input tables named as views)."""
+    lake.register_views(spark, root, ["check_docs", "check_rows", "api_responses", "till_sessions", "store_sites"])
+    return lake.scan_tables_by_pattern(spark, table_pattern, exclude)
+
+
+def lake_vs_documents_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, lake rows against new document rows on the store-days both hold."""
+    lake_rows = _rows(spark, root).select("locRef", "curUTC")
+    new_rows = fl.ingest_check_documents(_docs(spark, root)).select("locRef", "curUTC")
+    shared = lake_rows.select("locRef", "curUTC").distinct().join(
+        new_rows.select("locRef", "curUTC").distinct(), ["locRef", "curUTC"], "inner")
+    a = lake_rows.join(shared, ["locRef", "curUTC"], "left_semi")
+    b = new_rows.join(shared, ["locRef", "curUTC"], "left_semi")
+    return at.equal_rowcount(a, b, by="locRef")
+
+
+# Reference SQL (DuckDB) for the row-level tests above, over views named after
+# the input tables; the mart layers come from ``marts.mart_sql``.
+CHECK_TOTAL_RANGE_VIOLATIONS_SQL = mt.mart_sql(
+    "SELECT guest_check_id, check_total FROM check_totals WHERE check_total < 0 OR check_total > 100000")
+
+STORES_WITHOUT_MENU_ITEMS_SQL = """
+SELECT locRef, count(*) AS num_rows FROM check_rows GROUP BY locRef HAVING count(miNum) = 0"""
+
+CHECK_BALANCE_VIOLATIONS_SQL = mt.mart_sql("""
+SELECT * FROM (SELECT DISTINCT guestCheckId, payTtl, balDueTtl, chkTtl FROM current_check_rows)
+WHERE NOT (payTtl + coalesce(balDueTtl, 0) = chkTtl)""")
+
+FACT_FEWER_ROWS_THAN_LINES_SQL = mt.mart_sql("""
+SELECT * FROM (
+  SELECT region_id, coalesce(sum(a), 0) AS fact_rows, coalesce(sum(b), 0) AS line_rows,
+         CASE WHEN coalesce(sum(a), 0) > coalesce(sum(b), 0) THEN coalesce(sum(a), 0) - coalesce(sum(b), 0)
+              WHEN coalesce(sum(a), 0) = coalesce(sum(b), 0) THEN 1 ELSE 0 END AS row_count_delta
+  FROM (SELECT region_id, 1 AS a, 0 AS b FROM fct_guest_checks
+        UNION ALL SELECT t.region_id, 0, 1 FROM stage_detail_lines l JOIN check_totals t USING (guest_check_id))
+  GROUP BY region_id) WHERE row_count_delta > 0""")
+
+TILL_SESSION_OVERLAPS_SQL = """
+WITH w AS (SELECT session_id, drawer_id, opened_utc, closed_utc,
+                  lead(opened_utc) OVER (PARTITION BY drawer_id ORDER BY opened_utc, closed_utc, session_id) AS nxt,
+                  row_number() OVER (PARTITION BY drawer_id ORDER BY opened_utc, closed_utc, session_id) AS rn,
+                  count(*) OVER (PARTITION BY drawer_id) AS n FROM till_sessions),
+f AS (SELECT session_id, drawer_id, opened_utc, closed_utc, coalesce(opened_utc < closed_utc, false) AS lower_bound_ok,
+             CASE WHEN rn = n THEN true ELSE coalesce(closed_utc <= nxt, false) END AS upper_bound_ok FROM w)
+SELECT * FROM f WHERE NOT lower_bound_ok OR NOT upper_bound_ok"""
+
+SINGLE_EMPLOYEE_STORES_SQL = """
+SELECT locRef, min(empNum) AS empNum FROM check_rows GROUP BY locRef HAVING count(DISTINCT empNum) = 1"""
+
+EMPTY_TABLE_NAMES_SQL = "SELECT guestCheckId, tblName FROM check_rows WHERE trim(tblName, ' ') = ''"
+
+MENU_LINE_SHARE_OUTLIERS_SQL = """
+SELECT locRef, count(miNum) / count(*) AS share FROM check_rows GROUP BY locRef
+HAVING count(miNum) / count(*) < 0.75 OR count(miNum) / count(*) > 1"""
+
+STORE_RECENCY_SQL = """
+SELECT locRef, max(curUTC) AS most_recent, CAST(TIMESTAMP '2025-02-01 00:00:00' - INTERVAL 3 DAY AS DATE) AS threshold
+FROM check_rows GROUP BY locRef
+HAVING max(curUTC) < CAST(TIMESTAMP '2025-02-01 00:00:00' - INTERVAL 3 DAY AS DATE)"""
+
+LINE_NUMBER_GAPS_SQL = mt.mart_sql("""
+SELECT guest_check_id, line_item_id, line_num, previous_line_num FROM (
+  SELECT *, lag(line_num) OVER (PARTITION BY guest_check_id ORDER BY line_num NULLS FIRST, line_item_id NULLS FIRST) AS previous_line_num
+  FROM stage_detail_lines)
+WHERE NOT (line_num = previous_line_num + 1)""")
+
+REPEATED_LAKE_ROWS_SQL = """
+SELECT guestCheckLineItemId, taxNum, curUTC, count(*) AS num_rows FROM check_rows
+GROUP BY 1, 2, 3 HAVING count(*) > 1"""
+
+AGG_TOTAL_MISMATCHES_SQL = """
+SELECT DISTINCT guestCheckLineItemId, dspTtl, aggTtl FROM check_rows WHERE dspTtl IS DISTINCT FROM aggTtl"""
+
+REVENUE_CENTER_REGISTRY_DIFF_SQL = """
+WITH a AS (SELECT locRef AS loc_ref, rvcNum AS rvc_num FROM check_rows),
+b AS (SELECT loc_ref, unnest(revenue_centers) AS rvc_num FROM store_sites)
+SELECT 'a_minus_b' AS which_diff, * FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL SELECT 'b_minus_a', * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)"""
+
+STORE_REGISTRY_CORE_TESTS_SQL = """
+SELECT 'not_null' AS test, 'loc_ref' AS column_name, NULL::VARCHAR AS value, 1::BIGINT AS n FROM store_sites WHERE loc_ref IS NULL
+UNION ALL SELECT 'not_null', 'store_id', NULL, 1 FROM store_sites WHERE store_id IS NULL
+UNION ALL SELECT 'not_null', 'store_name', NULL, 1 FROM store_sites WHERE store_name IS NULL
+UNION ALL SELECT 'unique', 'loc_ref', loc_ref, count(*) FROM store_sites WHERE loc_ref IS NOT NULL
+  GROUP BY loc_ref HAVING count(*) > 1
+UNION ALL SELECT 'unique', 'store_id', store_id, count(*) FROM store_sites WHERE store_id IS NOT NULL
+  GROUP BY store_id HAVING count(*) > 1
+UNION ALL SELECT 'accepted_values', 'region', region, count(*) FROM store_sites
+  WHERE region IS NOT NULL AND region NOT IN ('Norte Verde', 'Litoral Sul', 'Planalto', 'Vale Alto', 'Serra Leste',
+                                              'Delta Oeste') GROUP BY region"""

@@ -155,7 +155,7 @@ def report_top_employees(fct: DataFrame, d_employee: DataFrame, n: int = TOP_N)
         .join(emp, "employee_id", "inner")
         .groupBy("position", "employee_id")
         .agg(F.count(F.lit(1)).alias("total_guest_checks"),
-             F.sum("total_sales").alias("total_revenue"))
+             F.sum("total_sales").cast("decimal(28,6)").alias("total_revenue"))
         .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("employee_id").asc())
         .limit(n)
     )
@@ -180,8 +180,8 @@ def report_region_revenue(fct: DataFrame) -> DataFrame:
     """Checks, items sold and line sales per store reference."""
     return fct.groupBy(F.col("region_id").alias("region")).agg(
         F.count_distinct("guest_check_id").alias("num_guest_checks"),
-        F.sum("total_quantity").alias("total_items_sold"),
-        F.sum("total_sales").alias("total_revenue"),
+        F.sum("total_quantity").cast("decimal(28,6)").alias("total_items_sold"),
+        F.sum("total_sales").cast("decimal(28,6)").alias("total_revenue"),
     )
 
 
@@ -337,8 +337,14 @@ MART_CTES = ",\n".join([
 
 
 def mart_sql(select: str) -> str:
-    """DuckDB SQL running ``select`` with every mart layer defined as a CTE."""
-    return f"WITH {MART_CTES}\n{select}"
+    """DuckDB SQL running ``select`` with every mart layer defined as a CTE.
+
+    A ``select`` that starts with its own WITH list extends the list.
+    """
+    body = select.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {MART_CTES},\n{body[5:]}"
+    return f"WITH {MART_CTES}\n{body}"
 
 
 DIM_DATETIME_SQL = mart_sql("SELECT * FROM dim_datetime")
