@@ -8,6 +8,7 @@ These are the entry points a scheduler calls; the logic lives in ``plans``,
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from checkmart.operators import quality as q
 from checkmart.plans import analytics as an
 from checkmart.plans import flatten as fl
 from checkmart.plans import marts as mt
+from checkmart.plans import pipeline as pl
 from checkmart.plans import staging as stg
 from checkmart.schemas import LAKE_COLUMNS
 from checkmart.sources import api, lake
@@ -672,3 +674,22 @@ UNION ALL SELECT 'unique', 'store_id', store_id, count(*) FROM store_sites WHERE
 UNION ALL SELECT 'accepted_values', 'region', region, count(*) FROM store_sites
   WHERE region IS NOT NULL AND region NOT IN ('Norte Verde', 'Litoral Sul', 'Planalto', 'Vale Alto', 'Serra Leste',
                                               'Delta Oeste') GROUP BY region"""
+
+
+# ---- end-to-end refreshes ---------------------------------------------------
+
+def refresh_guest_check_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild and write every mart layer from the landed lake; returns the written fact.
+
+    Tables go under ``out``, or under the session's shared output folder.
+    """
+    target = out or pl.output_root(spark, f"guest_check_marts-{uuid.uuid4().hex[:12]}")
+    layers = pl.refresh_guest_check_marts(spark, _rows(spark, root), target)
+    return layers.tables["fct_guest_checks"]
+
+
+def gated_mart_refresh(spark: SparkSession, root: str, out: str | None = None, now=None,
+                       fail_on: str = "warn") -> DataFrame:
+    """Flatten, land, build and scan each layer, stopping at the first unclean scan."""
+    target = out or pl.output_root(spark, f"gated_refresh-{uuid.uuid4().hex[:12]}")
+    return pl.gated_mart_refresh(spark, _docs(spark, root), target, now or DEFAULT_NOW, fail_on)

@@ -1,0 +1,49 @@
+"""Batch-numbered table versions for idempotent micro-batch writes.
+
+Version ``n`` of a table is written by micro-batch ``n``; a batch reads the
+newest complete version older than itself, so replaying a batch reproduces
+the same version instead of applying its changes twice. Earlier versions are
+left in place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _path(root: str, name: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{name}/batch={version:012d}"
+
+
+def _complete_versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    out = []
+    for st in fs.listStatus(base):
+        n = st.getPath().getName()
+        if st.isDirectory() and n.startswith("batch=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(n.split("=", 1)[1]))
+    return sorted(out)
+
+
+def write_version(df: DataFrame, root: str, name: str, version: int) -> str:
+    path = _path(root, name, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_before(spark: SparkSession, root: str, name: str, version: int) -> DataFrame | None:
+    """Newest complete version older than ``version``, or None."""
+    older = [v for v in _complete_versions(spark, root, name) if v < version]
+    return spark.read.parquet(_path(root, name, older[-1])) if older else None
+
+
+def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    versions = _complete_versions(spark, root, name)
+    if not versions:
+        raise FileNotFoundError(f"no complete version of {name} under {root}")
+    return spark.read.parquet(_path(root, name, versions[-1]))
