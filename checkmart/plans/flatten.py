@@ -14,6 +14,13 @@ are exact to six places for values under about 10^9.
 All of this is narrow (per-row) work with no shuffle; the only shuffle is the
 removal of repeated bodies, done as a partial aggregate over a body hash so a
 body delivered many times never lands whole in one task.
+
+Each body is parsed once: the parsed document, its checks and their lines are
+columns of successive projections, and rows are dropped by exploding a NULL
+(``explode_outer`` of ``when(keep, array)``, then a filter on the generated
+column) rather than by a filter on parsed columns: the optimizer copies such a
+filter's parse expressions below the projection, and an inner ``explode``
+infers one, so either would parse each body again.
 """
 
 from __future__ import annotations
@@ -50,9 +57,22 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc", F.from_json(F.col("body"), OBJ))
 
 
+def _parsed_checks(doc: Column) -> Column:
+    """The document's checks, each as ``struct(chk, lines)`` with its lines parsed."""
+    return F.transform(F.from_json(doc["guestChecks"], OBJ_LIST),
+                       lambda c: F.struct(c.alias("chk"), F.from_json(c["detailLines"], OBJ_LIST).alias("lines")))
+
+
 def valid_documents(check_docs: DataFrame) -> DataFrame:
-    """Distinct bodies that parse as one JSON object, with their parsed map."""
-    return parse_documents(distinct_bodies(check_docs)).where(F.col("doc").isNotNull())
+    """Distinct bodies with their parsed map ``doc`` (NULL when not one JSON
+    object) and parsed ``checks``; invalid bodies yield no checks downstream."""
+    return parse_documents(distinct_bodies(check_docs)).withColumn("checks", _parsed_checks(F.col("doc")))
+
+
+def _keep_rows(df: DataFrame, keep: Column, row: Column) -> DataFrame:
+    """Rows of ``row`` where ``keep`` holds, without a filter over parsed columns."""
+    out = df.select(F.explode_outer(F.when(keep, F.array(row))).alias("_r"))
+    return out.where(F.col("_r").isNotNull()).select("_r.*")
 
 
 def _cur_date(doc: Column) -> Column:
@@ -65,31 +85,30 @@ def parse_envelope(valid: DataFrame) -> DataFrame:
     A document whose ``curUTC`` or ``locRef`` is absent, null or unreadable is left out.
     """
     doc = F.col("doc")
-    return (
-        valid.select(
-            "doc_path",
-            doc["locRef"].alias("loc_ref"),
-            _cur_date(doc).alias("cur_date"),
-            F.coalesce(F.json_array_length(doc["guestChecks"]), F.lit(0)).cast("bigint").alias("num_checks"),
-        )
-        .where(F.col("loc_ref").isNotNull() & F.col("cur_date").isNotNull())
-        .select("doc_path", "loc_ref", "cur_date",
-                F.year("cur_date").alias("year"), F.month("cur_date").alias("month"),
-                F.dayofmonth("cur_date").alias("day"), "num_checks")
+    env = valid.select(
+        "doc_path",
+        doc["locRef"].alias("loc_ref"),
+        _cur_date(doc).alias("cur_date"),
+        F.coalesce(F.json_array_length(doc["guestChecks"]), F.lit(0)).cast("bigint").alias("num_checks"),
     )
+    keep = F.col("loc_ref").isNotNull() & F.col("cur_date").isNotNull()
+    row = F.struct("doc_path", "loc_ref", "cur_date", F.year("cur_date").alias("year"),
+                   F.month("cur_date").alias("month"), F.dayofmonth("cur_date").alias("day"), "num_checks")
+    return _keep_rows(env, keep, row)
 
 
 def explode_checks(valid: DataFrame) -> DataFrame:
-    """One row per check: doc_path, the envelope (curUTC as a date, locRef) and
-    the check map ``chk``."""
+    """One row per check: doc_path, the envelope (curUTC as a date, locRef), the
+    check map ``chk`` and its parsed lines ``lines``."""
     doc = F.col("doc")
     return valid.select(
         "doc_path",
         "received_utc",
         _cur_date(doc).alias("curUTC"),
         doc["locRef"].alias("locRef"),
-        F.explode(F.from_json(doc["guestChecks"], OBJ_LIST)).alias("chk"),
-    )
+        F.explode_outer("checks").alias("_c"),
+    ).where(F.col("_c").isNotNull()).select("doc_path", "received_utc", "curUTC", "locRef", F.col("_c.chk").alias("chk"),
+             F.col("_c.lines").alias("lines"))
 
 
 def _typed(m: Column, name: str, dtype: str) -> Column:
@@ -164,7 +183,7 @@ def explode_check_taxes(checks: DataFrame) -> DataFrame:
 def explode_lines(checks: DataFrame) -> DataFrame:
     """One row per detail line (``ln``) with its check map; a check whose
     ``detailLines`` is empty or absent yields nothing."""
-    return checks.select("*", F.explode(F.from_json(F.col("chk")["detailLines"], OBJ_LIST)).alias("ln"))
+    return checks.select("*", F.explode("lines").alias("ln"))
 
 
 def _menu_item() -> Column:
@@ -259,42 +278,43 @@ def missing_required_keys(valid: DataFrame) -> DataFrame:
     return doc_level.unionByName(check_level).unionByName(line_level)
 
 
-def has_missing_key(doc: Column) -> Column:
+def has_missing_key(doc: Column, checks: Column) -> Column:
     """True when any required key is absent anywhere in the document (no explode)."""
-    def line_missing(ln):
-        return F.size(_absent(ln, LINE_REQUIRED)) > 0
+    def check_missing(c):
+        lines = F.coalesce(c["lines"], F.array().cast(OBJ_LIST))
+        return (F.size(_absent(c["chk"], CHECK_REQUIRED)) > 0) | F.exists(
+            lines, lambda ln: F.size(_absent(ln, LINE_REQUIRED)) > 0)
 
-    def check_missing(chk):
-        lines = F.coalesce(F.from_json(chk["detailLines"], OBJ_LIST), F.array().cast(OBJ_LIST))
-        return (F.size(_absent(chk, CHECK_REQUIRED)) > 0) | F.exists(lines, line_missing)
-
-    checks = F.coalesce(F.from_json(doc["guestChecks"], OBJ_LIST), F.array().cast(OBJ_LIST))
-    return (F.size(_absent(doc, ENVELOPE_KEYS)) > 0) | F.exists(checks, check_missing)
+    all_checks = F.coalesce(checks, F.array().cast("array<struct<chk:map<string,string>,"
+                                                   "lines:array<map<string,string>>>>"))
+    return (F.size(_absent(doc, ENVELOPE_KEYS)) > 0) | F.exists(all_checks, check_missing)
 
 
 def classify_documents(check_docs: DataFrame) -> DataFrame:
     """Every check_docs row with ``reason``: 'empty', 'malformed', 'missing_key'
     or NULL for a usable document (first applicable reason wins)."""
-    parsed = parse_documents(check_docs)
+    parsed = parse_documents(check_docs).withColumn("checks", _parsed_checks(F.col("doc")))
     body, doc = F.col("body"), F.col("doc")
     reason = (
         F.when(body.isNull() | F.regexp_like(body, F.lit(r"^\s*$")), F.lit("empty"))
         .when(doc.isNull(), F.lit("malformed"))
-        .when(has_missing_key(doc), F.lit("missing_key"))
+        .when(has_missing_key(doc, F.col("checks")), F.lit("missing_key"))
     )
     return parsed.withColumn("reason", reason)
 
 
 def quarantine_bad_documents(check_docs: DataFrame) -> DataFrame:
     """The rejected files: doc_path, received_utc and why each was rejected."""
-    return classify_documents(check_docs).where(F.col("reason").isNotNull()).select(
-        "doc_path", "received_utc", "reason")
+    classified = classify_documents(check_docs).select("doc_path", "received_utc", "reason")
+    return _keep_rows(classified, F.col("reason").isNotNull(), F.struct("doc_path", "received_utc", "reason"))
 
 
 def good_documents(check_docs: DataFrame) -> DataFrame:
-    """Distinct usable bodies (valid JSON object, no required key absent)."""
-    parsed = parse_documents(distinct_bodies(check_docs))
-    return parsed.where(F.col("doc").isNotNull() & ~has_missing_key(F.col("doc")))
+    """Distinct bodies; ``checks`` is NULL unless the body is a usable document
+    (valid JSON object, no required key absent), so only usable ones yield checks."""
+    valid = valid_documents(check_docs)
+    usable = F.col("doc").isNotNull() & ~has_missing_key(F.col("doc"), F.col("checks"))
+    return valid.withColumn("checks", F.when(usable, F.col("checks")))
 
 
 # ---- the flat table --------------------------------------------------------
@@ -331,7 +351,7 @@ def check_versions(check_docs: DataFrame) -> DataFrame:
     """
     checks = explode_checks(good_documents(check_docs))
     chk = F.col("chk")
-    has_lines = F.coalesce(F.json_array_length(chk["detailLines"]), F.lit(0)) > 0
+    has_lines = F.coalesce(F.size("lines"), F.lit(0)) > 0
     return checks.where(has_lines).select(
         "doc_path", "received_utc", "curUTC", "locRef",
         *[_typed(chk, n, t) for n, t in CHECK_SCALARS if n in (
