@@ -23,6 +23,7 @@ from checkmart.plans import pipeline as pl
 from checkmart.plans import staging as stg
 from checkmart.schemas import LAKE_COLUMNS
 from checkmart.sources import api, lake
+from checkmart.sources import documents as docs
 from checkmart.sources.tables import read_table
 
 
@@ -178,14 +179,22 @@ def typed_detail_lines(spark: SparkSession, root: str) -> DataFrame:
     return fl.typed_detail_lines(_checks(spark, root))
 
 
-def missing_required_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Every absent required key of every distinct valid document."""
-    return fl.missing_required_keys(fl.valid_documents(_docs(spark, root)))
+def missing_required_keys(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Every absent required key of every distinct valid document; in strict
+    mode the run fails when there is any."""
+    valid = fl.valid_documents(_docs(spark, root))
+    if strict:
+        fl.require_keys(valid)
+    return fl.missing_required_keys(valid)
 
 
-def quarantine_bad_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Raw files the ingest rejects, with the reason."""
-    return fl.quarantine_bad_documents(_docs(spark, root))
+def quarantine_bad_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Raw files the ingest rejects, with the reason; the rejected files are
+    written to a quarantine folder (``out`` or one under the shared output
+    folder) and the result is read back from there."""
+    target = out or pl.output_root(spark, f"quarantine-{uuid.uuid4().hex[:12]}")
+    docs.write_quarantine(fl.quarantine_bad_documents(_docs(spark, root), with_body=True), target)
+    return docs.read_quarantine(spark, target)
 
 
 def tax_field_drift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -425,8 +434,9 @@ def store_registry_core_tests(spark: SparkSession, root: str) -> DataFrame:
     s = read_table(spark, root, "store_sites")
     out = []
     for c in ["loc_ref", "store_id", "store_name"]:
-        out.append(at.not_null(s, c).select(F.lit("not_null").alias("test"), F.lit(c).alias("column_name"),
-                                            F.lit(None).cast("string").alias("value"), F.lit(1).cast("bigint").alias("n")))
+        nulls = at.not_null(s, c).agg(F.count(F.lit(1)).alias("n")).where("n > 0")
+        out.append(nulls.select(F.lit("not_null").alias("test"), F.lit(c).alias("column_name"),
+                                F.lit(None).cast("string").alias("value"), "n"))
     for c in ["loc_ref", "store_id"]:
         out.append(at.unique(s, c).select(F.lit("unique").alias("test"), F.lit(c).alias("column_name"),
                                           F.col(c).cast("string").alias("value"), F.col("n")))
@@ -559,12 +569,12 @@ def latest_fetch_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_api_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Latest successful fetch per endpoint, store and date; written when ``out`` is given."""
-    archive = api.archive_responses(_api(spark, root))
-    if out is None:
-        return archive
-    api.write_archive(archive, out)
-    return api.read_archive(spark, out)
+    """Latest successful fetch per endpoint, store and date, written as one folder
+    per endpoint partitioned by store and date (under ``out`` or the shared output
+    folder) and read back from there."""
+    target = out or pl.output_root(spark, f"api_archive-{uuid.uuid4().hex[:12]}")
+    api.write_archive(api.archive_responses(_api(spark, root)), target)
+    return api.read_archive(spark, target)
 
 
 def normalize_cash_management_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -664,9 +674,11 @@ SELECT 'a_minus_b' AS which_diff, * FROM (SELECT * FROM a EXCEPT SELECT * FROM b
 UNION ALL SELECT 'b_minus_a', * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)"""
 
 STORE_REGISTRY_CORE_TESTS_SQL = """
-SELECT 'not_null' AS test, 'loc_ref' AS column_name, NULL::VARCHAR AS value, 1::BIGINT AS n FROM store_sites WHERE loc_ref IS NULL
-UNION ALL SELECT 'not_null', 'store_id', NULL, 1 FROM store_sites WHERE store_id IS NULL
-UNION ALL SELECT 'not_null', 'store_name', NULL, 1 FROM store_sites WHERE store_name IS NULL
+SELECT 'not_null' AS test, 'loc_ref' AS column_name, NULL::VARCHAR AS value, count(*) AS n FROM store_sites
+  WHERE loc_ref IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'not_null', 'store_id', NULL, count(*) FROM store_sites WHERE store_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'not_null', 'store_name', NULL, count(*) FROM store_sites WHERE store_name IS NULL
+  HAVING count(*) > 0
 UNION ALL SELECT 'unique', 'loc_ref', loc_ref, count(*) FROM store_sites WHERE loc_ref IS NOT NULL
   GROUP BY loc_ref HAVING count(*) > 1
 UNION ALL SELECT 'unique', 'store_id', store_id, count(*) FROM store_sites WHERE store_id IS NOT NULL

@@ -69,10 +69,6 @@ class Rule:
     needs: tuple[str, ...] = field(default=())
 
 
-def _needs(column: str | None) -> tuple[str, ...]:
-    return tuple(c for c in (column or "").split(",") if c)
-
-
 def row_count(table: str) -> Rule:
     return Rule(table, "row_count", None, positive(), metric=lambda df: F.count(F.lit(1)))
 
@@ -395,3 +391,90 @@ def scan_is_clean(results: DataFrame, fail_on: str = "warn") -> bool:
     """True when no result is at or above ``fail_on`` ('warn' or 'fail'); error always counts."""
     bad = ["warn", "fail", "error"] if fail_on == "warn" else ["fail", "error"]
     return results.where(F.col("outcome").isin(bad)).limit(1).count() == 0
+
+
+# Reference SQL (DuckDB) for the rule sets above, over the mart layers of
+# ``marts.mart_sql``. Each rule is one SELECT giving table_name, check,
+# column_name, value and outcome; NULL values fail.
+def _sql_rule(table: str, check: str, column: str | None, value: str, passes: str) -> str:
+    col = "NULL" if column is None else f"'{column}'"
+    return (f"SELECT '{table}' AS table_name, '{check}' AS \"check\", CAST({col} AS VARCHAR) AS column_name, "
+            f"CAST(v AS DOUBLE) AS value, CASE WHEN v IS NULL THEN 'fail' WHEN {passes} THEN 'pass' "
+            f"ELSE 'fail' END AS outcome FROM (SELECT {value} AS v FROM {table})")
+
+
+def _union(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+MART_ROW_COUNT_RULES_SELECT = _union(
+    _sql_rule(t, "row_count", None, "count(*)", "v > 0")
+    for t in DIMENSION_TABLES + ["fct_guest_checks"] + REPORT_TABLES)
+
+_MISSING_LIMITS = [("stage_employee", "check_employee_id", 10), ("stage_employee", "position", 20),
+                   ("stage_product", "active_taxes", 10), ("stage_restaurant", "region", 5),
+                   ("stage_restaurant", "city", 5), ("stage_table", "table_name", 10)]
+_COMPLETE = [("dim_product", "name"), ("dim_product", "category"), ("dim_table", "table_name"),
+             ("dim_table", "latest_guest_check_id"), ("dim_tax", "avg_tax_rate")]
+_MISSING_SHARE = "CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) END"
+MISSING_VALUE_RULES_SELECT = _union(
+    [_sql_rule(t, "missing_percent", c, _MISSING_SHARE.format(c=c), f"v < {lim}") for t, c, lim in _MISSING_LIMITS]
+    + [_sql_rule(t, "missing_percent", c, _MISSING_SHARE.format(c=c), "v = 0") for t, c in _COMPLETE])
+
+_KEYS = [("stage_datetime", ["datetime_id"]), ("stage_employee", ["employee_id"]),
+         ("stage_restaurant", ["region_id", "restaurant_id"]), ("stage_table", ["guest_check_id", "table_number"]),
+         ("stage_taxes", ["guest_check_id", "tax_id"]), ("dim_employee", ["employee_id"]),
+         ("dim_product", ["product_id"]), ("dim_restaurant", ["restaurant_id"]), ("dim_table", ["table_id"]),
+         ("dim_tax", ["tax_id"]), ("fct_guest_checks", ["guest_check_id"]), ("report_top_employees", ["employee_id"])]
+DUPLICATE_KEY_RULES_SELECT = _union(
+    f"SELECT '{t}' AS table_name, 'duplicate_count' AS \"check\", '{','.join(k)}' AS column_name, "
+    f"CAST(count(*) AS DOUBLE) AS value, CASE WHEN count(*) = 0 THEN 'pass' ELSE 'fail' END AS outcome "
+    f"FROM (SELECT {', '.join(k)} FROM {t} WHERE {' AND '.join(c + ' IS NOT NULL' for c in k)} "
+    f"GROUP BY {', '.join(k)} HAVING count(*) > 1)"
+    for t, k in _KEYS)
+
+_RANGES = [("stage_datetime", "year", "year < 2000"), ("stage_datetime", "month", "month < 1 OR month > 12"),
+           ("dim_datetime", "year", "year < 2000"), ("dim_datetime", "month", "month < 1 OR month > 12"),
+           ("dim_datetime", "day", "day < 1 OR day > 31"), ("dim_datetime", "hour", "hour < 0 OR hour > 23"),
+           ("dim_datetime", "minute", "minute < 0 OR minute > 59"),
+           ("stage_taxes", "tax_rate", "tax_rate <= 0 OR tax_rate > 100"),
+           ("stage_taxes", "taxable_sales_total", "taxable_sales_total < 0"),
+           ("stage_taxes", "tax_collected", "tax_collected < 0"),
+           ("stage_product", "price_including_tax", "price_including_tax <= 0"),
+           ("dim_product", "max_price_level", "max_price_level < 1 OR max_price_level > 5"),
+           ("dim_product", "avg_price_including_tax", "avg_price_including_tax < 0"),
+           ("dim_tax", "avg_tax_rate", "avg_tax_rate < 0 OR avg_tax_rate > 100"),
+           ("dim_tax", "total_taxable_sales", "total_taxable_sales < 0"),
+           ("dim_tax", "total_tax_collected", "total_tax_collected < 0")]
+RANGE_RULES_SELECT = _union(
+    [_sql_rule(t, "invalid_count", c, f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({bad}))", "v = 0")
+     for t, c, bad in _RANGES]
+    + [_sql_rule("stage_datetime", "missing_count", c, f"count(*) FILTER (WHERE {c} IS NULL)", "v = 0")
+       for c in ("year", "month")])
+
+_VALID = "CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count({c}) / count(*) END"
+_METRICS = [("fct_guest_checks", "avg", "check_total"), ("fct_guest_checks", "sum", "total_quantity"),
+            ("fct_guest_checks", "sum", "total_sales"), ("report_monthly_revenue", "min", "num_guest_checks"),
+            ("report_monthly_revenue", "sum", "total_revenue"), ("report_region_revenue", "min", "num_guest_checks"),
+            ("report_region_revenue", "sum", "total_items_sold"), ("report_region_revenue", "sum", "total_revenue"),
+            ("report_top_employees", "sum", "total_revenue")]
+_VALID_COLS = [("fct_guest_checks", "check_total"), ("fct_guest_checks", "total_quantity"),
+               ("fct_guest_checks", "total_sales"), ("report_monthly_revenue", "num_guest_checks"),
+               ("report_monthly_revenue", "total_revenue"), ("report_region_revenue", "num_guest_checks"),
+               ("report_region_revenue", "total_items_sold"), ("report_region_revenue", "total_revenue"),
+               ("report_top_employees", "total_revenue")]
+REPORT_METRIC_RULES_SELECT = _union(
+    [_sql_rule(t, fn, c, f"{fn}({c})", "v > 0") for t, fn, c in _METRICS]
+    + [_sql_rule(t, "valid_percent", c, _VALID.format(c=c), "v = 100") for t, c in _VALID_COLS]
+    + [_sql_rule("report_monthly_revenue", "distinct_count", "year", "count(DISTINCT year)", "v > 0"),
+       _sql_rule("report_region_revenue", "distinct_count", "region", "count(DISTINCT region)", "v > 0")])
+
+
+def freshness_rules_select(now: str) -> str:
+    """Freshness of the fact and the datetime dimension against the clock ``now``."""
+    age = f"epoch(TIMESTAMP '{now}') - epoch(max(datetime_id))"
+    fct = (f"SELECT 'fct_guest_checks' AS table_name, 'freshness' AS \"check\", 'datetime_id' AS column_name, "
+           f"CAST(v AS DOUBLE) AS value, CASE WHEN v IS NULL THEN 'fail' WHEN v <= 172800 THEN 'pass' "
+           f"WHEN v <= 432000 THEN 'warn' ELSE 'fail' END AS outcome FROM (SELECT {age} AS v FROM fct_guest_checks)")
+    dim = _sql_rule("dim_datetime", "freshness", "datetime_id", age, "v <= 604800")
+    return _union([fct, dim])

@@ -303,10 +303,20 @@ def classify_documents(check_docs: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def quarantine_bad_documents(check_docs: DataFrame) -> DataFrame:
-    """The rejected files: doc_path, received_utc and why each was rejected."""
-    classified = classify_documents(check_docs).select("doc_path", "received_utc", "reason")
-    return _keep_rows(classified, F.col("reason").isNotNull(), F.struct("doc_path", "received_utc", "reason"))
+def quarantine_bad_documents(check_docs: DataFrame, with_body: bool = False) -> DataFrame:
+    """The rejected files: doc_path, received_utc and why each was rejected
+    (and the body itself when ``with_body``)."""
+    cols = ["doc_path", "received_utc", "reason"] + (["body"] if with_body else [])
+    classified = classify_documents(check_docs).select(*cols)
+    return _keep_rows(classified, F.col("reason").isNotNull(), F.struct(*cols))
+
+
+def require_keys(valid: DataFrame) -> None:
+    """Strict mode: raise when any required key is absent from any document."""
+    first = missing_required_keys(valid).limit(1).collect()
+    if first:
+        r = first[0]
+        raise ValueError(f"required key {r.missing_key!r} absent at {r.level} level in {r.doc_path}")
 
 
 def good_documents(check_docs: DataFrame) -> DataFrame:

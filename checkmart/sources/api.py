@@ -91,7 +91,9 @@ def write_archive(archive: DataFrame, root: str) -> None:
 
 
 def read_archive(spark, root: str) -> DataFrame:
-    return spark.read.parquet(root).select("endpoint_name", "store_id", "bus_date", "fetch_id",
+    """The archive with its partition values typed back (store as text, date as date)."""
+    return spark.read.parquet(root).select("endpoint_name", F.col("store_id").cast("string").alias("store_id"),
+                                           F.col("bus_date").cast("date").alias("bus_date"), "fetch_id",
                                            "requested_utc", "body")
 
 

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from checkmart import jobs
 from checkmart.operators import quality as q
+from checkmart.plans import marts as mt
 from checkmart.schemas import FLAT_COLUMNS
+from tests.conftest import assert_same_rows, data_root
 
 
 def results(spark, tables, rules):
@@ -66,3 +71,20 @@ def test_scan_is_clean(spark):
     clean = spark.createDataFrame([("t", "c", None, 1.0, "pass")], q.RESULT_SCHEMA)
     warn = spark.createDataFrame([("t", "c", None, 1.0, "warn")], q.RESULT_SCHEMA)
     assert q.scan_is_clean(clean) and not q.scan_is_clean(warn) and q.scan_is_clean(warn, fail_on="fail")
+
+
+RULE_SQL = [
+    ("mart_row_count_rules", q.MART_ROW_COUNT_RULES_SELECT),
+    ("missing_value_rules", q.MISSING_VALUE_RULES_SELECT),
+    ("duplicate_key_rules", q.DUPLICATE_KEY_RULES_SELECT),
+    ("range_rules", q.RANGE_RULES_SELECT),
+    ("report_metric_rules", q.REPORT_METRIC_RULES_SELECT),
+    ("freshness_rules", q.freshness_rules_select("2025-02-01 00:00:00")),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,select", RULE_SQL, ids=[r[0] for r in RULE_SQL])
+def test_rule_sets_match_sql(spark, dataset, name, select):
+    root = data_root(dataset)
+    assert_same_rows(getattr(jobs, name)(spark, root), mt.mart_sql(select), root)
