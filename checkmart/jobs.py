@@ -21,7 +21,7 @@ from checkmart.plans import flatten as fl
 from checkmart.plans import marts as mt
 from checkmart.plans import pipeline as pl
 from checkmart.plans import staging as stg
-from checkmart.schemas import LAKE_COLUMNS
+from checkmart.schemas import FLAT_SCHEMA, LAKE_COLUMNS
 from checkmart.sources import api, lake
 from checkmart.sources import documents as docs
 from checkmart.sources.tables import read_table
@@ -610,6 +610,10 @@ def lake_vs_documents_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return at.equal_rowcount(a, b, by="locRef")
 
 
+# Reference SQL (DuckDB) for the flat-table profile.
+PROFILE_CHECK_ROWS_SQL = q.profile_sql("check_rows", FLAT_SCHEMA + [("year", "int"), ("month", "int"), ("day", "int")])
+
+
 # Reference SQL (DuckDB) for the row-level tests above, over views named after
 # the input tables; the mart layers come from ``marts.mart_sql``.
 CHECK_TOTAL_RANGE_VIOLATIONS_SQL = mt.mart_sql(

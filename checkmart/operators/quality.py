@@ -478,3 +478,22 @@ def freshness_rules_select(now: str) -> str:
            f"WHEN v <= 432000 THEN 'warn' ELSE 'fail' END AS outcome FROM (SELECT {age} AS v FROM fct_guest_checks)")
     dim = _sql_rule("dim_datetime", "freshness", "datetime_id", age, "v <= 604800")
     return _union([fct, dim])
+
+
+def profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """DuckDB SQL profiling ``columns`` ((name, spark type) pairs) of ``table``
+    the way ``profile_table`` does, one SELECT per column."""
+    parts = []
+    for name, dtype in columns:
+        c = f'"{name}"'
+        if dtype.startswith("timestamp"):
+            text = "strftime({x}, '%Y-%m-%d %H:%M:%S')"
+        else:
+            text = "CAST({x} AS VARCHAR)"
+        parts.append(
+            f"SELECT '{name}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) AS missing_count, "
+            f"count(DISTINCT {c}) AS distinct_count, "
+            f"(SELECT count(*) FROM (SELECT {c} FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) "
+            f"AS duplicate_count, {text.format(x=f'min({c})')} AS min_value, {text.format(x=f'max({c})')} AS max_value "
+            f"FROM {table}")
+    return _union(parts)

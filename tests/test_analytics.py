@@ -50,6 +50,7 @@ CASES = [
     (jobs.agg_total_mismatches, jobs.AGG_TOTAL_MISMATCHES_SQL),
     (jobs.revenue_center_registry_diff, jobs.REVENUE_CENTER_REGISTRY_DIFF_SQL),
     (jobs.store_registry_core_tests, jobs.STORE_REGISTRY_CORE_TESTS_SQL),
+    (jobs.profile_check_rows, jobs.PROFILE_CHECK_ROWS_SQL),
 ]
 
 
