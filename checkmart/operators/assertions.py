@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from checkmart.operators.neighbors import with_neighbor
+
 
 def _cols(by) -> list[str]:
     if by is None:
@@ -117,17 +119,16 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_b
 
     ``lower_bound_ok``: lower < upper (<= when zero length is allowed); a NULL
     bound fails. ``upper_bound_ok``: upper OP next lower, OP from ``gaps``;
-    the last row of a partition skips it.
+    the last row of a partition skips it. The next row is found with
+    ``with_neighbor``, so one large partition is spread over many tasks.
     """
     keys = _cols(partition_by)
-    order = [F.col(lower), F.col(upper), *[F.col(c) for c in _cols(tie_breaker)]]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    lo, up = F.col(lower), F.col(upper)
-    nxt = F.lead(lo).over(w)
-    is_last = F.row_number().over(w) == F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    order = [lower, upper, *_cols(tie_breaker)]
+    nb = with_neighbor(df, keys, order, [lower], "next", prefix="_next_")
+    lo, up, nxt = F.col(lower), F.col(upper), F.col(f"_next_{lower}")
     lower_ok = F.coalesce(lo <= up if zero_length_range_allowed else lo < up, F.lit(False))
-    upper_ok = F.when(is_last, F.lit(True)).otherwise(F.coalesce(_GAP_OP[gaps](up, nxt), F.lit(False)))
-    flagged = df.select("*", lower_ok.alias("lower_bound_ok"), upper_ok.alias("upper_bound_ok"))
+    upper_ok = F.when(~F.col("_next_exists"), F.lit(True)).otherwise(F.coalesce(_GAP_OP[gaps](up, nxt), F.lit(False)))
+    flagged = nb.select(*df.columns, lower_ok.alias("lower_bound_ok"), upper_ok.alias("upper_bound_ok"))
     return flagged.where(~F.col("lower_bound_ok") | ~F.col("upper_bound_ok"))
 
 
@@ -195,13 +196,14 @@ def sequential_values(df: DataFrame, column: str, interval=1, datepart: str | No
     """Rows whose value is not the previous value plus the step, with ``previous_<column>``.
 
     The first row of each group passes; a repeated value fails; a comparison
-    involving NULL is not a violation.
+    involving NULL is not a violation. The previous row is found with
+    ``with_neighbor``, so one large group is spread over many tasks.
     """
     keys = _cols(by)
-    w = Window.partitionBy(*keys).orderBy(F.col(column), *[F.col(c) for c in _cols(tie_breaker)])
-    prev = F.lag(F.col(column)).over(w)
+    nb = with_neighbor(df, keys, [column, *_cols(tie_breaker)], [column], "previous", prefix="_prev_")
+    prev = F.col(f"_prev_{column}")
     expected = F.timestamp_add(datepart.upper(), F.lit(interval), prev) if datepart else prev + interval
-    flagged = df.withColumn(f"previous_{column}", prev).withColumn("_expected", expected)
+    flagged = nb.select(*df.columns, prev.alias(f"previous_{column}"), expected.alias("_expected"))
     return flagged.where(~(F.col(column) == F.col("_expected"))).drop("_expected")
 
 

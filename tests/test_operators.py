@@ -254,3 +254,24 @@ def test_profile_handles_all_null_column(spark):
     assert prof["a"] == (3, 0, 2, 1, "1", "3")
     assert prof["b"] == (3, 3, 0, 0, None, None)
     assert prof["c"] == (3, 1, 2, 0, "false", "true")
+
+
+def test_neighbor_matches_window_across_slices(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from checkmart.operators.neighbors import with_neighbor
+    # one hot group spanning several range slices, small groups, a NULL group and NULL order values
+    df = spark.range(3000).select(
+        F.when(F.col("id") < 2000, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise((F.col("id") % 13).cast("string")).alias("g"),
+        F.when(F.col("id") % 101 == 0, F.lit(None)).otherwise(F.col("id") % 500).alias("v"),
+        F.col("id").alias("tie"))
+    for direction, fn in (("next", F.lead), ("previous", F.lag)):
+        got = with_neighbor(df, ["g"], ["v", "tie"], ["v"], direction).select("g", "tie", "_nb_v", "_nb_exists")
+        w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), "tie")
+        want = df.select("g", "tie", fn("v").over(w).alias("_nb_v"), fn(F.lit(True)).over(w).isNotNull().alias("e"))
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    slices = (df.repartitionByRange("g", "v", "tie").where(F.col("g") == "hot")
+              .select(F.spark_partition_id()).distinct().count())
+    assert slices > 1
