@@ -22,16 +22,19 @@ def _all(conds):
 
 
 def with_neighbor(df: DataFrame, by: list[str], order: list[str], values: list[str],
-                  direction: str = "next", prefix: str = "_nb_") -> DataFrame:
+                  direction: str = "next", prefix: str = "_nb_", num_slices: int | None = None) -> DataFrame:
     """Add ``<prefix><v>`` (the value of ``v`` on the next or previous row of the
     same ``by`` group in ``order``, ascending, NULLs first) and ``<prefix>exists``.
 
     ``order`` should end with a unique tie-breaker so the neighbour is defined.
+    ``num_slices`` fixes the number of range slices; by default adaptive
+    execution sizes them.
     """
     if direction not in ("next", "previous"):
         raise ValueError("direction must be 'next' or 'previous'")
     keys = list(by) + list(order)
-    ranged = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]) \
+    sort = [F.col(k).asc_nulls_first() for k in keys]
+    ranged = (df.repartitionByRange(num_slices, *sort) if num_slices else df.repartitionByRange(*sort)) \
         .withColumn("_slice", F.spark_partition_id())
     shift = F.lead if direction == "next" else F.lag
     w = Window.partitionBy(*by, "_slice").orderBy(*[F.col(k).asc_nulls_first() for k in order])

@@ -268,10 +268,11 @@ def test_neighbor_matches_window_across_slices(spark):
         F.when(F.col("id") % 101 == 0, F.lit(None)).otherwise(F.col("id") % 500).alias("v"),
         F.col("id").alias("tie"))
     for direction, fn in (("next", F.lead), ("previous", F.lag)):
-        got = with_neighbor(df, ["g"], ["v", "tie"], ["v"], direction).select("g", "tie", "_nb_v", "_nb_exists")
+        got = with_neighbor(df, ["g"], ["v", "tie"], ["v"], direction, num_slices=8).select(
+            "g", "tie", "_nb_v", "_nb_exists")
         w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), "tie")
         want = df.select("g", "tie", fn("v").over(w).alias("_nb_v"), fn(F.lit(True)).over(w).isNotNull().alias("e"))
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    slices = (df.repartitionByRange("g", "v", "tie").where(F.col("g") == "hot")
+    slices = (df.repartitionByRange(8, "g", "v", "tie").where(F.col("g") == "hot")
               .select(F.spark_partition_id()).distinct().count())
     assert slices > 1
