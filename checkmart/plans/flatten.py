@@ -48,7 +48,10 @@ def distinct_bodies(check_docs: DataFrame) -> DataFrame:
     """
     keep = check_docs.groupBy(F.sha2(F.col("body"), 256).alias("_h")).agg(
         F.min("doc_path").alias("doc_path"))
-    return check_docs.join(keep.select("doc_path"), "doc_path", "left_semi")
+    # Hash-partitioning the rows on the path is the exchange a sort-merge semi
+    # join needs anyway; it also spreads the parsing that follows over every
+    # task even when the raw files arrive as a few large Parquet row groups.
+    return check_docs.repartition("doc_path").join(keep.select("doc_path"), "doc_path", "left_semi")
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
