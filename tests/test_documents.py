@@ -234,3 +234,45 @@ def test_monthly_revenue_from_documents(spark, dataset):
         months[(opn.year, opn.month)] = (n + 1, total + (ttl or 0.0))
     expected = [(y, m, n, round(t, 6)) for (y, m), (n, t) in months.items()]
     assert _spark_rows(spark, jobs.monthly_revenue_from_documents, root) == normalize_rows(expected)
+
+
+KIND_FIELDS = {"menuItem": ("miNum", None, "activeTaxes"), "discount": ("discountId", "amount", "reason"),
+               "serviceCharge": ("chargeId", "amount", None), "tenderMedia": ("mediaId", "amount", "type"),
+               "errorCode": ("code", None, "message")}
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_typed_detail_lines(spark, dataset):
+    root = data_root(dataset)
+    expected = []
+    for d, _, chk in _checks(root):
+        for ln in _lines(chk):
+            kind = next((k for k in KIND_FIELDS if isinstance(ln.get(k), dict)), None)
+            lid = _typed(ln.get("guestCheckLineItemId"), "bigint")
+            if kind is None:
+                expected.append((d["doc_path"], lid, None, None, None, None))
+                continue
+            p = ln[kind]
+            id_f, amount_f, label_f = KIND_FIELDS[kind]
+            amount = ln.get("dspTtl") if kind == "menuItem" else (p.get(amount_f) if amount_f else None)
+            label = p.get(label_f) if label_f else None
+            expected.append((d["doc_path"], lid, kind, _typed(p.get(id_f), "bigint"), _typed(amount, "decimal"),
+                             label if label is None or isinstance(label, str) else str(label)))
+    assert _spark_rows(spark, jobs.typed_detail_lines, root) == normalize_rows(expected)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_tax_field_drift_report(spark, dataset):
+    root = data_root(dataset)
+    groups = {}
+    for d, doc, chk in _checks(root):
+        cur = _typed(doc.get("curUTC"), "date") if isinstance(doc.get("curUTC"), str) else None
+        loc = doc.get("locRef")
+        if cur is None or not isinstance(loc, str):
+            continue
+        key = (loc, cur, _tax_field(chk))
+        n, paths = groups.get(key, (0, set()))
+        paths.add(d["doc_path"])
+        groups[key] = (n + 1, paths)
+    expected = [(*k, n, len(p)) for k, (n, p) in groups.items()]
+    assert _spark_rows(spark, jobs.tax_field_drift_report, root) == normalize_rows(expected)
