@@ -26,7 +26,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+    # Tables written with dynamic partition overwrite have no _SUCCESS marker at
+    # their root; partitions appear there only when a write commits.
+    return fs.exists(p) and len(fs.listStatus(p)) > 0
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, archive_root: str) -> None:

@@ -5,18 +5,22 @@ a landing folder. A Structured Streaming query reads them and, for each
 micro-batch (``foreachBatch``):
 
 1. flattens the batch's usable documents to one row per check that has lines
-   (no flat line x tax rows are needed for revenue);
-2. merges them into a per-check state table that keeps each check's newest
-   version (greatest lastUpdatedUTC, then curUTC), so a re-extracted or late
-   check replaces its earlier version instead of adding to it;
-3. recomputes revenue only for the (store, business day) keys touched by the
-   changed checks, both their old and their new day, and upserts those keys
-   into the result table.
-
-State and result are written as versions numbered by batch id, and a batch
-always starts from the newest version older than itself; replaying a batch
-after a failure therefore rewrites the same version and never double counts.
-Progress is tracked in the query's checkpoint folder.
+   (no flat line x tax rows are needed for revenue) and stages them;
+2. finds the business days the batch touches: the days of its checks and the
+   days where earlier versions of those checks were kept (a scan of two
+   columns of the state);
+3. merges, for those days only, the kept check versions with the batch's,
+   keeping each check's newest version (greatest lastUpdatedUTC, then curUTC),
+   so a re-extracted or late check replaces its earlier version;
+4. rewrites the touched days of the per-check state and of the result table
+   (both partitioned by business day, dynamic partition overwrite). A touched
+   day left with no check keeps one placeholder row, which readers skip.
+
+The work of a batch is proportional to the days it touches, not to the whole
+history. Every step is a pure function of the state and the batch, and the
+merged rows are staged under the batch id before any table is rewritten, so
+replaying a batch after a failure gives the same tables and never double
+counts. Progress is tracked in the query's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -25,11 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkmart.plans import flatten as fl
-from checkmart.streaming import versions as vs
 
 DOC_SCHEMA = "doc_path string, received_utc timestamp_ntz, body string"
 STATE = "check_state"
 RESULT = "daily_store_revenue"
+DAY = "opnBusDt"
 
 
 def check_summaries(docs: DataFrame) -> DataFrame:
@@ -39,36 +43,65 @@ def check_summaries(docs: DataFrame) -> DataFrame:
 
 def daily_revenue(state: DataFrame) -> DataFrame:
     """Checks and revenue (each check's total once) per store and business day."""
-    return (state.groupBy("locRef", "opnBusDt")
+    return (state.where(F.col("guestCheckId").isNotNull()).groupBy("locRef", DAY)
             .agg(F.count(F.lit(1)).alias("num_checks"),
                  F.sum("chkTtl").cast("decimal(28,6)").alias("revenue")))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # Tables written with dynamic partition overwrite have no _SUCCESS marker at
+    # their root; partitions appear there only when a write commits.
+    return fs.exists(p) and len(fs.listStatus(p)) > 0
+
+
+def _write_days(df: DataFrame, path: str) -> None:
+    (df.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DAY).parquet(path))
+
+
+def _on_day(df: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    return df.join(days, df[DAY].eqNullSafe(days["_day"]), how).drop("_day")
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Fold one micro-batch of documents into the state and result tables."""
-    new = check_summaries(batch)
-    old_state = vs.read_before(spark, root, STATE, batch_id)
-    old_result = vs.read_before(spark, root, RESULT, batch_id)
-    if old_state is None:
-        state = new
-        touched = new.select("locRef", "opnBusDt")
-    else:
-        both = old_state.unionByName(new)
-        state = fl.newest_check_summary(both)
-        changed_ids = new.select("guestCheckId").distinct()
-        touched = (old_state.join(changed_ids, "guestCheckId", "left_semi").select("locRef", "opnBusDt")
-                   .unionByName(new.select("locRef", "opnBusDt")))
-    state_path = vs.write_version(state, root, STATE, batch_id)
-    state = spark.read.parquet(state_path)
-    touched = touched.distinct()
-    keys = ["locRef", "opnBusDt"]
-    fresh = daily_revenue(state.join(touched, [state[k].eqNullSafe(touched[k]) for k in keys], "left_semi"))
-    if old_result is None:
-        result = fresh
+    base = root.rstrip("/")
+    state_path, result_path = f"{base}/{STATE}", f"{base}/{RESULT}"
+    staging = f"{base}/_staging/batch={batch_id:012d}"
+    check_summaries(batch).write.mode("overwrite").parquet(f"{staging}/new")
+    new = spark.read.parquet(f"{staging}/new")
+    new_days = new.select(F.col(DAY).alias("_day"))
+    if _exists(spark, state_path):
+        state = spark.read.parquet(state_path)
+        old_days = (state.select("guestCheckId", DAY)
+                    .join(new.select("guestCheckId"), "guestCheckId", "left_semi")
+                    .select(F.col(DAY).alias("_day")))
+        touched = old_days.unionByName(new_days).distinct()
+        kept = _on_day(state, touched, "left_semi").where(F.col("guestCheckId").isNotNull())
+        merged = fl.newest_check_summary(kept.unionByName(new.select(*kept.columns)))
     else:
-        kept = old_result.join(touched, [old_result[k].eqNullSafe(touched[k]) for k in keys], "left_anti")
-        result = kept.unionByName(fresh)
-    vs.write_version(result, root, RESULT, batch_id)
+        touched = new_days.distinct()
+        merged = new
+    touched.write.mode("overwrite").parquet(f"{staging}/days")
+    touched = spark.read.parquet(f"{staging}/days")
+    columns = merged.columns
+    empty_days = _on_day(touched.withColumn(DAY, F.col("_day")), merged.select(F.col(DAY).alias("_day")),
+                         "left_anti").select(DAY)
+    placeholders = empty_days.select(*[F.col(DAY) if c == DAY else F.lit(None).alias(c) for c in columns])
+    state_rows = merged.select(*columns).unionByName(placeholders.select(
+        *[placeholders[c].cast(merged.schema[c].dataType) for c in columns]))
+    state_rows.write.mode("overwrite").parquet(f"{staging}/state")
+    staged_state = spark.read.parquet(f"{staging}/state")
+    result_rows = daily_revenue(staged_state).unionByName(
+        empty_days.select(F.lit(None).cast("string").alias("locRef"), DAY,
+                          F.lit(0).cast("bigint").alias("num_checks"),
+                          F.lit(None).cast("decimal(28,6)").alias("revenue")))
+    result_rows.write.mode("overwrite").parquet(f"{staging}/result")
+    _write_days(staged_state, state_path)
+    _write_days(spark.read.parquet(f"{staging}/result"), result_path)
 
 
 def start(spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True,
@@ -83,5 +116,6 @@ def start(spark: SparkSession, landing: str, root: str, checkpoint: str, availab
 
 
 def result(spark: SparkSession, root: str) -> DataFrame:
-    """The current result table."""
-    return vs.read_latest(spark, root, RESULT).select("locRef", "opnBusDt", "num_checks", "revenue")
+    """The current result table (placeholder rows of emptied days skipped)."""
+    out = spark.read.parquet(f"{root.rstrip('/')}/{RESULT}").where(F.col("num_checks") > 0)
+    return out.select("locRef", F.col(DAY).cast("date").alias(DAY), "num_checks", "revenue")
