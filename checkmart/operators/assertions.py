@@ -172,7 +172,8 @@ def recency(df: DataFrame, field: str, datepart: str, interval: int, now,
     """Groups whose newest ``field`` is strictly older than now - interval."""
     keys = _cols(by)
     now_ts = now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(str(now))
-    threshold = F.timestamp_add(datepart.upper(), F.lit(-interval), F.lit(now_ts).cast("timestamp_ntz"))
+    clock = F.lit(now_ts.isoformat(sep=" ")).cast("timestamp_ntz")
+    threshold = F.timestamp_add(datepart.upper(), F.lit(-interval), clock)
     most_recent = F.max(F.col(field))
     if ignore_time_component:
         threshold, most_recent = F.to_date(threshold), F.to_date(most_recent)

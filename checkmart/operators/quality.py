@@ -138,10 +138,11 @@ def distinct_count(table: str, column: str) -> Rule:
 def freshness(table: str, column: str, now, warn_after: float | None, fail_after: float) -> Rule:
     """Seconds from the newest ``column`` to ``now``: warn / fail past the limits."""
     now_ts = now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(str(now))
+    clock = F.lit(now_ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
     def m(df):
         newest = F.max(F.col(column).cast("timestamp_ntz"))
-        age = (F.lit(now_ts).cast("timestamp_ntz") - newest).cast("interval second")
+        age = (clock - newest).cast("interval second")
         return age.cast("decimal(24,6)")
     grade = _grade(lambda v: v <= (warn_after if warn_after is not None else fail_after),
                    (lambda v: v <= fail_after) if warn_after is not None else None)

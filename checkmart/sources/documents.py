@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _utc_wall_clock(instant):
+    """An instant as its UTC wall-clock time, whatever the session time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per JSON file under ``path`` (pretty-printed or compact):
     ``doc_path``, ``received_utc`` (the file's modification time) and ``body``.
@@ -14,7 +19,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     return raw.select(F.col("_metadata.file_path").alias("doc_path"),
-                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_utc"),
+                      _utc_wall_clock(F.col("_metadata.file_modification_time")).alias("received_utc"),
                       F.col("value").alias("body"))
 
 
