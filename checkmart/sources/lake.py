@@ -24,7 +24,10 @@ LAKE_PARTITIONS = ["locRef", "year", "month", "day"]
 
 def write_lake(flat: DataFrame, root: str) -> None:
     """Land flat rows under ``root`` by store and extraction day."""
-    (flat.select(*LAKE_COLUMNS).repartition(*LAKE_PARTITIONS).write
+    # Rebalancing on the partition columns groups each store-day into few files,
+    # and adaptive execution splits a store-day too large for one task (a hot
+    # store) instead of sending it to a single writer.
+    (flat.select(*LAKE_COLUMNS).hint("rebalance", *LAKE_PARTITIONS).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*LAKE_PARTITIONS).parquet(root))
 

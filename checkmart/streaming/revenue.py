@@ -58,7 +58,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_days(df: DataFrame, path: str) -> None:
-    (df.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(path))
 
 
