@@ -1,14 +1,11 @@
-"""Session helpers.
+"""Session helper for local runs.
 
-Jobs never depend on session settings for their results; these helpers only
-build a session for local runs and find the shared checkpoint folder.
+Jobs never depend on session settings for their results; writers pass their
+options per write. On a cluster, use the session the cluster provides.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -31,25 +28,3 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint location.
-
-    The location comes from ``spark.checkpoint.dir`` (the cluster names it).
-    It is an error to call this when the setting is absent, because a
-    machine-local temporary folder is not visible to other executors.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is required")
-    return os.path.join(root.rstrip("/"), f"{name}-{uuid.uuid4().hex}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext at the configured checkpoint folder, if any."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        spark.sparkContext.setCheckpointDir(root)
