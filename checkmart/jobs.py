@@ -600,14 +600,19 @@ def scan_tables_by_pattern(spark: SparkSession, root: str, table_pattern: str =
 
 
 def lake_vs_documents_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per store, lake rows against new document rows on the store-days both hold."""
-    lake_rows = _rows(spark, root).select("locRef", "curUTC")
-    new_rows = fl.ingest_check_documents(_docs(spark, root)).select("locRef", "curUTC")
-    shared = lake_rows.select("locRef", "curUTC").distinct().join(
-        new_rows.select("locRef", "curUTC").distinct(), ["locRef", "curUTC"], "inner")
-    a = lake_rows.join(shared, ["locRef", "curUTC"], "left_semi")
-    b = new_rows.join(shared, ["locRef", "curUTC"], "left_semi")
-    return at.equal_rowcount(a, b, by="locRef")
+    """Per store, lake rows against new document rows on the store-days both hold.
+
+    Both sides are first reduced to row counts per store-day (the document side
+    without generating its flat rows), so only one small row per store-day is
+    joined and summed.
+    """
+    lake_days = _rows(spark, root).groupBy("locRef", "curUTC").agg(F.count(F.lit(1)).alias("count_a"))
+    doc_days = fl.flat_row_counts(_docs(spark, root)).withColumnRenamed("num_rows", "count_b")
+    shared = lake_days.join(doc_days, ["locRef", "curUTC"], "inner")
+    per_store = shared.groupBy("locRef").agg(F.sum("count_a").cast("bigint").alias("count_a"),
+                                             F.sum("count_b").cast("bigint").alias("count_b"))
+    return (per_store.withColumn("diff_count", F.abs(F.col("count_a") - F.col("count_b")))
+            .where(F.col("diff_count") > 0))
 
 
 # Reference SQL (DuckDB) for the flat-table profile.

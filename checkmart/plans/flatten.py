@@ -354,6 +354,17 @@ def ingest_check_documents(check_docs: DataFrame) -> DataFrame:
     return flatten_guest_checks(good_documents(check_docs))
 
 
+def flat_row_counts(check_docs: DataFrame) -> DataFrame:
+    """Flat rows that ingest would produce, per store and extraction day, counted
+    without generating them: each check contributes lines x max(taxes, 1)."""
+    checks = explode_checks(good_documents(check_docs))
+    taxes = F.size(F.from_json(tax_array(F.col("chk"))["value"], OBJ_LIST))
+    lines = F.coalesce(F.size("lines"), F.lit(0))
+    rows = F.greatest(lines, F.lit(0)) * F.greatest(F.coalesce(taxes, F.lit(0)), F.lit(1))
+    counts = checks.groupBy("locRef", "curUTC").agg(F.sum(rows.cast("bigint")).alias("num_rows"))
+    return counts.where(F.col("num_rows") > 0)
+
+
 def check_versions(check_docs: DataFrame) -> DataFrame:
     """One row per check of every usable document that has at least one line,
     with the header fields the revenue jobs need.

@@ -276,3 +276,32 @@ def test_tax_field_drift_report(spark, dataset):
         groups[key] = (n + 1, paths)
     expected = [(*k, n, len(p)) for k, (n, p) in groups.items()]
     assert _spark_rows(spark, jobs.tax_field_drift_report, root) == normalize_rows(expected)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_row_counts_equal_generated_flat_rows(spark, dataset):
+    from checkmart.plans import flatten as fl
+    from checkmart.sources.tables import read_table
+    docs = read_table(spark, data_root(dataset), "check_docs")
+    generated = fl.ingest_check_documents(docs).groupBy("locRef", "curUTC").count()
+    counted = fl.flat_row_counts(docs)
+    assert normalize_rows(generated.collect()) == normalize_rows(counted.collect())
+    assert normalize_rows(jobs.lake_vs_documents_row_counts(spark, data_root(dataset)).collect()) == \
+        normalize_rows(_lake_vs_docs_by_rows(spark, data_root(dataset)))
+
+
+def _lake_vs_docs_by_rows(spark, root):
+    from checkmart.plans import flatten as fl
+    from checkmart.sources.tables import read_table
+    lake = {}
+    for r in read_table(spark, root, "check_rows").groupBy("locRef", "curUTC").count().collect():
+        lake[(r[0], r[1])] = r[2]
+    new = {}
+    for r in fl.ingest_check_documents(read_table(spark, root, "check_docs")).groupBy(
+            "locRef", "curUTC").count().collect():
+        new[(r[0], r[1])] = r[2]
+    per = {}
+    for k in set(lake) & set(new):
+        a, b = per.get(k[0], (0, 0))
+        per[k[0]] = (a + lake[k], b + new[k])
+    return [(s, a, b, abs(a - b)) for s, (a, b) in per.items() if a != b]
