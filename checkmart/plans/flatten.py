@@ -100,18 +100,22 @@ def parse_envelope(valid: DataFrame) -> DataFrame:
     return _keep_rows(env, keep, row)
 
 
-def explode_checks(valid: DataFrame) -> DataFrame:
+def explode_checks(valid: DataFrame, require_envelope: bool = False) -> DataFrame:
     """One row per check: doc_path, the envelope (curUTC as a date, locRef), the
-    check map ``chk`` and its parsed lines ``lines``."""
+    check map ``chk`` and its parsed lines ``lines``. With ``require_envelope``,
+    documents whose store or extraction date is missing or unreadable give no
+    checks."""
     doc = F.col("doc")
+    cur, loc = _cur_date(doc), doc["locRef"]
+    checks = F.when(loc.isNotNull() & cur.isNotNull(), F.col("checks")) if require_envelope else F.col("checks")
     return valid.select(
         "doc_path",
         "received_utc",
-        _cur_date(doc).alias("curUTC"),
-        doc["locRef"].alias("locRef"),
-        F.explode_outer("checks").alias("_c"),
-    ).where(F.col("_c").isNotNull()).select("doc_path", "received_utc", "curUTC", "locRef", F.col("_c.chk").alias("chk"),
-             F.col("_c.lines").alias("lines"))
+        cur.alias("curUTC"),
+        loc.alias("locRef"),
+        F.explode_outer(checks).alias("_c"),
+    ).where(F.col("_c").isNotNull()).select("doc_path", "received_utc", "curUTC", "locRef",
+                                            F.col("_c.chk").alias("chk"), F.col("_c.lines").alias("lines"))
 
 
 def _typed(m: Column, name: str, dtype: str) -> Column:
@@ -412,12 +416,13 @@ def monthly_revenue_from_documents(check_docs: DataFrame) -> DataFrame:
 
 
 def tax_field_drift_report(check_docs: DataFrame) -> DataFrame:
-    """Per store, extraction day and tax field name: checks and documents."""
-    valid = valid_documents(check_docs)
-    env = parse_envelope(valid).select("doc_path", "loc_ref", "cur_date")
-    fields = detect_tax_arrays(explode_checks(valid))
-    return (
-        fields.join(env, "doc_path", "inner")
-        .groupBy("loc_ref", "cur_date", "tax_field")
-        .agg(F.count(F.lit(1)).alias("num_checks"), F.count_distinct("doc_path").alias("num_documents"))
-    )
+    """Per store, extraction day and tax field name: checks and documents.
+
+    One pass over the documents: checks keep their envelope, so no join back to
+    the documents is needed.
+    """
+    checks = explode_checks(valid_documents(check_docs), require_envelope=True)
+    fields = checks.select("doc_path", F.col("locRef").alias("loc_ref"), F.col("curUTC").alias("cur_date"),
+                           tax_array(F.col("chk"))["key"].alias("tax_field"))
+    return (fields.groupBy("loc_ref", "cur_date", "tax_field")
+            .agg(F.count(F.lit(1)).alias("num_checks"), F.count_distinct("doc_path").alias("num_documents")))
