@@ -260,29 +260,32 @@ def _absent(m: Column, required: list[str]) -> Column:
     return F.array_except(F.array(*[F.lit(k) for k in required]), F.map_keys(m))
 
 
+def _missing(level: str, gid: Column, lid: Column, keys: Column) -> Column:
+    return F.transform(keys, lambda k: F.struct(F.lit(level).alias("level"), gid.alias("guestCheckId"),
+                                                lid.alias("guestCheckLineItemId"), k.alias("missing_key")))
+
+
 def missing_required_keys(valid: DataFrame) -> DataFrame:
     """One row per absent required key: document, check or line level.
 
-    A key present with value null is not reported; names match exactly.
+    A key present with value null is not reported; names match exactly. All
+    levels are listed from one pass over each parsed document.
     """
-    doc = F.col("doc")
-    doc_level = valid.select(
-        "doc_path", F.lit("document").alias("level"), F.lit(None).cast("bigint").alias("guestCheckId"),
-        F.lit(None).cast("bigint").alias("guestCheckLineItemId"),
-        F.explode(_absent(doc, ENVELOPE_KEYS)).alias("missing_key"))
-    checks = explode_checks(valid)
-    chk = F.col("chk")
-    gid = chk["guestCheckId"].try_cast("bigint")
-    check_level = checks.select(
-        "doc_path", F.lit("check").alias("level"), gid.alias("guestCheckId"),
-        F.lit(None).cast("bigint").alias("guestCheckLineItemId"),
-        F.explode(_absent(chk, CHECK_REQUIRED)).alias("missing_key"))
-    ln = F.col("ln")
-    line_level = explode_lines(checks).select(
-        "doc_path", F.lit("line").alias("level"), gid.alias("guestCheckId"),
-        ln["guestCheckLineItemId"].try_cast("bigint").alias("guestCheckLineItemId"),
-        F.explode(_absent(ln, LINE_REQUIRED)).alias("missing_key"))
-    return doc_level.unionByName(check_level).unionByName(line_level)
+    none = F.lit(None).cast("bigint")
+    doc_level = _missing("document", none, none, _absent(F.col("doc"), ENVELOPE_KEYS))
+
+    def per_check(c):
+        gid = c["chk"]["guestCheckId"].try_cast("bigint")
+        lines = F.coalesce(c["lines"], F.array().cast(OBJ_LIST))
+        line_level = F.flatten(F.transform(lines, lambda ln: _missing(
+            "line", gid, ln["guestCheckLineItemId"].try_cast("bigint"), _absent(ln, LINE_REQUIRED))))
+        return F.concat(_missing("check", gid, none, _absent(c["chk"], CHECK_REQUIRED)), line_level)
+
+    checks = F.coalesce(F.col("checks"), F.array().cast("array<struct<chk:map<string,string>,"
+                                                       "lines:array<map<string,string>>>>"))
+    found = F.when(F.col("doc").isNotNull(), F.concat(doc_level, F.flatten(F.transform(checks, per_check))))
+    rows = valid.select("doc_path", F.explode_outer(found).alias("_m")).where(F.col("_m").isNotNull())
+    return rows.select("doc_path", "_m.level", "_m.guestCheckId", "_m.guestCheckLineItemId", "_m.missing_key")
 
 
 def has_missing_key(doc: Column, checks: Column) -> Column:

@@ -93,3 +93,15 @@ def test_staging_scan_prunes_columns(spark):
     plan = _plan(jobs.stage_employee(spark, root))
     scans = [ln for ln in plan.splitlines() if "ReadSchema" in ln or "FileScan" in ln]
     assert scans and all("dspTtl" not in ln for ln in scans)
+
+
+DOCUMENT_JOBS = ["parse_document_envelopes", "explode_guest_checks", "explode_detail_lines", "detect_tax_arrays",
+                 "explode_check_taxes", "line_payload_texts", "typed_detail_lines", "missing_required_keys",
+                 "tax_field_drift_report", "monthly_revenue_from_documents", "ingest_check_documents"]
+
+
+def test_every_document_job_parses_each_body_once(spark):
+    root = data_root(SMALL)
+    for name in DOCUMENT_JOBS:
+        plan = _plan(getattr(jobs, name)(spark, root))
+        assert plan.count("from_json(MapType(StringType,StringType,true), body") == 1, name
