@@ -475,11 +475,14 @@ def graded_data_tests(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- metric rules and scans -------------------------------------------------
 
-def _mart_tables(m: mt.GuestCheckMarts) -> dict[str, DataFrame]:
-    names = list(m.STAGING) + list(m.DIMENSIONS) + ["fct_guest_checks"] + list(m.REPORTS)
-    tables = {n: m.table(n) for n in names}
-    tables["report_monthly_revenue"] = m.report_monthly_revenue
-    return tables
+def _mart_tables(spark: SparkSession, root: str, out: str | None = None) -> dict[str, DataFrame]:
+    """Every mart layer, written once in dependency order and read back.
+
+    Rules then scan the compact written tables; evaluated lazily instead, each
+    rule's table would recompute its whole lineage from the landed rows.
+    """
+    target = out or pl.output_root(spark, f"guest_check_marts-{uuid.uuid4().hex[:12]}")
+    return pl.refresh_guest_check_marts(spark, _rows(spark, root), target).tables
 
 
 def required_columns_check_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -494,32 +497,32 @@ def column_type_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_row_count_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every dimension, the fact and every report must be non-empty."""
-    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.mart_row_count_rules())
+    return q.run_rules(spark, _mart_tables(spark, root), q.mart_row_count_rules())
 
 
 def missing_value_rules(spark: SparkSession, root: str) -> DataFrame:
     """Missing-share rules on staging and dimension columns."""
-    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.missing_value_rules())
+    return q.run_rules(spark, _mart_tables(spark, root), q.missing_value_rules())
 
 
 def duplicate_key_rules(spark: SparkSession, root: str) -> DataFrame:
     """Uniqueness rules on staging, dimension, fact and report keys."""
-    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.duplicate_key_rules())
+    return q.run_rules(spark, _mart_tables(spark, root), q.duplicate_key_rules())
 
 
 def range_rules(spark: SparkSession, root: str) -> DataFrame:
     """Validity-range rules on staging and dimension columns."""
-    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.range_rules())
+    return q.run_rules(spark, _mart_tables(spark, root), q.range_rules())
 
 
 def report_metric_rules(spark: SparkSession, root: str) -> DataFrame:
     """Aggregate sanity rules on the fact and reports."""
-    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.report_metric_rules())
+    return q.run_rules(spark, _mart_tables(spark, root), q.report_metric_rules())
 
 
 def freshness_rules(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Age of the newest check opening in the fact and the datetime dimension."""
-    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.freshness_rules(now or DEFAULT_NOW))
+    return q.run_rules(spark, _mart_tables(spark, root), q.freshness_rules(now or DEFAULT_NOW))
 
 
 def profile_check_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -529,17 +532,17 @@ def profile_check_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_sources_suite(spark: SparkSession, root: str) -> DataFrame:
     """Source quality suite over the seven staged tables."""
-    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.sources_suite())
+    return q.run_rules(spark, _mart_tables(spark, root), q.sources_suite())
 
 
 def scan_transform_suite(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Transform quality suite over the six dimensions."""
-    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.transform_suite(now or DEFAULT_NOW))
+    return q.run_rules(spark, _mart_tables(spark, root), q.transform_suite(now or DEFAULT_NOW))
 
 
 def scan_report_suite(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Report quality suite over the fact and the four reports."""
-    return q.run_rules(spark, _mart_tables(_marts(spark, root)), q.report_suite(now or DEFAULT_NOW))
+    return q.run_rules(spark, _mart_tables(spark, root), q.report_suite(now or DEFAULT_NOW))
 
 
 # ---- back-office API -------------------------------------------------------
