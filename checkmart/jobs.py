@@ -475,14 +475,21 @@ def graded_data_tests(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- metric rules and scans -------------------------------------------------
 
-def _mart_tables(spark: SparkSession, root: str, out: str | None = None) -> dict[str, DataFrame]:
-    """Every mart layer, written once in dependency order and read back.
+def _mart_tables(spark: SparkSession, root: str, upto: str = "reports") -> dict[str, DataFrame]:
+    """The mart layers up to ``upto`` ('staging', 'dimensions' or 'reports'),
+    written once in dependency order and read back.
 
     Rules then scan the compact written tables; evaluated lazily instead, each
     rule's table would recompute its whole lineage from the landed rows.
     """
-    target = out or pl.output_root(spark, f"guest_check_marts-{uuid.uuid4().hex[:12]}")
-    return pl.refresh_guest_check_marts(spark, _rows(spark, root), target).tables
+    target = pl.output_root(spark, f"guest_check_marts-{uuid.uuid4().hex[:12]}")
+    tables: dict[str, DataFrame] = {}
+    pl.build_staging(spark, _rows(spark, root), target, tables)
+    if upto in ("dimensions", "reports"):
+        pl.build_dimensions(spark, target, tables)
+    if upto == "reports":
+        pl.build_fact_and_reports(spark, target, tables)
+    return tables
 
 
 def required_columns_check_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -502,7 +509,7 @@ def mart_row_count_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_value_rules(spark: SparkSession, root: str) -> DataFrame:
     """Missing-share rules on staging and dimension columns."""
-    return q.run_rules(spark, _mart_tables(spark, root), q.missing_value_rules())
+    return q.run_rules(spark, _mart_tables(spark, root, "dimensions"), q.missing_value_rules())
 
 
 def duplicate_key_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -512,7 +519,7 @@ def duplicate_key_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def range_rules(spark: SparkSession, root: str) -> DataFrame:
     """Validity-range rules on staging and dimension columns."""
-    return q.run_rules(spark, _mart_tables(spark, root), q.range_rules())
+    return q.run_rules(spark, _mart_tables(spark, root, "dimensions"), q.range_rules())
 
 
 def report_metric_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -532,12 +539,12 @@ def profile_check_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_sources_suite(spark: SparkSession, root: str) -> DataFrame:
     """Source quality suite over the seven staged tables."""
-    return q.run_rules(spark, _mart_tables(spark, root), q.sources_suite())
+    return q.run_rules(spark, _mart_tables(spark, root, "staging"), q.sources_suite())
 
 
 def scan_transform_suite(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Transform quality suite over the six dimensions."""
-    return q.run_rules(spark, _mart_tables(spark, root), q.transform_suite(now or DEFAULT_NOW))
+    return q.run_rules(spark, _mart_tables(spark, root, "dimensions"), q.transform_suite(now or DEFAULT_NOW))
 
 
 def scan_report_suite(spark: SparkSession, root: str, now=None) -> DataFrame:
