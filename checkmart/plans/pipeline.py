@@ -14,6 +14,7 @@ and stopping before the next layer when the scan is not clean.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,16 +48,30 @@ def _write(spark: SparkSession, df: DataFrame, root: str, name: str, tables: dic
     return tables[name]
 
 
+def _write_all(spark: SparkSession, frames: dict[str, DataFrame], root: str, tables: dict) -> None:
+    """Write independent tables of one layer as concurrent Spark jobs.
+
+    Each table of a layer reads only earlier layers, so their jobs can share
+    the cluster at once instead of leaving it idle between small writes.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {name: pool.submit(lake.materialize, df, root, name) for name, df in frames.items()}
+        for name, fut in futures.items():
+            fut.result()
+            tables[name] = lake.read_table_version(spark, root, name)
+
+
 def build_staging(spark: SparkSession, check_rows: DataFrame, root: str, tables: dict) -> None:
     cur = _write(spark, stg.current_check_rows(check_rows), root, "current_check_rows", tables)
-    for name in mt.GuestCheckMarts.STAGING:
-        _write(spark, getattr(stg, name)(cur), root, name, tables)
+    _write_all(spark, {name: getattr(stg, name)(cur) for name in mt.GuestCheckMarts.STAGING}, root, tables)
 
 
 def build_dimensions(spark: SparkSession, root: str, tables: dict) -> None:
+    frames = {}
     for name in mt.GuestCheckMarts.DIMENSIONS:
         source = tables[name.replace("dim_", "stage_").replace("stage_tax", "stage_taxes")]
-        _write(spark, getattr(mt, name)(source), root, name, tables)
+        frames[name] = getattr(mt, name)(source)
+    _write_all(spark, frames, root, tables)
 
 
 def build_fact_and_reports(spark: SparkSession, root: str, tables: dict) -> None:
@@ -64,11 +79,12 @@ def build_fact_and_reports(spark: SparkSession, root: str, tables: dict) -> None
     totals = mt.check_totals(t["current_check_rows"], t["stage_detail_lines"], t["stage_taxes"])
     fct = _write(spark, mt.fct_guest_checks(totals, t["dim_datetime"], t["dim_restaurant"], t["dim_employee"],
                                             t["dim_tax"], t["dim_table"]), root, "fct_guest_checks", t)
-    _write(spark, mt.report_monthly_revenue(fct, t["dim_datetime"]), root, "report_monthly_revenue", t)
-    _write(spark, mt.report_top_employees(fct, t["dim_employee"]), root, "report_top_employees", t)
-    _write(spark, mt.report_top_products(t["stage_detail_lines"], t["dim_product"]), root,
-           "report_top_products", t)
-    _write(spark, mt.report_region_revenue(fct), root, "report_region_revenue", t)
+    _write_all(spark, {
+        "report_monthly_revenue": mt.report_monthly_revenue(fct, t["dim_datetime"]),
+        "report_top_employees": mt.report_top_employees(fct, t["dim_employee"]),
+        "report_top_products": mt.report_top_products(t["stage_detail_lines"], t["dim_product"]),
+        "report_region_revenue": mt.report_region_revenue(fct),
+    }, root, t)
 
 
 def refresh_guest_check_marts(spark: SparkSession, check_rows: DataFrame, root: str) -> Layers:
