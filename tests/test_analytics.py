@@ -8,7 +8,7 @@ from checkmart import jobs
 from checkmart.plans import analytics as an
 from checkmart.plans import marts as mt
 from checkmart.sources import api
-from tests.conftest import assert_same_rows, data_root
+from tests.conftest import assert_same_rows, data_root, duck
 
 CASES = [
     (jobs.line_surrogate_keys, an.LINE_SURROGATE_KEYS_SQL),
@@ -59,3 +59,34 @@ CASES = [
 def test_matches_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_distinct_checks_within_tolerance(spark, dataset):
+    root = data_root(dataset)
+    con = duck(root)
+    exact = {(r[0], r[1], r[2]): r[3] for r in con.execute(
+        "SELECT locRef, CAST(year(opnBusDt) AS INT), CAST(month(opnBusDt) AS INT), count(DISTINCT guestCheckId) "
+        "FROM check_rows WHERE opnBusDt IS NOT NULL GROUP BY 1, 2, 3").fetchall()}
+    approx = {(r[0], r[1], r[2]): r[3] for r in jobs.approx_monthly_distinct_checks(spark, root).collect()}
+    assert set(approx) == set(exact)
+    errors = [abs(approx[k] - exact[k]) / max(exact[k], 1) for k in exact]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_check_total_quantiles_within_rank_tolerance(spark, dataset):
+    import math
+    root = data_root(dataset)
+    totals = {}
+    for r in jobs.fct_guest_checks(spark, root).select("region_id", "check_total").collect():
+        if r[1] is not None:
+            totals.setdefault(r[0], []).append(float(r[1]))
+    for region, n, p50, p90 in jobs.check_total_quantiles(spark, root).collect():
+        values = sorted(totals[region])
+        assert n == len(values)
+        for q, got in ((0.5, float(p50)), (0.9, float(p90))):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
