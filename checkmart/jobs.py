@@ -331,6 +331,16 @@ def frequent_table_names(spark: SparkSession, root: str) -> DataFrame:
     return an.frequent_table_names(_rows(spark, root))
 
 
+def employee_hourly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Line sales per employee and local hour, for shift planning."""
+    return an.employee_hourly_sales(_current(spark, root))
+
+
+def open_check_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Checks still open at extraction per store and age bucket."""
+    return an.open_check_ageing(_current(spark, root))
+
+
 # ---- row-level data tests ---------------------------------------------------
 
 def check_total_range_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -362,3 +362,48 @@ SELECT locRef, count(*) FILTER (WHERE kind = 'menuItem') AS menuitem, count(*) F
        count(*) FILTER (WHERE kind = 'tenderMedia') AS tendermedia,
        count(*) FILTER (WHERE kind = 'errorCode') AS errorcode, count(*) FILTER (WHERE kind = 'none') AS none
 FROM k GROUP BY locRef"""
+
+
+def employee_hourly_sales(current: DataFrame) -> DataFrame:
+    """Line sales per employee and local hour of the line, each line counted once."""
+    lines = (current.where(F.col("empNum").isNotNull() & F.col("detailLcl").isNotNull())
+             .select("empNum", "guestCheckLineItemId", "detailLcl", "dspTtl").distinct())
+    return (lines.groupBy(F.col("empNum").alias("employee_id"), F.hour("detailLcl").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("num_lines"), F.sum("dspTtl").cast("decimal(28,6)").alias("line_sales")))
+
+
+# Age buckets (days from business date to extraction day) for open checks.
+AGE_BUCKETS = [(0, 0, "0"), (1, 1, "1"), (2, 3, "2-3"), (4, 7, "4-7")]
+AGE_BUCKET_LAST = "8+"
+
+
+def open_check_ageing(current: DataFrame) -> DataFrame:
+    """Checks still open at extraction, per store and age bucket, with the amount left to pay."""
+    hdr = (current.where(~F.coalesce(F.col("clsdFlag"), F.lit(False)) | F.col("clsdUTC").isNull())
+           .select("locRef", "guestCheckId", "opnBusDt", "curUTC", "chkTtl", "payTtl").distinct()
+           .where(F.col("opnBusDt").isNotNull() & F.col("curUTC").isNotNull()))
+    age = F.datediff("curUTC", "opnBusDt")
+    bucket = F.lit(AGE_BUCKET_LAST)
+    for lo, hi, name in reversed(AGE_BUCKETS):
+        bucket = F.when(age.between(lo, hi), F.lit(name)).otherwise(bucket)
+    bucket = F.when(age < 0, F.lit("early")).otherwise(bucket)
+    return (hdr.groupBy("locRef", bucket.alias("age_bucket"))
+            .agg(F.count_distinct("guestCheckId").alias("num_checks"),
+                 F.sum(fx.safe_subtract(["chkTtl", "payTtl"])).cast("decimal(28,6)").alias("open_amount")))
+
+
+EMPLOYEE_HOURLY_SALES_BODY = """
+SELECT empNum AS employee_id, CAST(hour(detailLcl) AS INT) AS hour, count(*) AS num_lines,
+       CAST(sum(dspTtl) AS DECIMAL(28,6)) AS line_sales
+FROM (SELECT DISTINCT empNum, guestCheckLineItemId, detailLcl, dspTtl FROM current_check_rows
+      WHERE empNum IS NOT NULL AND detailLcl IS NOT NULL) GROUP BY 1, 2"""
+
+OPEN_CHECK_AGEING_BODY = """
+WITH h AS (SELECT DISTINCT locRef, guestCheckId, opnBusDt, curUTC, chkTtl, payTtl FROM current_check_rows
+           WHERE (NOT coalesce(clsdFlag, false) OR clsdUTC IS NULL) AND opnBusDt IS NOT NULL AND curUTC IS NOT NULL)
+SELECT locRef, CASE WHEN curUTC - opnBusDt < 0 THEN 'early' WHEN curUTC - opnBusDt = 0 THEN '0'
+                    WHEN curUTC - opnBusDt = 1 THEN '1' WHEN curUTC - opnBusDt <= 3 THEN '2-3'
+                    WHEN curUTC - opnBusDt <= 7 THEN '4-7' ELSE '8+' END AS age_bucket,
+       count(DISTINCT guestCheckId) AS num_checks,
+       CAST(sum(coalesce(chkTtl, 0) - coalesce(payTtl, 0)) AS DECIMAL(28,6)) AS open_amount
+FROM h GROUP BY 1, 2"""

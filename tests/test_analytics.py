@@ -51,6 +51,8 @@ CASES = [
     (jobs.revenue_center_registry_diff, jobs.REVENUE_CENTER_REGISTRY_DIFF_SQL),
     (jobs.store_registry_core_tests, jobs.STORE_REGISTRY_CORE_TESTS_SQL),
     (jobs.profile_check_rows, jobs.PROFILE_CHECK_ROWS_SQL),
+    (jobs.employee_hourly_sales, mt.mart_sql(an.EMPLOYEE_HOURLY_SALES_BODY)),
+    (jobs.open_check_ageing, mt.mart_sql(an.OPEN_CHECK_AGEING_BODY)),
 ]
 
 
