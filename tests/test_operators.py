@@ -276,3 +276,20 @@ def test_neighbor_matches_window_across_slices(spark):
     slices = (df.repartitionByRange(8, "g", "v", "tie").where(F.col("g") == "hot")
               .select(F.spark_partition_id()).distinct().count())
     assert slices > 1
+
+
+def test_deduplicate_aggregate_matches_window_on_random_rows(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    rng = random.Random(7)
+    data = [(rng.choice([None, "a", "b", "c"]), rng.choice([None] + list(range(5))), i,
+             rng.choice([None, "x", "y"])) for i in range(400)]
+    df = spark.createDataFrame(data, "k string, v int, uid int, p string")
+    for order, desc in (("v desc, uid desc", True), ("v, uid", False)):
+        got = tx.deduplicate(df, "k", order)
+        w = Window.partitionBy("k").orderBy(
+            *(F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c in ("v", "uid")))
+        want = df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
