@@ -209,6 +209,15 @@ def check_required_columns(spark: SparkSession, df: DataFrame, table: str = "raw
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
+def check_table_exists(spark: SparkSession, names, check: str = "table_exists") -> DataFrame:
+    """1.0 / 0.0 per catalog table name, 'pass' when the table exists, else 'fail'."""
+    rows = []
+    for n in ([names] if isinstance(names, str) else list(names)):
+        ok = spark.catalog.tableExists(n)
+        rows.append(_schema_row(n, check, None, 1.0 if ok else 0.0, "pass" if ok else "fail"))
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
 def _family_of(dtype: T.DataType) -> str:
     if isinstance(dtype, T.DateType):
         return "date"
@@ -388,6 +397,13 @@ def profile_table(df: DataFrame, columns=None) -> DataFrame:
         "min_value", "max_value")
 
 
+def run_scan(spark: SparkSession, tables: dict[str, DataFrame], suite: str, now=None) -> DataFrame:
+    """Evaluate a named suite ('sources', 'transform' or 'report') over ``tables``."""
+    rules = {"sources": lambda: sources_suite(), "transform": lambda: transform_suite(now),
+             "report": lambda: report_suite(now)}[suite]()
+    return run_rules(spark, tables, rules)
+
+
 def scan_is_clean(results: DataFrame, fail_on: str = "warn") -> bool:
     """True when no result is at or above ``fail_on`` ('warn' or 'fail'); error always counts."""
     bad = ["warn", "fail", "error"] if fail_on == "warn" else ["fail", "error"]

@@ -41,27 +41,36 @@ def archive_name(col) -> F.Column:
 
 
 def request_grid(store_sites: DataFrame, bus_date, endpoints=API_ENDPOINTS) -> DataFrame:
-    """Every endpoint for every registered store for one business date, with the
-    compact JSON body ``{"busDt": ..., "storeId": ...}``.
+    """Every endpoint for every registered store for one business date (or a
+    list of dates), with the compact JSON body ``{"busDt": ..., "storeId": ...}``.
 
-    The endpoint list is a fixed literal array exploded per store row, so the
-    grid is generated without a join.
+    The endpoint and date lists are literal arrays exploded per store row, so
+    the grid is generated without a join.
     """
-    day = F.lit(str(bus_date)).cast("date")
-    body = F.to_json(F.named_struct(F.lit("busDt"), F.date_format(day, "yyyy-MM-dd"),
+    dates = bus_date if isinstance(bus_date, (list, tuple)) else [bus_date]
+    grid = store_sites.select(
+        F.explode(F.array(*[F.lit(e) for e in endpoints])).alias("endpoint"), "store_id",
+        F.explode(F.array(*[F.lit(str(d)).cast("date") for d in dates])).alias("bus_date"))
+    body = F.to_json(F.named_struct(F.lit("busDt"), F.date_format("bus_date", "yyyy-MM-dd"),
                                     F.lit("storeId"), F.col("store_id")))
-    return store_sites.select(F.explode(F.array(*[F.lit(e) for e in endpoints])).alias("endpoint"),
-                              "store_id", day.alias("bus_date"), body.alias("request_body"))
+    return grid.select("endpoint", "store_id", "bus_date", body.alias("request_body"))
 
 
-def fetch_responses(requests: DataFrame, transport: Transport, parallelism: int = 8) -> DataFrame:
+def fetch_responses(requests: DataFrame, transport: Transport, parallelism: int = 8,
+                    fail_on_error: bool = False) -> DataFrame:
     """POST every request through ``transport`` and keep status and body.
 
-    ``parallelism`` partitions bound the number of concurrent callers.
+    ``parallelism`` partitions bound the number of concurrent callers. With
+    ``fail_on_error`` an HTTP status of 400 or more fails the task, so Spark
+    retries it; otherwise the status is kept for the fetch log.
     """
     def call(batches):
         for pdf in batches:
             out = [transport(e, b) for e, b in zip(pdf["endpoint"], pdf["request_body"])]
+            if fail_on_error:
+                bad = [(e, s) for e, (s, _) in zip(pdf["endpoint"], out) if s >= 400]
+                if bad:
+                    raise RuntimeError(f"request to {bad[0][0]} failed with status {bad[0][1]}")
             pdf = pdf.assign(http_status=[s for s, _ in out], body=[b for _, b in out])
             yield pdf[["endpoint", "store_id", "bus_date", "request_body", "http_status", "body"]]
     return requests.repartition(parallelism).mapInPandas(call, RESPONSE_SCHEMA)
@@ -112,13 +121,18 @@ def flatten_struct(col: F.Column, dtype: T.DataType, name: str, sep: str) -> lis
     return [col.alias(name)]
 
 
-def normalize_json(df: DataFrame, body: str, schema: T.StructType, keep=(), sep: str = "_") -> DataFrame:
+def normalize_json(df: DataFrame, body: str, schema: T.StructType, keep=(), sep: str = "_",
+                   records: bool = False) -> DataFrame:
     """One row per body that parses as a JSON object, flattened by ``schema``.
 
-    Array fields declared as strings come back as their JSON text.
+    Array fields declared as strings come back as their JSON text. With
+    ``records`` the body is a top-level list and each element becomes a row.
     """
-    valid = df.where(F.from_json(F.col(body), "map<string,string>").isNotNull())
-    parsed = valid.select(*keep, F.from_json(F.col(body), schema).alias("_j"))
+    if records:
+        parsed = df.select(*keep, F.explode(F.from_json(F.col(body), T.ArrayType(schema))).alias("_j"))
+    else:
+        valid = df.where(F.from_json(F.col(body), "map<string,string>").isNotNull())
+        parsed = valid.select(*keep, F.from_json(F.col(body), schema).alias("_j"))
     return parsed.select(*keep, *flatten_struct(F.col("_j"), schema, "", sep))
 
 

@@ -32,8 +32,10 @@ def write_lake(flat: DataFrame, root: str) -> None:
      .partitionBy(*LAKE_PARTITIONS).parquet(root))
 
 
-def load_raw(spark: SparkSession, root: str, store: str | None = None, day=None) -> DataFrame:
-    """Read the lake, optionally one store and / or one extraction day.
+def load_raw(spark: SparkSession, root: str, store: str | None = None, day=None,
+             view: str | None = None) -> DataFrame:
+    """Read the lake, optionally one store and / or one extraction day, and
+    optionally name the result as a temporary view (e.g. ``raw_guest_checks``).
 
     The filters are on partition columns, so only matching folders are listed
     and read.
@@ -44,7 +46,10 @@ def load_raw(spark: SparkSession, root: str, store: str | None = None, day=None)
     if day is not None:
         d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
         df = df.where((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
-    return df.select(*LAKE_COLUMNS)
+    out = df.select(*LAKE_COLUMNS)
+    if view:
+        out.createOrReplaceTempView(view)
+    return out
 
 
 def _fs(spark: SparkSession, path: str):

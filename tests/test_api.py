@@ -87,3 +87,37 @@ def test_read_documents_whole_files(spark, tmp_path):
     assert len(rows) == 2
     assert all(json.loads(r.body) == doc for r in rows)
     assert {r.doc_path.rsplit("/", 1)[1] for r in rows} == {"a.json", "b.json"}
+
+
+def test_request_grid_many_dates_and_failing_fetch(spark):
+    from checkmart.sources import api
+    sites = spark.createDataFrame([("s1",), ("s2",)], "store_id string")
+    grid = api.request_grid(sites, ["2024-11-01", "2024-11-02"])
+    assert grid.count() == 2 * 2 * 5
+    assert grid.where("store_id = 's1' AND bus_date = DATE'2024-11-02'").first().request_body == \
+        '{"busDt":"2024-11-02","storeId":"s1"}'
+
+    def flaky(endpoint, body):
+        # made-up service for the test: one endpoint always answers 503
+        return (503, None) if endpoint.endswith("getChargeBack") else (200, "{}")
+
+    kept = api.fetch_responses(grid, flaky, parallelism=2)
+    assert kept.where("http_status = 503").count() == 4
+    with pytest.raises(Exception):
+        api.fetch_responses(grid, flaky, parallelism=2, fail_on_error=True).collect()
+
+
+def test_normalize_records_and_table_exists(spark):
+    from pyspark.sql import types as T
+
+    from checkmart.operators import quality as q
+    from checkmart.sources import api
+    df = spark.createDataFrame([(1, '[{"a": {"b": 1}, "c": [1, 2]}, {"a": null, "c": null}]')], "id int, body string")
+    schema = T.StructType([T.StructField("a", T.StructType([T.StructField("b", T.LongType())])),
+                           T.StructField("c", T.StringType())])
+    out = api.normalize_json(df, "body", schema, keep=["id"], records=True)
+    assert out.columns == ["id", "a_b", "c"]
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([(1, 1, "[1,2]"), (1, None, None)], key=str)
+    df.createOrReplaceTempView("exists_here")
+    res = {r.table_name: r.outcome for r in q.check_table_exists(spark, ["exists_here", "nowhere"]).collect()}
+    assert res == {"exists_here": "pass", "nowhere": "fail"}
