@@ -105,3 +105,23 @@ def test_every_document_job_parses_each_body_once(spark):
     for name in DOCUMENT_JOBS:
         plan = _plan(getattr(jobs, name)(spark, root))
         assert plan.count("from_json(MapType(StringType,StringType,true), body") == 1, name
+
+
+def test_scan_tables_by_pattern_unions_matching_tables(spark):
+    root = data_root(SMALL)
+    out = jobs.scan_tables_by_pattern(spark, root, table_pattern="%s%", exclude="check%")
+    names = {r[0] for r in out.select("_source_relation").distinct().collect()}
+    assert names == {"api_responses", "till_sessions", "store_sites"}
+    expected = sum(read_table(spark, root, n).count() for n in names)
+    assert out.count() == expected
+    assert out.columns[0] == "_source_relation" and "fetch_id" in out.columns and "drawer_id" in out.columns
+
+
+def test_graded_data_tests_follow_thresholds(spark):
+    root = data_root(SMALL)
+    for r in jobs.graded_data_tests(spark, root).collect():
+        op_e, lim_e = r.error_if[0], float(r.error_if[1:])
+        op_w, lim_w = r.warn_if[0], float(r.warn_if[1:])
+        assert op_e == ">" and op_w == ">"
+        want = "error" if r.failures > lim_e else "warn" if r.failures > lim_w else "pass"
+        assert r.outcome == want, r
