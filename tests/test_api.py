@@ -119,5 +119,8 @@ def test_normalize_records_and_table_exists(spark):
     assert out.columns == ["id", "a_b", "c"]
     assert sorted(map(tuple, out.collect()), key=str) == sorted([(1, 1, "[1,2]"), (1, None, None)], key=str)
     df.createOrReplaceTempView("exists_here")
-    res = {r.table_name: r.outcome for r in q.check_table_exists(spark, ["exists_here", "nowhere"]).collect()}
+    try:
+        res = {r.table_name: r.outcome for r in q.check_table_exists(spark, ["exists_here", "nowhere"]).collect()}
+    finally:
+        spark.catalog.dropTempView("exists_here")
     assert res == {"exists_here": "pass", "nowhere": "fail"}
