@@ -37,3 +37,19 @@ CASES = [
 def test_matches_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_fact_invariants(spark, dataset):
+    from pyspark.sql import functions as F
+
+    from checkmart.sources.tables import read_table
+    m = mt.build_marts(read_table(spark, data_root(dataset), "check_rows"))
+    checks = m.current.where(F.col("guestCheckId").isNotNull()).select("guestCheckId").distinct().count()
+    assert m.fct_guest_checks.count() == checks == m.fct_guest_checks.select("guest_check_id").distinct().count()
+    fact_sales = m.fct_guest_checks.agg(F.sum("total_sales")).first()[0]
+    line_sales = m.stage_detail_lines.where(F.col("guest_check_id").isNotNull()).agg(F.sum("total")).first()[0]
+    assert fact_sales == line_sales
+    fact_taxes = m.fct_guest_checks.agg(F.sum("total_taxes")).first()[0]
+    staged_taxes = m.stage_taxes.where(F.col("guest_check_id").isNotNull()).agg(F.sum("tax_collected")).first()[0]
+    assert fact_taxes == (staged_taxes or 0)
