@@ -293,3 +293,43 @@ def test_deduplicate_aggregate_matches_window_on_random_rows(spark):
             *(F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c in ("v", "uid")))
         want = df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def _py_host(u):
+    for p in ("android-app://", "http://", "https://"):
+        u = u.replace(p, "")
+    return u.split("/")[0].split("?")[0]
+
+
+def _py_path(u):
+    for p in ("http://", "https://"):
+        u = u.replace(p, "")
+    slash = u.find("/") + 1                      # 1-based position, 0 when absent
+    pos = slash if slash else u.find("?")        # else the '?' position minus one
+    n = len(u) - pos                             # characters kept from the right
+    rest = u if n > len(u) else (u[-n:] if n > 0 else "")
+    return rest.split("?")[0]
+
+
+def _py_param(u, name):
+    parts = u.split(f"{name}=")
+    value = parts[1].split("&")[0] if len(parts) > 1 else ""
+    return value or None
+
+
+def test_url_functions_against_plain_python_on_random_urls(spark):
+    import random
+    rng = random.Random(11)
+    schemes = ["", "http://", "https://", "android-app://"]
+    hosts = ["gw.test", "gw.test:8443", "a.b.c"]
+    paths = ["", "/", "/api/v2/x", "/p#frag", "/a/b/"]
+    queries = ["", "?storeId=s1", "?ref=7&x=1", "?xref=9", "?storeId=&ref=", "?page=2#top"]
+    urls = list({rng.choice(schemes) + rng.choice(hosts) + rng.choice(paths) + rng.choice(queries)
+                 for _ in range(300)})
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    got = df.select("u", fx.url_host("u"), fx.url_path("u"), fx.url_parameter("u", "storeId"),
+                    fx.url_parameter("u", "ref")).collect()
+    for u, host, path, store, ref in got:
+        assert host == _py_host(u), u
+        assert path == _py_path(u), u
+        assert store == _py_param(u, "storeId") and ref == _py_param(u, "ref"), u
