@@ -333,3 +333,21 @@ def test_url_functions_against_plain_python_on_random_urls(spark):
         assert host == _py_host(u), u
         assert path == _py_path(u), u
         assert store == _py_param(u, "storeId") and ref == _py_param(u, "ref"), u
+
+
+def test_width_bucket_and_haversine_against_python(spark):
+    import math
+    import random
+    rng = random.Random(5)
+    vals = [rng.uniform(-100, 700) for _ in range(200)] + [0.0, 50.0, 500.0, 499.999999]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    for v, b in df.select("v", fx.width_bucket("v", 0, 500, 10)).collect():
+        want = 0 if v < 0 else 11 if v >= 500 else 1 + math.floor(v / 50)
+        assert b == want, v
+    pts = [(rng.uniform(-60, 60), rng.uniform(-170, 170), rng.uniform(-60, 60), rng.uniform(-170, 170))
+           for _ in range(50)]
+    d = spark.createDataFrame(pts, "a double, b double, c double, e double")
+    for a, b, c, e, mi in d.select("*", fx.haversine_distance("a", "b", "c", "e")).collect():
+        la1, lo1, la2, lo2 = map(math.radians, (a, b, c, e))
+        h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2
+        assert math.isclose(mi, 2 * 3961 * math.asin(math.sqrt(h)), rel_tol=1e-9)
