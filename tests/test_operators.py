@@ -351,3 +351,15 @@ def test_width_bucket_and_haversine_against_python(spark):
         la1, lo1, la2, lo2 = map(math.radians, (a, b, c, e))
         h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2
         assert math.isclose(mi, 2 * 3961 * math.asin(math.sqrt(h)), rel_tol=1e-9)
+
+
+def test_union_override_where_and_column_values_where(spark):
+    a = spark.createDataFrame([(1, "1"), (2, "x")], "id int, n string")
+    b = spark.createDataFrame([(3, 5)], "id int, n int")
+    out = tx.union_relations([("a", a), ("b", b)], column_override={"N": "string"}, where="id <> 2",
+                             source_column_name="src")
+    assert sorted(map(tuple, out.collect())) == [("a", 1, "1"), ("b", 3, "5")]
+    with pytest.raises(ValueError):
+        tx.union_relations([("a", a)], include=["nothing"])
+    df = spark.createDataFrame([("a", "left"), ("b", "right"), ("a", "left"), ("c", "left")], "f string, cond string")
+    assert [r[0] for r in tx.column_values(df, "f", where="cond = 'left'").collect()] == ["a", "c"]
