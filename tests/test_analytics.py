@@ -92,3 +92,11 @@ def test_check_total_quantiles_within_rank_tolerance(spark, dataset):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_store_distance_pairs_are_symmetric_and_skip_self(spark):
+    rows = jobs.store_distance_pairs(spark, data_root("sf0.1")).collect()
+    d = {(r.loc_ref_a, r.loc_ref_b): (r.distance_mi, r.distance_km) for r in rows}
+    assert all(a != b for a, b in d)
+    for (a, b), (mi, km) in d.items():
+        assert abs(d[(b, a)][0] - mi) < 1e-9 and abs(km - mi * 1.60934) < 1e-9
