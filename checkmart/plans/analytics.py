@@ -407,3 +407,7 @@ SELECT locRef, CASE WHEN curUTC - opnBusDt < 0 THEN 'early' WHEN curUTC - opnBus
        count(DISTINCT guestCheckId) AS num_checks,
        CAST(sum(coalesce(chkTtl, 0) - coalesce(payTtl, 0)) AS DECIMAL(28,6)) AS open_amount
 FROM h GROUP BY 1, 2"""
+
+FACT_MEASURES_LONG_BODY = "\nUNION ALL\n".join(
+    f"SELECT guest_check_id, '{m}' AS field_name, CAST({m} AS VARCHAR) AS value FROM fct_guest_checks"
+    for m in FACT_MEASURES)

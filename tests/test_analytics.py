@@ -53,6 +53,7 @@ CASES = [
     (jobs.profile_check_rows, jobs.PROFILE_CHECK_ROWS_SQL),
     (jobs.employee_hourly_sales, mt.mart_sql(an.EMPLOYEE_HOURLY_SALES_BODY)),
     (jobs.open_check_ageing, mt.mart_sql(an.OPEN_CHECK_AGEING_BODY)),
+    (jobs.fact_measures_long, mt.mart_sql(an.FACT_MEASURES_LONG_BODY)),
 ]
 
 
