@@ -1,12 +1,14 @@
 """The next or previous row within a group, without gathering a group into one task.
 
 A window partitioned by the group key sends each group to one task, so a key
-holding a large share of the rows is sorted by a single task. Here the rows are
-range-partitioned on (group, order) instead: every task holds a contiguous
-slice of the global order and a hot group spans several tasks. The window then
-runs per (group, slice), and the one row per slice whose neighbour sits in the
-next (or previous) slice is completed from a table of slice edges, which has
-one row per slice and is therefore safe to broadcast.
+holding a large share of the rows is sorted by a single task. Here the global
+order of (group, order) is cut into slices instead, so a hot group spans several
+tasks. The window then runs per (group, slice), and the one row per slice whose
+neighbour sits in the next (or previous) slice is completed from a table of slice
+edges, which has one row per slice and is therefore safe to broadcast.
+
+The cuts are found once, in a pass over the key columns, and a row's slice follows
+from its keys and the cuts alone.
 """
 
 from __future__ import annotations
@@ -27,15 +29,19 @@ def with_neighbor(df: DataFrame, by: list[str], order: list[str], values: list[s
     same ``by`` group in ``order``, ascending, NULLs first) and ``<prefix>exists``.
 
     ``order`` should end with a unique tie-breaker so the neighbour is defined.
-    ``num_slices`` fixes the number of range slices; by default adaptive
-    execution sizes them.
+    ``num_slices`` fixes the number of slices; by default adaptive execution
+    sizes them.
     """
     if direction not in ("next", "previous"):
         raise ValueError("direction must be 'next' or 'previous'")
     keys = list(by) + list(order)
     sort = [F.col(k).asc_nulls_first() for k in keys]
-    ranged = (df.repartitionByRange(num_slices, *sort) if num_slices else df.repartitionByRange(*sort)) \
-        .withColumn("_slice", F.spark_partition_id())
+    spread = df.select(*keys)
+    spread = spread.repartitionByRange(num_slices, *sort) if num_slices else spread.repartitionByRange(*sort)
+    key = F.struct(*keys)
+    starts = spread.groupBy(F.spark_partition_id()).agg(F.min(key).alias("at")).agg(F.sort_array(F.collect_list("at")).alias("cuts"))
+    cuts = df.sparkSession.createDataFrame(starts.collect(), starts.schema).scalar()
+    ranged = df.withColumn("_cuts", cuts).withColumn("_slice", F.size(F.filter("_cuts", lambda at: at <= key))).drop("_cuts")
     shift = F.lead if direction == "next" else F.lag
     w = Window.partitionBy(*by, "_slice").orderBy(*[F.col(k).asc_nulls_first() for k in order])
     local = ranged.select("*", shift(F.lit(True)).over(w).alias("_has"),

@@ -132,7 +132,7 @@ def valid_percent(table: str, column: str) -> Rule:
 
 def distinct_count(table: str, column: str) -> Rule:
     return Rule(table, "distinct_count", column, positive(),
-                metric=lambda df: F.count_distinct(F.col(column)), needs=(column,))
+                metric=lambda df: F.when(F.count(F.lit(1)) > 0, F.count_distinct(F.col(column))), needs=(column,))
 
 
 def freshness(table: str, column: str, now, warn_after: float | None, fail_after: float) -> Rule:
@@ -385,7 +385,7 @@ def profile_table(df: DataFrame, columns=None) -> DataFrame:
                  text(F.col(f"_max{i}"), types[c]).alias("max_value"))
         for i, c in enumerate(cols)])))
     stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), text(F.col(c), types[c]).alias("v")) for c in cols])))
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols])))
     counts = (stacked.where(F.col("v").isNotNull()).groupBy("column_name", "v")
               .agg(F.count(F.lit(1)).alias("_n"))
               .groupBy("column_name")

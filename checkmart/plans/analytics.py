@@ -185,8 +185,9 @@ def hour_of_day_profile(current: DataFrame) -> DataFrame:
     stores = checks.select("locRef").distinct()
     grid = stores.select("locRef", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("_n1")) \
         .select("locRef", (F.col("_n1") - 1).alias("hour"))
-    return (grid.join(opened, ["locRef", "hour"], "left")
-            .select("locRef", "hour", F.coalesce("_n", F.lit(0)).cast("bigint").alias("num_checks")))
+    same = grid["locRef"].eqNullSafe(opened["locRef"]) & (grid["hour"] == opened["hour"])
+    return (grid.join(opened, same, "left")
+            .select(grid["locRef"], grid["hour"], F.coalesce("_n", F.lit(0)).cast("bigint").alias("num_checks")))
 
 
 def daily_store_revenue(fct: DataFrame, store_sites: DataFrame) -> DataFrame:

@@ -56,8 +56,14 @@ def distinct_bodies(check_docs: DataFrame) -> DataFrame:
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``doc``: the body as a key -> JSON-text map; NULL when the body is
-    not one valid JSON object."""
-    return docs.withColumn("doc", F.from_json(F.col("body"), OBJ))
+    not exactly one valid JSON object.
+
+    The parser stops after the first value of a text. Between brackets, anything
+    that follows the object either breaks the list or makes a second element.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), OBJ_LIST, strict)
+    return docs.withColumn("doc", F.try_element_at(F.filter(F.array(found), lambda x: F.size(x) == 1), F.lit(1))[0])
 
 
 def _parsed_checks(doc: Column) -> Column:
@@ -162,7 +168,7 @@ def _with_taxes(checks: DataFrame) -> DataFrame:
     tax_list = F.from_json(tax_array(F.col("chk"))["value"], OBJ_LIST)
     exploded = checks.select("*", F.posexplode_outer(tax_list).alias("_tpos", "tax"))
     return exploded.withColumn(
-        "tax_pos", F.when(F.col("tax").isNull(), F.lit(0)).otherwise(F.col("_tpos") + 1).cast("int")
+        "tax_pos", F.coalesce(F.col("_tpos") + 1, F.lit(0)).cast("int")
     ).drop("_tpos")
 
 

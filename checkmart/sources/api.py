@@ -76,6 +76,10 @@ def fetch_responses(requests: DataFrame, transport: Transport, parallelism: int
     return requests.repartition(parallelism).mapInPandas(call, RESPONSE_SCHEMA)
 
 
+ARCHIVE_SCHEMA = ("endpoint_name string, store_id string, bus_date date, fetch_id bigint, "
+                  "requested_utc timestamp_ntz, body string")
+
+
 def latest_fetch_per_key(api_responses: DataFrame) -> DataFrame:
     """The latest attempt per endpoint (exact text), store and business date."""
     return tx.deduplicate(api_responses, ["endpoint", "store_id", "bus_date"],
@@ -104,10 +108,9 @@ def write_archive(archive: DataFrame, root: str) -> None:
 
 
 def read_archive(spark, root: str) -> DataFrame:
-    """The archive with its partition values typed back (store as text, date as date)."""
-    return spark.read.parquet(root).select("endpoint_name", F.col("store_id").cast("string").alias("store_id"),
-                                           F.col("bus_date").cast("date").alias("bus_date"), "fetch_id",
-                                           "requested_utc", "body")
+    """The archive; partition values keep their types, so a store id such as 007 stays text."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(root).select(
+        "endpoint_name", "store_id", "bus_date", "fetch_id", "requested_utc", "body")
 
 
 def flatten_struct(col: F.Column, dtype: T.DataType, name: str, sep: str) -> list[F.Column]:
@@ -196,7 +199,7 @@ def fetch_health(api_responses: DataFrame) -> DataFrame:
     """Fetches, distinct requests and the highest attempt per endpoint and status."""
     return (api_responses.groupBy(endpoint_name(F.col("endpoint")).alias("endpoint_name"), "http_status")
             .agg(F.count(F.lit(1)).alias("num_fetches"),
-                 F.count_distinct("store_id", "bus_date").alias("num_requests"),
+                 F.count_distinct(F.struct("store_id", "bus_date")).alias("num_requests"),
                  F.max("attempt").alias("max_attempt")))
 
 

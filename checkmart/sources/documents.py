@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +25,18 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_quarantine(rejected: DataFrame, root: str) -> None:
-    """Write rejected files (path, arrival, reason, body) under ``root``, one
-    folder per reason; a re-run replaces only the reasons it writes."""
-    (rejected.select("doc_path", "received_utc", "reason", "body").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("reason").parquet(root))
+    """Add rejected files (path, arrival, reason, body) under ``root``, one folder
+    per reason. Files set aside earlier stay, and are not added again."""
+    new = rejected.select("doc_path", "received_utc", "reason", "body")
+    try:
+        held = read_quarantine(rejected.sparkSession, root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        same = [new[c].eqNullSafe(held[c]) for c in ("doc_path", "received_utc", "reason")]
+        new = new.join(held, same, "left_anti")
+    new.write.mode("append").partitionBy("reason").parquet(root)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

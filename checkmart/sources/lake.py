@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from checkmart.operators import transforms as tx
 from checkmart.schemas import LAKE_COLUMNS
@@ -40,7 +41,10 @@ def load_raw(spark: SparkSession, root: str, store: str | None = None, day=None,
     The filters are on partition columns, so only matching folders are listed
     and read.
     """
-    df = spark.read.parquet(root)
+    # Store ids are text: left to itself, Spark reads a folder locRef=0012 as the number 12.
+    found = spark.read.parquet(root).schema
+    df = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType() if f.name == "locRef" else f.dataType)
+                                         for f in found])).parquet(root)
     if store is not None:
         df = df.where(F.col("locRef") == store)
     if day is not None:

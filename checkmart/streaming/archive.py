@@ -37,21 +37,25 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, archive_ro
     The merged rows of the touched keys are first written to a batch-numbered
     staging folder, so the archive is never overwritten while it is being read.
     """
+    staging = f"{archive_root.rstrip('/')}_merge/batch={batch_id:012d}"
+    if not _exists(spark, f"{staging}/_SUCCESS"):  # else a stopped run had staged the batch
+        _merged(spark, batch, archive_root).write.mode("overwrite").parquet(staging)
+    api.write_archive(spark.read.parquet(staging), archive_root)
+
+
+def _merged(spark: SparkSession, batch: DataFrame, archive_root: str) -> DataFrame:
+    """The latest fetch of every key that the batch touches."""
     new = api.archive_responses(batch)
     if _exists(spark, archive_root):
         old = api.read_archive(spark, archive_root)
         touched = new.select(*KEYS).distinct()
         old = old.join(touched, KEYS, "left_semi")
-        merged = tx.deduplicate(old.unionByName(new), KEYS, [("requested_utc", "desc"), ("fetch_id", "desc")])
-    else:
-        merged = new
-    staging = f"{archive_root.rstrip('/')}_merge/batch={batch_id:012d}"
-    merged.write.mode("overwrite").parquet(staging)
-    api.write_archive(spark.read.parquet(staging), archive_root)
+        return tx.deduplicate(old.unionByName(new), KEYS, [("requested_utc", "desc"), ("fetch_id", "desc")])
+    return new
 
 
 def start(spark: SparkSession, landing: str, archive_root: str, checkpoint: str, available_now: bool = True,
-          max_files_per_trigger: int = 1):
+          max_files_per_trigger: int = 1000):
     stream = (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
     writer = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, archive_root))

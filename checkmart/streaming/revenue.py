@@ -17,10 +17,9 @@ micro-batch (``foreachBatch``):
    day left with no check keeps one placeholder row, which readers skip.
 
 The work of a batch is proportional to the days it touches, not to the whole
-history. Every step is a pure function of the state and the batch, and the
-merged rows are staged under the batch id before any table is rewritten, so
-replaying a batch after a failure gives the same tables and never double
-counts. Progress is tracked in the query's checkpoint folder.
+history. The merged rows are staged under the batch id before any table is
+rewritten. A batch replayed after a failure applies what it had staged and works
+nothing out anew from tables it may have changed, so it never counts twice. Progress is tracked in the query's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -71,6 +70,15 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     base = root.rstrip("/")
     state_path, result_path = f"{base}/{STATE}", f"{base}/{RESULT}"
     staging = f"{base}/_staging/batch={batch_id:012d}"
+    # The result is staged last, so its marker says that a stopped run had staged everything.
+    if not _exists(spark, f"{staging}/result/_SUCCESS"):
+        _stage(spark, batch, staging, state_path)
+    _write_days(spark.read.parquet(f"{staging}/state"), state_path)
+    _write_days(spark.read.parquet(f"{staging}/result"), result_path)
+
+
+def _stage(spark: SparkSession, batch: DataFrame, staging: str, state_path: str) -> None:
+    """Write the touched days as they are after the batch, without changing any table."""
     check_summaries(batch).write.mode("overwrite").parquet(f"{staging}/new")
     new = spark.read.parquet(f"{staging}/new")
     new_days = new.select(F.col(DAY).alias("_day"))
@@ -100,12 +108,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
                           F.lit(0).cast("bigint").alias("num_checks"),
                           F.lit(None).cast("decimal(28,6)").alias("revenue")))
     result_rows.write.mode("overwrite").parquet(f"{staging}/result")
-    _write_days(staged_state, state_path)
-    _write_days(spark.read.parquet(f"{staging}/result"), result_path)
 
 
 def start(spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True,
-          max_files_per_trigger: int = 1):
+          max_files_per_trigger: int = 1000):
     """Start the stream from ``landing``; state and result tables live under ``root``."""
     stream = (spark.readStream.schema(DOC_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
