@@ -192,7 +192,8 @@ def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Langua
     share = known.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     passage = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.size("ws") - PASSAGE_WORDS)).cast("int") + 1
-    sample = known.withColumn("drawn", drawn).join(share, "lang").where("drawn < share").withColumn("ws", F.split("text", r"\s+"))
+    # One row per language, and the model holds a column of weights for each.
+    sample = known.withColumn("drawn", drawn).join(F.broadcast(share), "lang").where("drawn < share").withColumn("ws", F.split("text", r"\s+"))
     rows = sample.select("lang", F.slice("ws", passage, PASSAGE_WORDS).alias("ws")).collect()
     return fit(sorted((r.lang, [w for w in r.ws if any(map(str.isalpha, w))]) for r in rows))
 
