@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -102,3 +103,8 @@ class ChunkEncoder:
             for words in chunks:
                 yield b"".join(map(self.kept.__getitem__, words))
 
+
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> ChunkEncoder:
+    """The encoder of this Python worker, whose next task finds the chunks that earlier ones met."""
+    return ChunkEncoder(path)

@@ -2,8 +2,8 @@
 
 Documents are encoded in ascending order of their id, an end id closes each, and the ids
 are packed into sequences of one length. A file holds record batches with two fixed-size
-lists per row: ``ids`` (unsigned 32-bit) and ``mask`` (1 for an id, 0 for the padding that
-fills a file's last sequence). Beside each file, an index file names its documents.
+lists per row: ``ids`` (unsigned, 16-bit where the vocabulary fits, else 32-bit) and ``mask``
+(a bit per place: 1 for an id, 0 for the padding that fills a file's last sequence). Beside each file, an index file names its documents.
 
 A reader maps a file into memory and takes any sequence as a view. Null texts count as
 empty ones; documents with equal or null ids stay apart, in the order of their text hash.
@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from checkmart.llm.chunk_encoder import ChunkEncoder
+from checkmart.llm.chunk_encoder import worker_encoder
 from checkmart.llm.shared import shared_folder, stored
 from checkmart.sources.tables import read_table
 
@@ -35,13 +35,15 @@ DOCS_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 class SequenceWriter:
     """Writes ids as they come to one file, a record batch at a time."""
 
-    def __init__(self, uri: str, length: int = LENGTH):
+    def __init__(self, uri: str, length: int = LENGTH, id_type: type = np.uint32):
+        if length % 8:
+            raise ValueError("length must be a multiple of 8")
         self.length, self.n_ids, self.rest, self.docs = length, 0, [], []
         self.held = 0
-        self.uri = uri
+        self.uri, self.id_type = uri, id_type
         self.files, self.path = fs.FileSystem.from_uri(uri)
         self.files.create_dir(os.path.dirname(self.path), recursive=True)
-        self.schema = pa.schema({"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length)})
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(id_type), length), "mask": pa.list_(pa.uint8(), length // 8)})
         self.out = self.files.open_output_stream(self.path)
         self.writer = pa.ipc.new_file(self.out, self.schema)
 
@@ -57,10 +59,10 @@ class SequenceWriter:
         ids = np.concatenate(self.rest)
         cut = sequences * self.length
         self.rest, self.held = [ids[cut:]], max(0, len(ids) - cut)
-        full = np.zeros(cut, np.uint32)
+        full = np.zeros(cut, self.id_type)
         full[:len(ids[:cut])] = ids[:cut]
-        mask = (np.arange(cut) < len(ids)).astype(np.uint8)
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (full, mask)]
+        mask = np.packbits(np.arange(cut) < len(ids))
+        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), n) for x, n in ((full, self.length), (mask, self.length // 8))]
         for k in range(0, sequences, SEQUENCES_PER_BATCH):
             self.writer.write_batch(pa.record_batch([c[k:k + SEQUENCES_PER_BATCH] for c in columns], schema=self.schema))
 
@@ -88,18 +90,18 @@ class SequenceFile:
         self.length = self.reader.schema.field("ids").type.list_size
 
     def batch(self, k: int, column: str = "ids") -> np.ndarray:
-        """The k-th record batch as a (sequences, length) view."""
+        """A column of the k-th record batch as a view with a row for each sequence."""
         values = self.reader.get_batch(k).column(column)
-        return values.flatten().to_numpy(zero_copy_only=True).reshape(-1, self.length)
+        return values.flatten().to_numpy(zero_copy_only=True).reshape(-1, values.type.list_size)
 
     def sequence(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of the n-th sequence, as views."""
+        """Ids and packed mask (see ``numpy.unpackbits``) of the n-th sequence, as views."""
         k, row = divmod(n, SEQUENCES_PER_BATCH)
         return self.batch(k)[row], self.batch(k, "mask")[row]
 
     def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """(doc_id, start in this file, ids) of each document, reading one batch at a time."""
-        ids, first, k = np.zeros(0, np.uint32), 0, 0
+        ids, first, k = np.zeros(0, np.uint16), 0, 0
         for doc_id, start, size in zip(*(self.index[c].to_pylist() for c in ("doc_id", "start", "n_tokens")), strict=True):
             parts = [ids[start - first:]]
             have = len(parts[0])
@@ -118,12 +120,13 @@ def write_sequences(docs: DataFrame, tokenizer: str, folder: str, end_id: int, l
     A retried task writes new files, and only the files of the attempt that succeeded are listed.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = ChunkEncoder(tokenizer), None
+        encoder, writer = worker_encoder(tokenizer), None
         end = np.array([end_id], np.uint32).tobytes()
+        id_type = np.uint16 if max(end_id + 1, encoder.tokenizer.get_vocab_size()) <= 1 << 16 else np.uint32
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
-                writer = writer or SequenceWriter(f"{folder}/{uuid.uuid4().hex}.arrow", length)
-                writer.add(doc_id, np.frombuffer(ids + end, np.uint32))
+                writer = writer or SequenceWriter(f"{folder}/{uuid.uuid4().hex}.arrow", length, id_type)
+                writer.add(doc_id, np.frombuffer(ids + end, np.uint32).astype(id_type))
         if writer:
             writer.close()
             yield pa.record_batch({"path": [writer.uri], "first_doc_id": pa.array([writer.docs[0][0]], pa.int64()),

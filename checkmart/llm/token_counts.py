@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkmart.llm.chunk_encoder import ChunkEncoder, grouped
+from checkmart.llm.chunk_encoder import grouped, worker_encoder
 from checkmart.llm.shared import shared_folder
 from checkmart.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def count_tokens(path: str):
             def lengths(texts):
                 return [len(ids) for group in grouped(texts) for ids in model.encode(group, num_threads=1)]
         else:
-            encoder = ChunkEncoder(path)
+            encoder = worker_encoder(path)
 
             def lengths(texts):
                 return [len(ids) // 4 for ids in encoder.encode(texts)]

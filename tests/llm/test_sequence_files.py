@@ -36,8 +36,8 @@ def test_random_access(tmp_path):
     writer.close()
     file = sf.SequenceFile(uri)
     for n in (0, 255, 256, 599):
-        assert file.sequence(n)[0].tolist() == list(range(8 * n, 8 * n + 8)) and file.sequence(n)[1].all()
-    assert file.sequence(600)[1].tolist() == [1, 1, 1, 0, 0, 0, 0, 0]
+        assert file.sequence(n)[0].tolist() == list(range(8 * n, 8 * n + 8)) and (file.sequence(n)[1] == 255).all()
+    assert np.unpackbits(file.sequence(600)[1]).tolist() == [1, 1, 1, 0, 0, 0, 0, 0]
     assert not file.sequence(3)[0].flags.owndata
     assert [(d, s, len(x)) for d, s, x in file.documents()] == [(1, 0, 4500), (None, 4500, 303)]
 
