@@ -15,6 +15,7 @@ nothing to learn from.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -34,7 +35,7 @@ DOCS_PER_LANGUAGE = 300
 PASSAGE_WORDS = 96
 SEQUENCE_WORDS = 32
 LEXICON_WORDS = 5_000
-MOST_KEPT = 1_500_000
+MOST_KEPT = 1_000_000
 UNKNOWN = "und"
 
 
@@ -84,6 +85,7 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], weights: np.ndarray, moves: np.ndarray, known: dict[str, int]):
         self.languages, self.weights, self.moves, self.known = languages, weights, moves, known
+        self.key = uuid.uuid4().hex
         self.kept: dict[str, int] = {}
         self.rows = np.zeros((0, len(languages)), np.float32)
         self.spoken = np.zeros(0, bool)
@@ -131,6 +133,18 @@ class LanguageModel:
         return out
 
 
+#: The model this Python worker used last, with the words that earlier tasks met.
+_last_used: dict[str, LanguageModel] = {}
+
+
+def worker_model(model: LanguageModel) -> LanguageModel:
+    """The worker's own copy of a model, kept from task to task."""
+    if model.key not in _last_used:
+        _last_used.clear()
+        _last_used[model.key] = model
+    return _last_used[model.key]
+
+
 def fit(passages: list[tuple[str, list[str]]], rounds: int = 50, rate: float = 0.2, decay: float = 1e-4, seed: int = 0) -> LanguageModel | None:
     """Train on (language, words) passages by gradient steps on the field's likelihood."""
     rng = np.random.default_rng(seed)
@@ -205,10 +219,11 @@ def label_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     kept = [c for c in docs.columns if c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = worker_model(model) if model else None
         for batch in batches:
             at = 0
             for texts in grouped([t or "" for t in batch["text"].to_pylist()], 4_000_000):
-                found = model.label(texts) if model else [(UNKNOWN, 0.0, [])] * len(texts)
+                found = own.label(texts) if own else [(UNKNOWN, 0.0, [])] * len(texts)
                 rows = batch.slice(at, len(texts))
                 at += len(texts)
                 new = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), added.values(), strict=True)]
