@@ -21,6 +21,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -32,7 +33,7 @@ from checkmart.sources.tables import read_table
 
 SPACE = "▁"
 #: Words kept per worker. A full store drops those met last and works them out again.
-MOST_KEPT = 1_000_000
+MOST_KEPT = 700_000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -57,6 +58,7 @@ class PieceCodec:
             self.texts[i] = bytes([b])
 
     @classmethod
+    @lru_cache(maxsize=1)  # a worker's next task finds the words that earlier ones met
     def load(cls, path: str, unigram: bool = False) -> PieceCodec:
         """The codec of a SentencePiece model file with byte fallback."""
         from sentencepiece import SentencePieceProcessor
