@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkmart.llm.chunk_encoder import grouped, worker_encoder
-from checkmart.llm.shared import shared_folder
+from checkmart.llm.shared import shared_folder, stored
 from checkmart.sources.tables import read_table
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -66,12 +66,13 @@ def with_token_counts(docs: DataFrame, path: str, cache: str, text: str = "text"
     keyed = docs.withColumns({text: body, "_digest": F.unhex(F.sha2(body.cast("binary"), 256))})
     known = read_cache(spark, cache, tokenizer).select("digest").distinct()
     missing = (keyed.select(F.col("_digest").alias("digest"), F.col(text).alias("text"))
-               .join(known, "digest", "left_anti").dropDuplicates(["digest"]))
+               .dropDuplicates(["digest"]).join(known, "digest", "left_anti"))
     (missing.mapInArrow(count_tokens(path), "digest binary, n_tokens long")
      .select(F.lit(tokenizer).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache))
-    counts = read_cache(spark, cache, tokenizer).withColumnRenamed("digest", "_digest")
+    counts = read_cache(spark, cache, tokenizer).groupBy(F.col("digest").alias("_digest")).agg(F.max("n_tokens").alias("n_tokens"))
     sized = keyed.withColumn("n_bytes", F.octet_length(text).cast("long")).drop(text)
-    return sized.join(counts.groupBy("_digest").agg(F.max("n_tokens").alias("n_tokens")), "_digest").drop("_digest")
+    # Joined from a stored table, a digest that very many documents share can be split over tasks.
+    return sized.join(stored(counts, "counts-by-digest"), "_digest").drop("_digest")
 
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None = None, cache: str | None = None,
