@@ -485,21 +485,25 @@ def graded_data_tests(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- metric rules and scans -------------------------------------------------
 
-def _mart_tables(spark: SparkSession, root: str, upto: str = "reports") -> dict[str, DataFrame]:
-    """The mart layers up to ``upto`` ('staging', 'dimensions' or 'reports'),
-    written once in dependency order and read back.
+def _judge(spark: SparkSession, root: str, rules: list[q.Rule]) -> DataFrame:
+    """The outcome of each rule over the marts of the landed rows.
 
-    Rules then scan the compact written tables; evaluated lazily instead, each
-    rule's table would recompute its whole lineage from the landed rows.
+    Only the tables that the rules name are computed, from the columns that the
+    rules use. The fact is written for the run when several of them read it,
+    and removed again; the result holds one row per rule.
     """
-    target = pl.output_root(spark, f"guest_check_marts-{uuid.uuid4().hex[:12]}")
-    tables: dict[str, DataFrame] = {}
-    pl.build_staging(spark, _rows(spark, root), target, tables)
-    if upto in ("dimensions", "reports"):
-        pl.build_dimensions(spark, target, tables)
-    if upto == "reports":
-        pl.build_fact_and_reports(spark, target, tables)
-    return tables
+    named = {r.table for r in rules}
+    marts = _marts(spark, root)
+    written = None
+    try:
+        if len(named & {"fct_guest_checks", "report_monthly_revenue", "report_top_employees", "report_region_revenue"}) > 1:
+            written = lake.materialize(marts.fct_guest_checks, pl.output_root(spark, "rule_runs"), "fct_guest_checks")
+            marts = mt.build_marts(_rows(spark, root), spark.read.parquet(written))
+        found = q.run_rules(spark, {name: marts.table(name) for name in named}, rules).collect()
+    finally:
+        if written:
+            lake.remove_version(spark, written)
+    return spark.createDataFrame(found, q.RESULT_SCHEMA)
 
 
 def required_columns_check_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -514,32 +518,32 @@ def column_type_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_row_count_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every dimension, the fact and every report must be non-empty."""
-    return q.run_rules(spark, _mart_tables(spark, root), q.mart_row_count_rules())
+    return _judge(spark, root, q.mart_row_count_rules())
 
 
 def missing_value_rules(spark: SparkSession, root: str) -> DataFrame:
     """Missing-share rules on staging and dimension columns."""
-    return q.run_rules(spark, _mart_tables(spark, root, "dimensions"), q.missing_value_rules())
+    return _judge(spark, root, q.missing_value_rules())
 
 
 def duplicate_key_rules(spark: SparkSession, root: str) -> DataFrame:
     """Uniqueness rules on staging, dimension, fact and report keys."""
-    return q.run_rules(spark, _mart_tables(spark, root), q.duplicate_key_rules())
+    return _judge(spark, root, q.duplicate_key_rules())
 
 
 def range_rules(spark: SparkSession, root: str) -> DataFrame:
     """Validity-range rules on staging and dimension columns."""
-    return q.run_rules(spark, _mart_tables(spark, root, "dimensions"), q.range_rules())
+    return _judge(spark, root, q.range_rules())
 
 
 def report_metric_rules(spark: SparkSession, root: str) -> DataFrame:
     """Aggregate sanity rules on the fact and reports."""
-    return q.run_rules(spark, _mart_tables(spark, root), q.report_metric_rules())
+    return _judge(spark, root, q.report_metric_rules())
 
 
 def freshness_rules(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Age of the newest check opening in the fact and the datetime dimension."""
-    return q.run_rules(spark, _mart_tables(spark, root), q.freshness_rules(now or DEFAULT_NOW))
+    return _judge(spark, root, q.freshness_rules(now or DEFAULT_NOW))
 
 
 def profile_check_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -549,17 +553,17 @@ def profile_check_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_sources_suite(spark: SparkSession, root: str) -> DataFrame:
     """Source quality suite over the seven staged tables."""
-    return q.run_rules(spark, _mart_tables(spark, root, "staging"), q.sources_suite())
+    return _judge(spark, root, q.sources_suite())
 
 
 def scan_transform_suite(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Transform quality suite over the six dimensions."""
-    return q.run_rules(spark, _mart_tables(spark, root, "dimensions"), q.transform_suite(now or DEFAULT_NOW))
+    return _judge(spark, root, q.transform_suite(now or DEFAULT_NOW))
 
 
 def scan_report_suite(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Report quality suite over the fact and the four reports."""
-    return q.run_rules(spark, _mart_tables(spark, root), q.report_suite(now or DEFAULT_NOW))
+    return _judge(spark, root, q.report_suite(now or DEFAULT_NOW))
 
 
 # ---- back-office API -------------------------------------------------------

@@ -4,16 +4,13 @@ A document is ``{curUTC, locRef, guestChecks:[check]}``; a check carries 28
 scalars, a tax array (under a name that may drift: ``taxes``, ``taxation``,
 ...) and ``detailLines``; a line carries 20 scalars and one payload object.
 
-Every level is parsed as ``map<string,string>``: keys keep document order,
-a key present with ``null`` is kept with a NULL value (so absent and null can
-be told apart), and nested objects and arrays come back as their compact JSON
-text, which is parsed again only where a job needs it. Scalars are then typed
-with ``try_cast``. Numbers pass through a double on the way to text, so amounts
-are exact to six places for values under about 10^9.
+Checks and lines are parsed as ``map<string,variant>``: keys keep document
+order, a key present with ``null`` is kept (so absent and null can be told
+apart), amounts keep all their digits, and text stays apart from numbers. A
+job then reads each value as the type it needs; a value that doesn't fit is NULL.
 
-All of this is narrow (per-row) work with no shuffle; the only shuffle is the
-removal of repeated bodies, done as a partial aggregate over a body hash so a
-body delivered many times never lands whole in one task.
+All of this is narrow (per-row) work with no shuffle; only the search for
+repeated bodies shuffles, and it moves hashes, not bodies.
 
 Each body is parsed once: the parsed document, its checks and their lines are
 columns of successive projections, and rows are dropped by exploding a NULL
@@ -25,6 +22,9 @@ infers one, so either would parse each body again.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +33,20 @@ from checkmart.schemas import (
     MENU_ITEM_FIELDS, OPTIONAL_PAYLOADS, PAYLOAD_KINDS, SENTINEL, TAX_FIELDS, TAX_SHAPE_KEYS,
 )
 
-OBJ = "map<string,string>"
-OBJ_LIST = "array<map<string,string>>"
+OBJ = "map<string,variant>"
+OBJ_LIST = f"array<{OBJ}>"
+DOCUMENT = f"struct<curUTC:variant,locRef:variant,guestChecks:{OBJ_LIST}>"
+CHECKS = f"array<struct<chk:{OBJ},lines:{OBJ_LIST}>>"
+
+
+def _read(value: Column, dtype: str) -> Column:
+    """A JSON value as ``dtype``; NULL when it is absent, null or doesn't fit."""
+    return F.try_variant_get(value, "$", dtype)
+
+
+def _text(value: Column) -> Column:
+    """A JSON value that is text; NULL for any other."""
+    return F.when(F.schema_of_variant(value) == "STRING", _read(value, "string"))
 
 
 # ---- documents -------------------------------------------------------------
@@ -42,38 +54,38 @@ OBJ_LIST = "array<map<string,string>>"
 def distinct_bodies(check_docs: DataFrame) -> DataFrame:
     """Keep one row per distinct body: the one with the smallest ``doc_path``.
 
-    The smallest path per body is found with a map-side-combined aggregate over
-    a SHA-256 of the body, then the rows are kept with a semi join on the
-    (unique) path, which spreads evenly whatever the number of copies.
+    Only hashes are grouped. The few that occur more than once are then joined
+    back to leave out the later copies, so Spark can broadcast them when they are
+    small and the bodies stay where they were read.
     """
-    keep = check_docs.groupBy(F.sha2(F.col("body"), 256).alias("_h")).agg(
-        F.min("doc_path").alias("doc_path"))
-    # Hash-partitioning the rows on the path is the exchange a sort-merge semi
-    # join needs anyway; it also spreads the parsing that follows over every
-    # task even when the raw files arrive as a few large Parquet row groups.
-    return check_docs.repartition("doc_path").join(keep.select("doc_path"), "doc_path", "left_semi")
+    digest = F.sha2(F.col("body"), 256)
+    repeated = (check_docs.groupBy(digest.alias("_hash"))
+                .agg(F.min("doc_path").alias("_first"), F.count(F.lit(1)).alias("_copies"))
+                .where("_copies > 1"))
+    later_copy = (digest == F.col("_hash")) & (F.col("doc_path") != F.col("_first"))
+    return check_docs.join(repeated, later_copy, "left_anti")
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Add ``doc``: the body as a key -> JSON-text map; NULL when the body is
-    not exactly one valid JSON object.
+    """Add ``doc``: the body's store, extraction time and checks; NULL when the
+    body is not exactly one valid JSON object.
 
     The parser stops after the first value of a text. Between brackets, anything
     that follows the object either breaks the list or makes a second element.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    found = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), OBJ_LIST, strict)
+    found = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{DOCUMENT}>", strict)
     return docs.withColumn("doc", F.try_element_at(F.filter(F.array(found), lambda x: F.size(x) == 1), F.lit(1))[0])
 
 
 def _parsed_checks(doc: Column) -> Column:
     """The document's checks, each as ``struct(chk, lines)`` with its lines parsed."""
-    return F.transform(F.from_json(doc["guestChecks"], OBJ_LIST),
-                       lambda c: F.struct(c.alias("chk"), F.from_json(c["detailLines"], OBJ_LIST).alias("lines")))
+    return F.transform(doc["guestChecks"],
+                       lambda c: F.struct(c.alias("chk"), _read(c["detailLines"], OBJ_LIST).alias("lines")))
 
 
 def valid_documents(check_docs: DataFrame) -> DataFrame:
-    """Distinct bodies with their parsed map ``doc`` (NULL when not one JSON
+    """Distinct bodies with their parsed ``doc`` (NULL when not one JSON
     object) and parsed ``checks``; invalid bodies yield no checks downstream."""
     return parse_documents(distinct_bodies(check_docs)).withColumn("checks", _parsed_checks(F.col("doc")))
 
@@ -85,20 +97,20 @@ def _keep_rows(df: DataFrame, keep: Column, row: Column) -> DataFrame:
 
 
 def _cur_date(doc: Column) -> Column:
-    return F.substring(doc["curUTC"], 1, 10).try_cast("date")
+    return F.substring(_text(doc["curUTC"]), 1, 10).try_cast("date")
 
 
 def parse_envelope(valid: DataFrame) -> DataFrame:
     """One row per valid document: store, extraction date and its parts, check count.
 
-    A document whose ``curUTC`` or ``locRef`` is absent, null or unreadable is left out.
+    A document whose ``curUTC`` or ``locRef`` is absent, not text or unreadable is left out.
     """
     doc = F.col("doc")
     env = valid.select(
         "doc_path",
-        doc["locRef"].alias("loc_ref"),
+        _text(doc["locRef"]).alias("loc_ref"),
         _cur_date(doc).alias("cur_date"),
-        F.coalesce(F.json_array_length(doc["guestChecks"]), F.lit(0)).cast("bigint").alias("num_checks"),
+        F.coalesce(F.size(doc["guestChecks"]), F.lit(0)).cast("bigint").alias("num_checks"),
     )
     keep = F.col("loc_ref").isNotNull() & F.col("cur_date").isNotNull()
     row = F.struct("doc_path", "loc_ref", "cur_date", F.year("cur_date").alias("year"),
@@ -112,7 +124,7 @@ def explode_checks(valid: DataFrame, require_envelope: bool = False) -> DataFram
     documents whose store or extraction date is missing or unreadable give no
     checks."""
     doc = F.col("doc")
-    cur, loc = _cur_date(doc), doc["locRef"]
+    cur, loc = _cur_date(doc), _text(doc["locRef"])
     checks = F.when(loc.isNotNull() & cur.isNotNull(), F.col("checks")) if require_envelope else F.col("checks")
     return valid.select(
         "doc_path",
@@ -125,7 +137,7 @@ def explode_checks(valid: DataFrame, require_envelope: bool = False) -> DataFram
 
 
 def _typed(m: Column, name: str, dtype: str) -> Column:
-    return m[name].try_cast(dtype).alias(name)
+    return _read(m[name], dtype).alias(name)
 
 
 def check_scalars(checks: DataFrame) -> DataFrame:
@@ -139,9 +151,7 @@ def check_scalars(checks: DataFrame) -> DataFrame:
 
 def _is_tax_list(value: Column) -> Column:
     """A non-empty list whose first element is an object with every tax-shape key."""
-    first_keys = F.json_object_keys(F.get_json_object(value, "$[0]"))
-    shape = F.array(*[F.lit(k) for k in TAX_SHAPE_KEYS])
-    return value.startswith("[{") & (F.size(F.array_intersect(first_keys, shape)) == len(TAX_SHAPE_KEYS))
+    return reduce(and_, [F.try_variant_get(value, f"$[0].{k}", "variant").isNotNull() for k in TAX_SHAPE_KEYS])
 
 
 def tax_array(chk: Column) -> Column:
@@ -156,16 +166,16 @@ def detect_tax_arrays(checks: DataFrame) -> DataFrame:
     tax = tax_array(F.col("chk"))
     return checks.select(
         "doc_path",
-        F.col("chk")["guestCheckId"].try_cast("bigint").alias("guestCheckId"),
+        _read(F.col("chk")["guestCheckId"], "bigint").alias("guestCheckId"),
         tax["key"].alias("tax_field"),
-        F.coalesce(F.json_array_length(tax["value"]), F.lit(0)).cast("bigint").alias("num_taxes"),
+        F.coalesce(F.size(_read(tax["value"], "array<variant>")), F.lit(0)).cast("bigint").alias("num_taxes"),
     )
 
 
 def _with_taxes(checks: DataFrame) -> DataFrame:
     """One row per tax of each check (placeholder row when it has none):
     ``tax_pos`` 1-based (0 for the placeholder) and the tax map ``tax``."""
-    tax_list = F.from_json(tax_array(F.col("chk"))["value"], OBJ_LIST)
+    tax_list = _read(tax_array(F.col("chk"))["value"], OBJ_LIST)
     exploded = checks.select("*", F.posexplode_outer(tax_list).alias("_tpos", "tax"))
     return exploded.withColumn(
         "tax_pos", F.coalesce(F.col("_tpos") + 1, F.lit(0)).cast("int")
@@ -176,7 +186,7 @@ def _tax_columns() -> list[Column]:
     tax = F.col("tax")
     cols = []
     for name, dtype in TAX_FIELDS:
-        value = tax[name].try_cast(dtype)
+        value = _read(tax[name], dtype)
         if name != "taxNum":
             value = F.coalesce(value, F.lit(0).cast(dtype))
         cols.append(value.alias(name))
@@ -187,7 +197,7 @@ def explode_check_taxes(checks: DataFrame) -> DataFrame:
     """One row per tax of each check, zeros for missing amounts, rate or type;
     one placeholder row (NULL taxNum, zeros) for a check without taxes."""
     return _with_taxes(checks).select(
-        "doc_path", F.col("chk")["guestCheckId"].try_cast("bigint").alias("guestCheckId"),
+        "doc_path", _read(F.col("chk")["guestCheckId"], "bigint").alias("guestCheckId"),
         "tax_pos", *_tax_columns())
 
 
@@ -200,37 +210,37 @@ def explode_lines(checks: DataFrame) -> DataFrame:
 
 
 def _menu_item() -> Column:
-    return F.from_json(F.col("ln")["menuItem"], OBJ)
+    return _read(F.col("ln")["menuItem"], OBJ)
 
 
 def _line_scalar_columns() -> list[Column]:
     ln = F.col("ln")
-    return [ln[n].try_cast(t).alias("line_type" if n == "type" else n) for n, t in LINE_SCALARS]
+    return [_read(ln[n], t).alias("line_type" if n == "type" else n) for n, t in LINE_SCALARS]
 
 
 def _menu_item_columns(mi: Column) -> list[Column]:
-    return [mi[n].try_cast(t).alias(n) for n, t in MENU_ITEM_FIELDS]
+    return [_read(mi[n], t).alias(n) for n, t in MENU_ITEM_FIELDS]
 
 
 def explode_detail_lines(checks: DataFrame) -> DataFrame:
     """Line scalars and menu-item fields of every line, with its check id."""
     lines = explode_lines(checks).withColumn("_mi", _menu_item())
     return lines.select(
-        F.col("chk")["guestCheckId"].try_cast("bigint").alias("guestCheckId"),
+        _read(F.col("chk")["guestCheckId"], "bigint").alias("guestCheckId"),
         *_line_scalar_columns(), *_menu_item_columns(F.col("_mi")),
     )
 
 
 def _payload_text(mi: Column, name: str) -> Column:
     """Payload JSON text found inside menuItem, else on the line, else the sentinel."""
-    return F.coalesce(mi[name], F.col("ln")[name], F.lit(SENTINEL)).alias(name)
+    return F.coalesce(_read(mi[name], "string"), _read(F.col("ln")[name], "string"), F.lit(SENTINEL)).alias(name)
 
 
 def line_payload_texts(checks: DataFrame) -> DataFrame:
     """The four optional payload columns of every line as JSON text or the sentinel."""
     lines = explode_lines(checks).withColumn("_mi", _menu_item())
     return lines.select(
-        "doc_path", F.col("ln")["guestCheckLineItemId"].try_cast("bigint").alias("guestCheckLineItemId"),
+        "doc_path", _read(F.col("ln")["guestCheckLineItemId"], "bigint").alias("guestCheckLineItemId"),
         *[_payload_text(F.col("_mi"), p) for p in OPTIONAL_PAYLOADS],
     )
 
@@ -245,18 +255,20 @@ PAYLOAD_LABEL_FIELD = {"menuItem": "activeTaxes", "discount": "reason", "service
 def typed_detail_lines(checks: DataFrame) -> DataFrame:
     """Each line labelled with its payload kind and that payload's typed fields."""
     ln = F.col("ln")
-    kind = F.coalesce(*[F.when(ln[k].startswith("{"), F.lit(k)) for k in PAYLOAD_KINDS])
-    payload = F.from_json(F.coalesce(*[F.when(ln[k].startswith("{"), ln[k]) for k in PAYLOAD_KINDS]), OBJ)
-    lines = explode_lines(checks).select("doc_path", "ln", kind.alias("payload_kind"), payload.alias("_p"))
-    p, k = F.col("_p"), F.col("payload_kind")
-    pid = F.coalesce(*[F.when(k == kd, p[f]) for kd, f in PAYLOAD_ID_FIELD.items()])
-    amount = (F.when(k == "menuItem", ln["dspTtl"])
-              .when(k.isin("discount", "serviceCharge", "tenderMedia"), p["amount"]))
-    label = F.coalesce(*[F.when(k == kd, p[f]) for kd, f in PAYLOAD_LABEL_FIELD.items() if f])
+    payloads = [F.when(_read(ln[k], OBJ).isNotNull(), F.struct(F.lit(k).alias("kind"), ln[k].alias("value"))) for k in PAYLOAD_KINDS]
+    lines = explode_lines(checks).select("doc_path", "ln", F.coalesce(*payloads).alias("_p"))
+    k = F.col("_p.kind")
+
+    def field(name: str, dtype: str) -> Column:
+        return F.try_variant_get(F.col("_p.value"), f"$.{name}", dtype)
+
+    pid = F.coalesce(*[F.when(k == kd, field(f, "bigint")) for kd, f in PAYLOAD_ID_FIELD.items()])
+    amount = (F.when(k == "menuItem", _read(ln["dspTtl"], "decimal(18,6)"))
+              .when(k.isin("discount", "serviceCharge", "tenderMedia"), field("amount", "decimal(18,6)")))
+    label = F.coalesce(*[F.when(k == kd, field(f, "string")) for kd, f in PAYLOAD_LABEL_FIELD.items() if f])
     return lines.select(
-        "doc_path", ln["guestCheckLineItemId"].try_cast("bigint").alias("guestCheckLineItemId"),
-        "payload_kind", pid.try_cast("bigint").alias("payload_id"),
-        amount.try_cast("decimal(18,6)").alias("amount"), label.alias("label"),
+        "doc_path", _read(ln["guestCheckLineItemId"], "bigint").alias("guestCheckLineItemId"),
+        k.alias("payload_kind"), pid.alias("payload_id"), amount.alias("amount"), label.alias("label"),
     )
 
 
@@ -266,6 +278,14 @@ def _absent(m: Column, required: list[str]) -> Column:
     return F.array_except(F.array(*[F.lit(k) for k in required]), F.map_keys(m))
 
 
+def _absent_from_envelope() -> Column:
+    """Absent document keys. The body's own keys tell an absent list of checks from a null one."""
+    doc = F.col("doc")
+    keys = F.array(*[F.lit(k) for k in ENVELOPE_KEYS])
+    given = reduce(and_, [doc[k].isNotNull() for k in ENVELOPE_KEYS])
+    return F.array_except(keys, F.when(given, keys).otherwise(F.json_object_keys("body")))
+
+
 def _missing(level: str, gid: Column, lid: Column, keys: Column) -> Column:
     return F.transform(keys, lambda k: F.struct(F.lit(level).alias("level"), gid.alias("guestCheckId"),
                                                 lid.alias("guestCheckLineItemId"), k.alias("missing_key")))
@@ -278,32 +298,30 @@ def missing_required_keys(valid: DataFrame) -> DataFrame:
     levels are listed from one pass over each parsed document.
     """
     none = F.lit(None).cast("bigint")
-    doc_level = _missing("document", none, none, _absent(F.col("doc"), ENVELOPE_KEYS))
+    doc_level = _missing("document", none, none, _absent_from_envelope())
 
     def per_check(c):
-        gid = c["chk"]["guestCheckId"].try_cast("bigint")
+        gid = _read(c["chk"]["guestCheckId"], "bigint")
         lines = F.coalesce(c["lines"], F.array().cast(OBJ_LIST))
         line_level = F.flatten(F.transform(lines, lambda ln: _missing(
-            "line", gid, ln["guestCheckLineItemId"].try_cast("bigint"), _absent(ln, LINE_REQUIRED))))
+            "line", gid, _read(ln["guestCheckLineItemId"], "bigint"), _absent(ln, LINE_REQUIRED))))
         return F.concat(_missing("check", gid, none, _absent(c["chk"], CHECK_REQUIRED)), line_level)
 
-    checks = F.coalesce(F.col("checks"), F.array().cast("array<struct<chk:map<string,string>,"
-                                                       "lines:array<map<string,string>>>>"))
+    checks = F.coalesce(F.col("checks"), F.array().cast(CHECKS))
     found = F.when(F.col("doc").isNotNull(), F.concat(doc_level, F.flatten(F.transform(checks, per_check))))
     rows = valid.select("doc_path", F.explode_outer(found).alias("_m")).where(F.col("_m").isNotNull())
     return rows.select("doc_path", "_m.level", "_m.guestCheckId", "_m.guestCheckLineItemId", "_m.missing_key")
 
 
-def has_missing_key(doc: Column, checks: Column) -> Column:
+def has_missing_key(checks: Column) -> Column:
     """True when any required key is absent anywhere in the document (no explode)."""
     def check_missing(c):
         lines = F.coalesce(c["lines"], F.array().cast(OBJ_LIST))
         return (F.size(_absent(c["chk"], CHECK_REQUIRED)) > 0) | F.exists(
             lines, lambda ln: F.size(_absent(ln, LINE_REQUIRED)) > 0)
 
-    all_checks = F.coalesce(checks, F.array().cast("array<struct<chk:map<string,string>,"
-                                                   "lines:array<map<string,string>>>>"))
-    return (F.size(_absent(doc, ENVELOPE_KEYS)) > 0) | F.exists(all_checks, check_missing)
+    all_checks = F.coalesce(checks, F.array().cast(CHECKS))
+    return (F.size(_absent_from_envelope()) > 0) | F.exists(all_checks, check_missing)
 
 
 def classify_documents(check_docs: DataFrame) -> DataFrame:
@@ -314,7 +332,7 @@ def classify_documents(check_docs: DataFrame) -> DataFrame:
     reason = (
         F.when(body.isNull() | F.regexp_like(body, F.lit(r"^\s*$")), F.lit("empty"))
         .when(doc.isNull(), F.lit("malformed"))
-        .when(has_missing_key(doc, F.col("checks")), F.lit("missing_key"))
+        .when(has_missing_key(F.col("checks")), F.lit("missing_key"))
     )
     return parsed.withColumn("reason", reason)
 
@@ -339,7 +357,7 @@ def good_documents(check_docs: DataFrame) -> DataFrame:
     """Distinct bodies; ``checks`` is NULL unless the body is a usable document
     (valid JSON object, no required key absent), so only usable ones yield checks."""
     valid = valid_documents(check_docs)
-    usable = F.col("doc").isNotNull() & ~has_missing_key(F.col("doc"), F.col("checks"))
+    usable = F.col("doc").isNotNull() & ~has_missing_key(F.col("checks"))
     return valid.withColumn("checks", F.when(usable, F.col("checks")))
 
 
@@ -352,8 +370,8 @@ def flatten_guest_checks(valid: DataFrame) -> DataFrame:
     with_taxes = _with_taxes(checks)
     lines = explode_lines(with_taxes).withColumn("_mi", _menu_item())
     chk, ln, mi = F.col("chk"), F.col("ln"), F.col("_mi")
-    check_cols = [(ln if n == "rvcNum" else chk)[n].try_cast(t).alias(n) for n, t in CHECK_SCALARS]
-    line_cols = [ln[n].try_cast(t).alias(n) for n, t in LINE_SCALARS if n not in ("rvcNum", "type")]
+    check_cols = [_read((ln if n == "rvcNum" else chk)[n], t).alias(n) for n, t in CHECK_SCALARS]
+    line_cols = [_read(ln[n], t).alias(n) for n, t in LINE_SCALARS if n not in ("rvcNum", "type")]
     return lines.select(
         "curUTC", "locRef", *check_cols, *_tax_columns(), *line_cols,
         *_menu_item_columns(mi), *[_payload_text(mi, p) for p in OPTIONAL_PAYLOADS],
@@ -371,7 +389,7 @@ def flat_row_counts(check_docs: DataFrame) -> DataFrame:
     """Flat rows that ingest would produce, per store and extraction day, counted
     without generating them: each check contributes lines x max(taxes, 1)."""
     checks = explode_checks(good_documents(check_docs))
-    taxes = F.size(F.from_json(tax_array(F.col("chk"))["value"], OBJ_LIST))
+    taxes = F.size(_read(tax_array(F.col("chk"))["value"], OBJ_LIST))
     lines = F.coalesce(F.size("lines"), F.lit(0))
     rows = F.greatest(lines, F.lit(0)) * F.greatest(F.coalesce(taxes, F.lit(0)), F.lit(1))
     counts = checks.groupBy("locRef", "curUTC").agg(F.sum(rows.cast("bigint")).alias("num_rows"))

@@ -221,8 +221,11 @@ class GuestCheckMarts:
         return getattr(self, name)
 
 
-def build_marts(check_rows: DataFrame) -> GuestCheckMarts:
-    """Declare every layer from the landed flat rows (nothing runs until an action)."""
+def build_marts(check_rows: DataFrame, fact: DataFrame | None = None) -> GuestCheckMarts:
+    """Declare every layer from the landed flat rows (nothing runs until an action).
+
+    The reports read ``fact`` when an already written fact table is given.
+    """
     cur = stg.current_check_rows(check_rows)
     s_dt, s_emp = stg.stage_datetime(cur), stg.stage_employee(cur)
     s_prod, s_rest = stg.stage_product(cur), stg.stage_restaurant(cur)
@@ -230,7 +233,7 @@ def build_marts(check_rows: DataFrame) -> GuestCheckMarts:
     d_dt, d_emp, d_prod = dim_datetime(s_dt), dim_employee(s_emp), dim_product(s_prod)
     d_rest, d_tab, d_tax = dim_restaurant(s_rest), dim_table(s_tab), dim_tax(s_tax)
     totals = check_totals(cur, s_lines, s_tax)
-    fct = fct_guest_checks(totals, d_dt, d_rest, d_emp, d_tax, d_tab)
+    fct = fact or fct_guest_checks(totals, d_dt, d_rest, d_emp, d_tax, d_tab)
     return GuestCheckMarts(
         current=cur, stage_datetime=s_dt, stage_employee=s_emp, stage_product=s_prod,
         stage_restaurant=s_rest, stage_table=s_tab, stage_taxes=s_tax, stage_detail_lines=s_lines,

@@ -28,11 +28,13 @@ def current_check_rows(rows: DataFrame) -> DataFrame:
     id, so no single task ever holds a whole check's rows in memory and a hot
     key is split by adaptive skew-join handling.
     """
-    newest = (
-        rows.groupBy(F.col("guestCheckId").alias("_gid"))
-        .agg(F.max(F.struct("lastUpdatedUTC", "curUTC")).alias("_v"))
-        .select("_gid", F.col("_v.lastUpdatedUTC").alias("_lu"), F.col("_v.curUTC").alias("_cu"))
-    )
+    # Two steps over plain dates and times aggregate by hash; the maximum of a
+    # struct would sort every row.
+    updates = (rows.groupBy(F.col("guestCheckId").alias("_gid"), F.col("lastUpdatedUTC").alias("_at"))
+               .agg(F.max("curUTC").alias("_seen")))
+    newest = updates.groupBy("_gid").agg(
+        F.max("_at").alias("_lu"),
+        F.when(F.max("_at").isNull(), F.max("_seen")).otherwise(F.max_by("_seen", "_at")).alias("_cu"))
     cond = (
         rows["guestCheckId"].eqNullSafe(newest["_gid"])
         & rows["lastUpdatedUTC"].eqNullSafe(newest["_lu"])

@@ -86,6 +86,12 @@ def materialize(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def remove_version(spark: SparkSession, path: str) -> None:
+    """Remove a table version that ``materialize`` wrote earlier in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_table_version(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest complete version of table ``name``."""
     versions = _versions(spark, f"{root.rstrip('/')}/{name}")

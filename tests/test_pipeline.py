@@ -85,7 +85,7 @@ def test_flatten_runs_without_python_and_parses_once(spark):
     root = data_root(SMALL)
     plan = _plan(fl.ingest_check_documents(read_table(spark, root, "check_docs")))
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("from_json(MapType(StringType,StringType,true), body") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(curUTC") == 1
 
 
 def test_staging_scan_prunes_columns(spark):
@@ -104,7 +104,7 @@ def test_every_document_job_parses_each_body_once(spark):
     root = data_root(SMALL)
     for name in DOCUMENT_JOBS:
         plan = _plan(getattr(jobs, name)(spark, root))
-        assert plan.count("from_json(MapType(StringType,StringType,true), body") == 1, name
+        assert plan.count("from_json(ArrayType(StructType(StructField(curUTC") == 1, name
 
 
 def test_scan_tables_by_pattern_unions_matching_tables(spark):
