@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from checkmart.operators import assertions as at
 from checkmart.operators import quality as q
+from checkmart.operators import transforms as tx
 from checkmart.plans import analytics as an
 from checkmart.plans import flatten as fl
 from checkmart.plans import marts as mt
 from checkmart.plans import pipeline as pl
 from checkmart.plans import staging as stg
-from checkmart.schemas import FLAT_SCHEMA, LAKE_COLUMNS
+from checkmart.schemas import FLAT_SCHEMA, LAKE_COLUMNS, SENTINEL
 from checkmart.sources import api, lake
 from checkmart.sources import documents as docs
 from checkmart.sources.tables import read_table
@@ -356,6 +357,32 @@ def stores_without_menu_items(spark: SparkSession, root: str) -> DataFrame:
             .where("_items = 0").select("locRef", "num_rows"))
 
 
+def stores_without_guest_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stores that never record a number of guests, so spend per guest can't be told."""
+    return at.at_least_one(_rows(spark, root), "gstCnt", by="locRef").select("locRef")
+
+
+def placeholder_table_names(spark: SparkSession, root: str) -> DataFrame:
+    """Placeholder texts that stand where a table's name should."""
+    return at.not_accepted_values(_rows(spark, root), "tblName", ["", " ", SENTINEL])
+
+
+def clean_store_registry(spark: SparkSession, root: str) -> DataFrame:
+    """The store registry with empty texts as NULL."""
+    return tx.nullcheck_table(read_table(spark, root, "store_sites"))
+
+
+def days_without_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar days on which no store opened a check."""
+    return an.days_without_checks(_marts(spark, root).stage_datetime)
+
+
+def fact_check_count_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose fact rows differ in number from their current checks."""
+    marts = _marts(spark, root)
+    return an.fact_check_count_differences(marts.current, marts.fct_guest_checks)
+
+
 def check_balance_violations(spark: SparkSession, root: str) -> DataFrame:
     """Current checks whose payment plus balance due differs from the total."""
     hdr = _current(spark, root).select("guestCheckId", "payTtl", "balDueTtl", "chkTtl").distinct()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checkmart.functions import columns as fx
+from checkmart.operators import assertions as at
 from checkmart.operators import transforms as tx
 from checkmart.schemas import SENTINEL
 
@@ -209,6 +210,25 @@ def daily_store_revenue(fct: DataFrame, store_sites: DataFrame) -> DataFrame:
         F.coalesce("_rev", F.lit(0)).cast("decimal(28,6)").alias("revenue"))
 
 
+def days_without_checks(stage_datetime: DataFrame) -> DataFrame:
+    """Days between the first and the last opened check on which no store opened one.
+
+    Only the two bounding dates reach the driver. No opened check gives no days.
+    """
+    opened = stage_datetime.select("date").distinct()
+    first, last = opened.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return opened.select(F.col("date").alias("date_day"))
+    days = tx.date_spine(stage_datetime.sparkSession, "day", first, last)
+    return days.join(opened, days["date_day"] == opened["date"], "left_anti")
+
+
+def fact_check_count_differences(current: DataFrame, fct: DataFrame) -> DataFrame:
+    """Stores whose current checks and fact rows differ in number, such as checks without lines."""
+    checks = current.where("guestCheckId is not null").select("locRef", "guestCheckId").distinct()
+    return at.equal_rowcount(checks, fct, by="locRef", compare_by="region_id", a_name="num_checks", b_name="num_fact_rows")
+
+
 LINE_KINDS = ["menuItem", "discount", "serviceCharge", "tenderMedia", "errorCode", "none"]
 
 

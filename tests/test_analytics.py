@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from checkmart import jobs
@@ -101,3 +103,15 @@ def test_store_distance_pairs_are_symmetric_and_skip_self(spark):
     assert all(a != b for a, b in d)
     for (a, b), (mi, km) in d.items():
         assert abs(d[(b, a)][0] - mi) < 1e-9 and abs(km - mi * 1.60934) < 1e-9
+
+
+def test_days_without_checks(spark):
+    opened = spark.createDataFrame([(dt.date(2024, 2, 27),), (dt.date(2024, 3, 1),), (dt.date(2024, 3, 1),)], "date date")
+    assert sorted(r.date_day for r in an.days_without_checks(opened).collect()) == [dt.date(2024, 2, 28), dt.date(2024, 2, 29)]
+    assert an.days_without_checks(opened.limit(0)).collect() == []
+
+
+def test_fact_check_count_differences(spark):
+    current = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", None)], "locRef string, guestCheckId int")
+    fct = spark.createDataFrame([("a", 1), ("b", 3), (None, 4)], "region_id string, guest_check_id int")
+    assert [tuple(r) for r in an.fact_check_count_differences(current, fct).collect()] == [("a", 2, 1, 1)]

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from checkmart import jobs
+from checkmart.plans import flatten as fl
 from checkmart.schemas import (CHECK_REQUIRED, CHECK_SCALARS, LINE_REQUIRED, LINE_SCALARS,
                                MENU_ITEM_FIELDS, OPTIONAL_PAYLOADS, TAX_SHAPE_KEYS)
 from tests.conftest import data_root, normalize_rows
@@ -280,7 +281,6 @@ def test_tax_field_drift_report(spark, dataset):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_row_counts_equal_generated_flat_rows(spark, dataset):
-    from checkmart.plans import flatten as fl
     from checkmart.sources.tables import read_table
     docs = read_table(spark, data_root(dataset), "check_docs")
     generated = fl.ingest_check_documents(docs).groupBy("locRef", "curUTC").count()
@@ -291,7 +291,6 @@ def test_row_counts_equal_generated_flat_rows(spark, dataset):
 
 
 def _lake_vs_docs_by_rows(spark, root):
-    from checkmart.plans import flatten as fl
     from checkmart.sources.tables import read_table
     lake = {}
     for r in read_table(spark, root, "check_rows").groupBy("locRef", "curUTC").count().collect():
@@ -305,3 +304,37 @@ def _lake_vs_docs_by_rows(spark, root):
         a, b = per.get(k[0], (0, 0))
         per[k[0]] = (a + lake[k], b + new[k])
     return [(s, a, b, abs(a - b)) for s, (a, b) in per.items() if a != b]
+
+
+# The documents below are made up for these tests.
+
+def _made_up(spark, *bodies):
+    rows = [(f"d{k}", dt.datetime(2024, 1, 1), body) for k, body in enumerate(bodies)]
+    return fl.valid_documents(spark.createDataFrame(rows, "doc_path string, received_utc timestamp_ntz, body string"))
+
+
+def test_only_whole_single_objects_are_documents(spark):
+    good = '{"curUTC": "2024-05-01T00:00:00", "locRef": "S 1", "guestChecks": []}'
+    number = '{"curUTC": "2024-05-01T00:00:00", "locRef": 17, "guestChecks": []}'
+    bad = [f"{good} tail", f"{good} {number}", f"{good}, {number}", good.replace('"', "'"), f"[{good}]", "5", "null", "", None]
+    found = fl.parse_envelope(_made_up(spark, good, number, *bad)).collect()
+    assert [(r.doc_path, r.loc_ref, r.cur_date, r.num_checks) for r in found] == [("d0", "S 1", dt.date(2024, 5, 1), 0)]
+
+
+def test_amounts_keep_every_digit_and_null_taxes_their_place(spark):
+    tax = '{"taxNum": 3, "txblSlsTtl": 1, "taxCollTtl": 987654321098.654321, "taxRate": 2, "type": 1}'
+    body = ('{"curUTC": "2024-05-01T00:00:00", "locRef": "0012", "guestChecks": [{"guestCheckId": 9, '
+            f'"chkTtl": 123456789012.123456, "levies": [{tax}, null], '
+            '"detailLines": [{"guestCheckLineItemId": 4, "dspTtl": 223456789012.123456, "discount": {"reason": "x", "amount": 1.50}}]}]}')
+    checks = fl.explode_checks(_made_up(spark, body))
+    header = fl.check_scalars(checks).first()
+    assert (header.locRef, header.chkTtl) == ("0012", Decimal("123456789012.123456"))
+    assert fl.explode_detail_lines(checks).first().dspTtl == Decimal("223456789012.123456")
+    taxes = fl.explode_check_taxes(checks).orderBy("tax_pos").collect()
+    assert [(t.tax_pos, t.taxNum, t.taxCollTtl) for t in taxes] == [(1, 3, Decimal("987654321098.654321")), (2, None, 0)]
+    assert json.loads(fl.line_payload_texts(checks).first().discount) == {"reason": "x", "amount": 1.5}
+
+
+def test_copies_of_a_body_keep_the_first_path(spark):
+    docs = spark.createDataFrame([("b", "{}"), ("a", "{}"), ("c", "{ }"), ("d", None)], "doc_path string, body string")
+    assert sorted(r.doc_path for r in fl.distinct_bodies(docs).where("body is not null").collect()) == ["a", "c"]

@@ -9,6 +9,7 @@ import pytest
 from checkmart import jobs
 from checkmart.operators import quality as q
 from checkmart.plans import marts as mt
+from checkmart.plans import staging as stg
 from checkmart.schemas import FLAT_COLUMNS
 from tests.conftest import assert_same_rows, data_root
 
@@ -88,3 +89,17 @@ RULE_SQL = [
 def test_rule_sets_match_sql(spark, dataset, name, select):
     root = data_root(dataset)
     assert_same_rows(getattr(jobs, name)(spark, root), mt.mart_sql(select), root)
+
+
+def test_rule_runs_leave_no_tables_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs.pl, "output_root", lambda spark, name: str(tmp_path / name))
+    assert jobs.report_metric_rules(spark, data_root("sf0.001")).count() == len(q.report_metric_rules())
+    assert tmp_path.joinpath("rule_runs").is_dir() and not list(tmp_path.rglob("*.parquet"))
+
+
+def test_newest_version_puts_null_lowest(spark):
+    rows = spark.createDataFrame([
+        (1, None, dt.date(2024, 1, 9), "old"), (1, dt.datetime(2024, 1, 1), None, "new"),
+        (2, None, dt.date(2024, 1, 1), "old"), (2, None, dt.date(2024, 1, 2), "new"), (2, None, dt.date(2024, 1, 2), "new"),
+        (None, None, None, "new")], "guestCheckId int, lastUpdatedUTC timestamp_ntz, curUTC date, v string")
+    assert sorted((r.guestCheckId or 0, r.v) for r in stg.current_check_rows(rows).collect()) == [(0, "new"), (1, "new"), (2, "new"), (2, "new")]
