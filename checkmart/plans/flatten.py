@@ -126,12 +126,10 @@ def explode_checks(valid: DataFrame, require_envelope: bool = False) -> DataFram
     doc = F.col("doc")
     cur, loc = _cur_date(doc), _text(doc["locRef"])
     checks = F.when(loc.isNotNull() & cur.isNotNull(), F.col("checks")) if require_envelope else F.col("checks")
-    return valid.select(
-        "doc_path",
-        "received_utc",
-        cur.alias("curUTC"),
-        loc.alias("locRef"),
-        F.explode_outer(checks).alias("_c"),
+    # The envelope is read before the explode, so no part of the document passes through it.
+    envelope = valid.select("doc_path", "received_utc", cur.alias("curUTC"), loc.alias("locRef"), checks.alias("_checks"))
+    return envelope.select(
+        "doc_path", "received_utc", "curUTC", "locRef", F.explode_outer("_checks").alias("_c"),
     ).where(F.col("_c").isNotNull()).select("doc_path", "received_utc", "curUTC", "locRef",
                                             F.col("_c.chk").alias("chk"), F.col("_c.lines").alias("lines"))
 
