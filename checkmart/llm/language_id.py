@@ -30,7 +30,7 @@ from checkmart.llm.chunk_encoder import grouped
 from checkmart.llm.shared import held_out
 from checkmart.sources.tables import read_table
 
-#: Bounds of the training sample: about so many documents per language, one passage of so many words from each.
+#: Bounds of the training sample: about so many different texts per language, one passage of so many words from each.
 DOCS_PER_LANGUAGE = 300
 PASSAGE_WORDS = 96
 SEQUENCE_WORDS = 32
@@ -201,14 +201,14 @@ def fit(passages: list[tuple[str, list[str]]], rounds: int = 50, rate: float = 0
 
 
 def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel | None:
-    """Train on a sample of (text, lang): about ``docs_per_language`` documents of each, one passage from each."""
+    """Train on a sample of (text, lang): about ``docs_per_language`` different texts of each, one passage from each."""
     known = docs.where("lang is not null and text is not null").select("lang", "text")
-    share = known.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count("*")).alias("share"))
+    share = known.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count_distinct(F.xxhash64("text"))).alias("share"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     passage = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.size("ws") - PASSAGE_WORDS)).cast("int") + 1
     # One row per language, and the model holds a column of weights for each.
-    sample = known.withColumn("drawn", drawn).join(F.broadcast(share), "lang").where("drawn < share").withColumn("ws", F.split("text", r"\s+"))
-    rows = sample.select("lang", F.slice("ws", passage, PASSAGE_WORDS).alias("ws")).collect()
+    sample = known.withColumn("drawn", drawn).join(F.broadcast(share), "lang").where("drawn < share").select("lang", "text").distinct()
+    rows = sample.withColumn("ws", F.split("text", r"\s+")).select("lang", F.slice("ws", passage, PASSAGE_WORDS).alias("ws")).collect()
     return fit(sorted((r.lang, [w for w in r.ws if any(map(str.isalpha, w))]) for r in rows))
 
 

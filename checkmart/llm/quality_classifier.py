@@ -8,6 +8,7 @@ model has begun to fit noise, and the step goes the other way (non-negative risk
 
 A document's features are how often each pair of neighbouring character kinds occurs in
 its whole text, with a few repetition rates. A null or empty text is scored like any other.
+The model learns from each text once, however many documents repeat it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from checkmart.llm.shared import held_out
 from checkmart.sources.tables import read_table
 
-#: The model is fitted on about this many trusted documents and as many unlabelled ones.
+#: The model is fitted on about this many different trusted texts and as many unlabelled ones.
 SAMPLE = 3_000
 #: Kinds of bytes: each group is one kind; digits, letters and all others follow.
 KINDS = [b"\n", b" \t\r", b"aeiou", b".,;:", b"!?", b"#", b"*", b"$%&", b"|<>", b"-_/\\'\"()[]{}"]
@@ -87,22 +88,34 @@ def _vectors(docs: DataFrame) -> np.ndarray:
 
     run.__annotations__ = {"texts": pd.Series, "return": pd.Series}
     rows = docs.select(F.pandas_udf(run, "binary")("text").alias("x")).collect()
-    return np.frombuffer(b"".join(bytes(r.x) for r in rows), np.float32).reshape(-1, N_FEATURES)
+    return np.frombuffer(b"".join(sorted(bytes(r.x) for r in rows)), np.float32).reshape(-1, N_FEATURES)
 
 
 def train(good: DataFrame, unlabelled: DataFrame, prior: float, sample: int = SAMPLE) -> QualityModel:
-    """Fit on samples of (text) tables of trusted good and of unlabelled documents."""
+    """Fit on samples of (text) tables of trusted good and of unlabelled documents.
+
+    About ``sample`` different texts are drawn from each, and copies of a text count once;
+    ``prior`` is the share of good ones among the different unlabelled texts. A table may
+    bring the hashes of its texts as ``key``.
+    """
     def drawn(docs: DataFrame) -> DataFrame:
-        share = min(1.0, sample / max(1, docs.count()))
-        return docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+        docs = docs if "key" in docs.columns else docs.withColumn("key", F.xxhash64("text"))
+        share = min(1.0, sample / max(1, docs.select("key").distinct().count()))
+        return docs.where(F.pmod("key", F.lit(1 << 30)) < int(share * (1 << 30))).select("text").distinct()
 
     x, u = _vectors(drawn(good)), _vectors(drawn(unlabelled))
     model = QualityModel()
     return model.fit(x, u, prior) if len(x) and len(u) else model
 
 
+def text_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(quality) of each different labelled text: the mean over the documents that hold it."""
+    marks = labels.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    return docs.select("doc_id", F.xxhash64("text").alias("key")).join(marks, "doc_id").groupBy("key").agg(F.avg("quality").alias("quality"))
+
+
 def class_prior(labels: DataFrame) -> float:
-    """Estimated share of good documents, from a labelled sample; kept off 0 and 1."""
+    """Estimated share of good texts, from a labelled sample; kept off 0 and 1."""
     n, good = labels.agg(F.count("quality"), F.sum("quality")).first()
     return ((good or 0) + 1) / (n + 2)
 
@@ -121,6 +134,8 @@ def score_documents(spark: SparkSession, root: str, threshold: float = 0.3) -> D
     """Quality score of every document, learned from four fifths of them."""
     docs, labels = (read_table(spark, root, t).where(~held_out("doc_id")) for t in ("documents", "labels"))
     trusted = labels.where("quality = 1").select("doc_id").distinct()
-    model = train(docs.join(trusted, "doc_id", "left_semi").select("text"), docs.select("text"), class_prior(labels))
+    # Hashed before an inner join, which Spark does not move below the hashing: texts that are only counted stay unshuffled.
+    good = docs.select("doc_id", "text", F.xxhash64("text").alias("key")).join(trusted, "doc_id")
+    model = train(good.select("key", "text"), docs.select("text"), class_prior(text_labels(docs, labels)))
     return with_scores(read_table(spark, root, "documents").select("doc_id", held_out("doc_id").alias("held_out"), "text"), model).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))

@@ -44,6 +44,16 @@ def test_documents_and_switching_text(spark):
     assert rows[24].lang_pred == "xx" and all(0 <= r.lang_score <= 1 for r in rows)
 
 
+def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(" ".join(passage(rng, lang, 20)), lang) for lang in ("xx", "yy") for _ in range(50)]
+    learned = []
+    monkeypatch.setattr(li, "fit", learned.append)
+    for copies in (0, 300):
+        li.train(spark.createDataFrame(rows + rows[:1] * copies + rows[-1:] * copies, "text string, lang string"), 20)
+    assert learned[0] == learned[1] and 20 < len(learned[0]) < 60
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([("a text", None)], "text string, lang string")
     assert li.label_languages(docs, li.train(docs)).first().lang_pred == "und"

@@ -28,3 +28,17 @@ def test_prior_and_empty_tables(spark):
     assert qc.class_prior(labels) == 4 / 6 and qc.class_prior(labels.limit(0)) == 0.5
     none = spark.createDataFrame([], "text string")
     assert qc.with_scores(none, qc.train(none, none, 0.5)).count() == 0
+
+
+def test_copies_of_a_text_count_once(spark):
+    rng = random.Random(2)
+    good, mixed = [text(rng, True) for _ in range(60)], [text(rng, k % 5 > 0) for k in range(90)]
+    once, copied = (qc.train(*(spark.createDataFrame([(t,) for t in ts + ts[:1] * n], "text string") for ts in (good, mixed)), prior=0.8, sample=40)
+                    for n in (0, 400))
+    assert (once.weights == copied.weights).all() and once.weights.any()
+
+
+def test_prior_counts_texts(spark):
+    docs = spark.createDataFrame([*((k, "copied") for k in range(8)), (8, "a"), (9, "b"), (10, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([*((k, 1) for k in range(8)), (8, 0), (8, 0), (9, None), (11, 1)], "doc_id long, quality int")
+    assert qc.class_prior(qc.text_labels(docs, labels)) == 2 / 4
