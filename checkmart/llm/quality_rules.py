@@ -47,27 +47,23 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Words that lie in a three-word window found at least twice in the text.
 
-    Each window becomes one long: its hash, with the low bits replaced by the place
-    where it starts. Sorted, equal windows stand side by side; the starts of the
-    repeated ones then cover three words each, less what the next one covers.
+    Each window becomes its 64-bit hash and the place where it starts. Sorted, equal
+    windows stand side by side; the starts of the repeated ones then cover three words
+    each, less what the next one covers.
     """
-    places = F.pow(F.lit(2), F.length(F.bin(F.size(words)))).cast("long") - 1  # all ones, wide enough for any start
+    windows = F.transform(F.slice(words, 3, F.size(words)), lambda third, i: F.struct(
+        F.xxhash64(F.get(words, i), F.get(words, i + 1), third).alias("hash"), i.alias("at")))
 
-    def windows(low: Column) -> Column:
-        return F.transform(F.slice(words, 3, F.size(words)), lambda third, i: F.xxhash64(
-            F.get(words, i), F.get(words, i + 1), third).bitwiseAND(-low - 1).bitwiseOR(i))
-
-    def starts(w: Column, low: Column) -> Column:
-        pairs = F.filter(F.sequence(F.lit(0), F.size(w) - 2),
-                         lambda k: F.get(w, k).bitwiseOR(low) == F.get(w, k + 1).bitwiseOR(low))
-        both = F.transform(pairs, lambda k: F.array(F.get(w, k).bitwiseAND(low), F.get(w, k + 1).bitwiseAND(low)))
-        return F.when(F.size(w) > 1, F.sort_array(F.array_distinct(F.flatten(both)))).otherwise(F.array().cast("array<long>"))
+    def starts(w: Column) -> Column:
+        pairs = F.filter(F.sequence(F.lit(0), F.size(w) - 2), lambda k: F.get(w, k)["hash"] == F.get(w, k + 1)["hash"])
+        both = F.transform(pairs, lambda k: F.array(F.get(w, k)["at"], F.get(w, k + 1)["at"]))
+        return F.when(F.size(w) > 1, F.sort_array(F.array_distinct(F.flatten(both)))).otherwise(F.array().cast("array<int>"))
 
     def covered(s: Column) -> Column:
         steps = F.transform(s, lambda i, k: F.least(F.lit(3), F.coalesce(F.get(s, k + 1) - i, F.lit(3))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    return bound(places, lambda low: bound(bound(F.sort_array(windows(low)), lambda w: starts(w, low)), covered))
+    return bound(bound(F.sort_array(windows), starts), covered)
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -32,6 +32,12 @@ def test_measurements_equal_plain_counting(spark):
     assert got == {i: by_hand(t) for i, t in rows}
 
 
+def test_windows_with_nearly_equal_hashes_are_no_repeats(spark):
+    # Invented words: the hashes of the first and the last three differ in the lowest three bits only.
+    docs = spark.createDataFrame([("sunlight mountain evenings vigrtmue zzaqqtzx 6J4Vl7DF",)], "text string")
+    assert qr.measure(docs).first().n_repeat_words == 0
+
+
 def test_policies_and_ablation(spark):
     clean = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(1, clean), (2, "short"), (3, clean + " #" * 30), (4, "a b c " * 40), (5, None)],
