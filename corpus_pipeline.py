@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from checkmart.llm import fuzzy_fingerprints, language_id, phrase_index, piece_codec, quality_rules
 from checkmart.llm.shared import stored
@@ -20,8 +21,11 @@ LEAST_LANGUAGE_SHARE = 0.35
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach."""
-    found = language_id.label_languages(docs, language_id.train(docs))
+    """Keep documents in a language that the labelled ones teach; without labels, all that have a letter."""
+    model = language_id.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.label_languages(docs, model)
     return found.where(f"lang_pred <> 'und' and lang_score >= {LEAST_LANGUAGE_SHARE}").select(docs.columns)
 
 

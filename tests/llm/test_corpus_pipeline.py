@@ -23,3 +23,10 @@ def test_stages(spark, name):
             assert out.columns == docs.columns
         before, docs = out.count(), out
     assert docs.where("not restored").isEmpty() and os.path.basename(root) == name
+
+
+def test_unlabelled_corpus_is_kept(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "één", None), (3, "12 !", None), (4, "", None), (5, None, None)],
+                                 "doc_id long, text string, lang string")
+    out = corpus_pipeline.identify_language(spark, docs, "")
+    assert out.columns == docs.columns and sorted(r.doc_id for r in out.collect()) == [1, 2]
