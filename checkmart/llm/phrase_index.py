@@ -27,6 +27,8 @@ from checkmart.llm.shared import row_key, stored
 from checkmart.sources.tables import read_table
 
 WINDOW = 10
+#: An item with fewer words than this may turn up in any text, so it does not mark a document as contaminated.
+PASSAGE_WORDS = 8
 #: A segment ends with the document that brings it to this many words.
 SEGMENT_WORDS = 1_000_000
 #: Above this many distinct terms the index covers all words instead of the searched ones.
@@ -152,18 +154,18 @@ def search(index: DataFrame, phrases: list[tuple[str, list[bytes]]], slop: int =
     return index.mapInArrow(run, HIT_SCHEMA)
 
 
-def windows(text: str | None, size: int = WINDOW) -> list[list[bytes]]:
-    """Every run of ``size`` words of an item; a shorter item is one window, an empty one none."""
+def windows(text: str | None, size: int = WINDOW, least: int = 1) -> list[list[bytes]]:
+    """Every run of ``size`` words of an item; a shorter item is one window, one of under ``least`` words has none."""
     found = words(text)
-    return [found[k:k + size] for k in range(max(1, len(found) - size + 1))] if found else []
+    return [found[k:k + size] for k in range(max(1, len(found) - size + 1))] if len(found) >= least else []
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least: int = 1) -> DataFrame:
     """(doc_id, row, n_words, n_hit, items) for each row of ``docs`` (doc_id, text).
 
     ``n_hit`` counts the words inside any occurrence of a benchmark window and ``items`` lists
     the ids (as text) of the items concerned. The benchmark (item_id, text) is read in blocks;
-    rows without an id or text in it find nothing.
+    rows without an id or text in it, or with fewer than ``least`` words, find nothing.
     """
     blocks: list[list[tuple[str, list[bytes]]]] = [[]]
     terms: set[bytes] | None = set()
@@ -171,13 +173,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) ->
     rows = docs.select("doc_id", row_key("doc_id", "text").alias("row"), "text")
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null").distinct()
     for item in items.toLocalIterator():
-        for window in windows(item.text, size):
+        for window in windows(item.text, size, least):
             if terms is not None:
                 terms.update(window)
                 terms = terms if len(terms) <= MOST_TERMS else None
     index = build_index(rows, terms)
     for item in items.toLocalIterator():
-        blocks[-1] += [(item.item_id, w) for w in windows(item.text, size)]
+        blocks[-1] += [(item.item_id, w) for w in windows(item.text, size, least)]
         if len(blocks[-1]) >= PHRASES_PER_BLOCK:
             results, blocks = _joined(results, search(index, blocks[-1])), [[]]
     if blocks[-1] or results is None:
@@ -200,8 +202,8 @@ def _joined(results: DataFrame | None, more: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``docs`` without those that hold a benchmark window."""
-    found = contamination(docs, benchmark, size).where("n_hit > 0").select(F.col("row").alias("_row"))
+    """``docs`` without those that hold a benchmark window of ``size`` words, or a whole shorter item of ``PASSAGE_WORDS`` or more."""
+    found = contamination(docs, benchmark, size, min(size, PASSAGE_WORDS)).where("n_hit > 0").select(F.col("row").alias("_row"))
     return docs.withColumn("_row", row_key("doc_id", "text")).join(stored(found, "contaminated"), "_row", "left_anti").drop("_row")
 
 

@@ -40,7 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of a benchmark item."""
+    """Drop documents that repeat a passage of a benchmark item; items of under eight words are no passage."""
     return phrase_index.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

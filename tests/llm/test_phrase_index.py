@@ -51,6 +51,13 @@ def test_proximity(spark):
     assert found == {0: {2}, 1: {1, 2}, 2: {1, 2, 4}}
 
 
+def test_short_items_drop_no_documents(spark):
+    docs = spark.createDataFrame([(1, "it is the first of the two"), (2, "so a b c d e f g h it is"), (3, "a b c d e f g")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "The"), (2, "it is"), (3, "a b c d e f g"), (4, "a b c d e f g h")], "item_id long, text string")
+    assert [r.doc_id for r in pi.drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [1, 3]
+    assert pi.contamination(docs, benchmark).where("n_hit > 0").count() == 3
+
+
 def test_drop_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two three"), (2, "two three four"), (None, "one two"), (3, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "One, TWO")], "item_id long, text string")
