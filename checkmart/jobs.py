@@ -367,9 +367,9 @@ def placeholder_table_names(spark: SparkSession, root: str) -> DataFrame:
     return at.not_accepted_values(_rows(spark, root), "tblName", ["", " ", SENTINEL])
 
 
-def clean_store_registry(spark: SparkSession, root: str) -> DataFrame:
-    """The store registry with empty texts as NULL."""
-    return tx.nullcheck_table(read_table(spark, root, "store_sites"))
+def clean_check_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The landed check rows with empty texts as NULL."""
+    return tx.nullcheck_table(_rows(spark, root))
 
 
 def days_without_checks(spark: SparkSession, root: str) -> DataFrame:

@@ -115,3 +115,12 @@ def test_fact_check_count_differences(spark):
     current = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", None)], "locRef string, guestCheckId int")
     fct = spark.createDataFrame([("a", 1), ("b", 3), (None, 4)], "region_id string, guest_check_id int")
     assert [tuple(r) for r in an.fact_check_count_differences(current, fct).collect()] == [("a", 2, 1, 1)]
+
+
+def test_clean_check_rows(spark):
+    root = data_root("sf0.001")
+    con = duck(root)
+    texts = [c for c, kind, *_ in con.execute("DESCRIBE check_rows").fetchall() if kind == "VARCHAR"]
+    assert con.execute("SELECT count(*) FROM check_rows WHERE tblName = ''").fetchone()[0] > 0
+    cleaned = ", ".join(f"nullif(\"{c}\", '') AS \"{c}\"" for c in texts)
+    assert_same_rows(jobs.clean_check_rows(spark, root), f"SELECT * REPLACE ({cleaned}) FROM check_rows", root)
