@@ -54,15 +54,16 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     SHA-256 of the comma-joined ids of the members that end at the node.
     """
     pieces = stored(_ordered(turns, conversations).mapInArrow(_slice_forests, PIECE_TYPES), "trie")
-    whole = pieces.where("node IS NULL")
-    shared = _merge_pieces(pieces.where("node IS NOT NULL"))
-    columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
+    open_pieces = pieces.where("node IS NOT NULL")
     saved = (F.col("shared_words") - (F.col("n_convs") - 1) * F.col("words_before")).alias("saved_tokens")
-    inner = whole.where("parent IS NULL").select(*columns[:6], saved, "ends_sha256")
-    below = whole.where("parent IS NOT NULL").select("parent", *[c for c in columns[:6] if c != "parent_conv_id"], saved, "ends_sha256")
-    upper = shared.select("parent", *[c for c in columns[:6] if c != "parent_conv_id"], saved, "ends_sha256")
-    parents = shared.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    return inner.unionByName(below.unionByName(upper).join(parents, "parent", "left").select(columns))
+    nodes = pieces.where("node IS NULL").unionByName(_merge_pieces(open_pieces), allowMissingColumns=True).select(
+        "slice", "parent", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", saved, "ends_sha256")
+    # A parent that reaches into other slices is looked up by slice, so that its many children stay spread.
+    least = F.min("conv_id").over(Window.partitionBy("node"))
+    parents = open_pieces.select("slice", F.col("node").alias("parent"), least.alias("_parent_conv_id"))
+    known, below = nodes.where("parent IS NULL"), nodes.where("parent IS NOT NULL")
+    found = below.join(parents, ["slice", "parent"]).withColumn("parent_conv_id", F.col("_parent_conv_id"))
+    return known.drop("slice", "parent").unionByName(found.drop("slice", "parent", "_parent_conv_id"))
 
 
 def _ordered(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
@@ -214,7 +215,7 @@ def _merge_pieces(pieces: DataFrame) -> DataFrame:
     known = seen.join(edges, "slice")
     link = F.when(F.col("is_first"), F.coalesce(F.col("_link.depth"), F.lit(-1))).otherwise(-1)
     merged = known.groupBy("node").agg(
-        F.first("parent", ignorenulls=True).alias("parent"), F.first("depth").alias("depth"), F.min("conv_id").alias("conv_id"),
+        F.max("slice").alias("slice"), F.first("parent").alias("parent"), F.first("depth").alias("depth"), F.min("conv_id").alias("conv_id"),
         F.sum("n_convs").alias("n_convs"), F.sum(F.col("n_children") - (link > F.col("depth")).cast("long")).alias("n_children"),
         F.sum(F.col("n_leaves") - (F.col("is_last") & F.col("_goes_on")).cast("long")).alias("n_leaves"),
         F.sum(F.col("shared_words") + F.when(link >= F.col("depth"), F.col("_link.words_first")).otherwise(0)).alias("shared_words"),
