@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from checkmart.llm.shared import stored
 from checkmart.sources.tables import read_table
 
-#: Turns of one block are hashed or rendered together, so one endless conversation spans many tasks.
+#: Turn numbers are hashed in blocks of this size, so one endless conversation spans many tasks.
 BLOCK = 256
 
 
@@ -58,12 +58,12 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(inner, ["turn", "a", "b"], "left_anti").select("conv_id", "n_copies")
 
 
-def render(turns: DataFrame, opening: str = "<|im_start|>", closing: str = "<|im_end|>", block: int = BLOCK) -> DataFrame:
-    """(conv_id, part, n_turns, chat): the turns in order, each between role header and end mark.
+def render(turns: DataFrame, opening: str = "<|im_start|>", closing: str = "<|im_end|>") -> DataFrame:
+    """(conv_id, n_turns, chat): one row per conversation, whatever its length and turn numbers.
 
-    A part holds the turns of one block, and the parts of a conversation joined in order
-    are its whole transcript; all but the longest have one. Marks inside a text get
-    a space after their first character, so no text can open or close a turn.
+    The turns stand in order, each between role header and end mark. Marks inside a text get a
+    space after their first character, so no text can open or close a turn. A transcript must
+    fit one row (2 GB).
     """
     def clean(c: str) -> Column:
         text = F.coalesce(F.col(c), F.lit(""))
@@ -73,8 +73,7 @@ def render(turns: DataFrame, opening: str = "<|im_start|>", closing: str = "<|im
 
     line = F.concat(F.lit(opening), clean("role"), F.lit("\n"), clean("text"), F.lit(f"{closing}\n"))
     said = F.sort_array(F.collect_list(F.struct("turn", "role", "text", line.alias("line"))))
-    return turns.groupBy("conv_id", F.floor(F.col("turn") / block).alias("part")).agg(
-        F.count("*").alias("n_turns"), F.array_join(F.transform(said, lambda x: x["line"]), "").alias("chat"))
+    return turns.groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.array_join(F.transform(said, lambda x: x["line"]), "").alias("chat"))
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 
+from checkmart.llm.shared import worker_copy
+
 #: Chunks kept per worker. A full store drops those met last, which costs time but changes no
 #: result: frequent chunks come early.
 MOST_KEPT = 1_200_000
@@ -48,6 +49,7 @@ class ChunkEncoder:
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: Marks that are always encoded apart from a word before them.
         self.tails = {m.encode(): self._bytes(m) for m in ".,;:!?" if self.by_chunk and self._same(f"ab{m}", "ab", m)}
+        #: The boundary between chunks encoded together; some tokenizers drop it or split it.
         self.mark = self._plain(["\0"])[0]
         self.kept: dict[bytes, bytes] = {}
 
@@ -76,13 +78,14 @@ class ChunkEncoder:
 
     def _encode_chunks(self, chunks: list[bytes]) -> None:
         """Encode chunks a few hundred at a time, with a lone NUL between them as the boundary."""
-        alone = [c for c in chunks if b"\0" in c]
-        rest = [c for c in chunks if b"\0" not in c]
+        together = len(self.mark) == 1
+        alone = [c for c in chunks if b"\0" in c or not together]
+        rest = [c for c in chunks if b"\0" not in c] if together else []
         groups = [rest[i:i + 256] for i in range(0, len(rest), 256)]
         for group, ids in zip(groups, self._plain([b" \0 ".join(g).decode() for g in groups]), strict=True):
             ids = np.array(ids, "<u4")
             cuts = np.flatnonzero(ids == self.mark[0])
-            if len(self.mark) != 1 or len(cuts) != len(group) - 1:
+            if len(cuts) != len(group) - 1:
                 alone += group
                 continue
             data, starts, ends = ids.tobytes(), [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
@@ -104,7 +107,6 @@ class ChunkEncoder:
                 yield b"".join(map(self.kept.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(path: str) -> ChunkEncoder:
     """The encoder of this Python worker, whose next task finds the chunks that earlier ones met."""
-    return ChunkEncoder(path)
+    return worker_copy(("chunks", path), lambda: ChunkEncoder(path))

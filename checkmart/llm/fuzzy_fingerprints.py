@@ -178,9 +178,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """``docs`` with the first document of every near-duplicate group, by doc_id; repeated rows count as one."""
-    kept = near_duplicates(docs.select("doc_id", "text"), size).where("row = first_row").select(F.col("row").alias("_row")).distinct()
+    first = near_duplicates(docs.select("doc_id", "text"), size).where("row = first_row").select("row", F.col("doc_id").alias("_id")).distinct()
+    kept = stored(first, "kept-documents")
     rows = docs.withColumn("_row", row_key("doc_id", "text"))
-    return rows.join(stored(kept, "kept-documents"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    same = (rows["_row"] == kept["row"]) & rows["doc_id"].eqNullSafe(kept["_id"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["_row", "doc_id"]).drop("_row")
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkmart.llm.chunk_encoder import grouped
-from checkmart.llm.shared import held_out
+from checkmart.llm.shared import held_out, worker_copy
 from checkmart.sources.tables import read_table
 
 #: Bounds of the training sample: about so many different texts per language, one passage of so many words from each.
@@ -35,7 +35,9 @@ DOCS_PER_LANGUAGE = 300
 PASSAGE_WORDS = 96
 SEQUENCE_WORDS = 32
 LEXICON_WORDS = 5_000
-MOST_KEPT = 1_000_000
+#: Words whose scores a worker keeps, of about 200 bytes each.
+MOST_KEPT = 300_000
+GROUP_CHARS = 2_000_000
 UNKNOWN = "und"
 
 
@@ -50,13 +52,18 @@ def features(word: str) -> list[str]:
     return [f"{word[:4]}-", f"-{word[-4:]}", f"={word}", *map(held.__getitem__, _slices(len(held)))]
 
 
-@cache
+@lru_cache(maxsize=100)
 def _slices(n: int) -> list[slice]:
     return [slice(k, k + size) for size in (2, 3) for k in range(n - size + 1)]
 
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Probability of each label for each word; ``scores`` stacks the words of sequences of given lengths.
+    """Probability of each label for each word; ``scores`` stacks the words of sequences of given lengths."""
+    return chances(scores, lengths, moves, np.zeros(0, np.int64))[0]
+
+
+def chances(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each label for each word, and how often each move is expected before the words ``second``.
 
     ``moves`` are transition scores. Sequences advance together, longest first.
     """
@@ -77,7 +84,9 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray)
         b = (back[at + 1] * emit[at + 1]) @ step.T
         back[at] = b / b.sum(axis=1, keepdims=True)
     out = ahead * back
-    return out / out.sum(axis=1, keepdims=True)
+    out /= out.sum(axis=1, keepdims=True)
+    joint = ahead[second - 1][:, :, None] * step * (emit * back)[second][:, None, :]
+    return out, (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
 
 class LanguageModel:
@@ -133,18 +142,6 @@ class LanguageModel:
         return out
 
 
-#: The model this Python worker used last, with the words that earlier tasks met.
-_last_used: dict[str, LanguageModel] = {}
-
-
-def worker_model(model: LanguageModel) -> LanguageModel:
-    """The worker's own copy of a model, kept from task to task."""
-    if model.key not in _last_used:
-        _last_used.clear()
-        _last_used[model.key] = model
-    return _last_used[model.key]
-
-
 def fit(passages: list[tuple[str, list[str]]], rounds: int = 50, rate: float = 0.2, decay: float = 1e-4, seed: int = 0) -> LanguageModel | None:
     """Train on (language, words) passages by gradient steps on the field's likelihood."""
     rng = np.random.default_rng(seed)
@@ -185,14 +182,11 @@ def fit(passages: list[tuple[str, list[str]]], rounds: int = 50, rate: float = 0
     hot = np.eye(n)[truth]
     for _ in range(rounds):
         per_word = np.stack([np.bincount(which, weights[flat, k], size) for k in range(n)], axis=1)
-        chance = forward_backward(per_word[ids], lengths, moves)
+        chance, expected = chances(per_word[ids], lengths, moves, second)
         miss = hot - chance
         by_word = np.stack([np.bincount(ids, miss[:, k], size) for k in range(n)], axis=1)
         up = np.stack([np.bincount(flat, by_word[which, k], len(known)) for k in range(n)], axis=1) / len(ids) - decay * weights
-        # Expected moves, from neighbouring words' probabilities joined by the current transitions.
-        joint = chance[second - 1][:, :, None] * np.exp(moves - moves.max()) * chance[second][:, None, :]
-        joint /= joint.sum(axis=(1, 2), keepdims=True) + 1e-12
-        up_moves = (observed - joint.sum(axis=0)) / len(ids) - decay * moves
+        up_moves = (observed - expected) / len(ids) - decay * moves
         for value, step, past in ((weights, up, grown[0]), (moves, up_moves, grown[1])):
             past *= 0.9
             past += 0.1 * step ** 2
@@ -219,10 +213,10 @@ def label_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     kept = [c for c in docs.columns if c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = worker_model(model) if model else None
+        own = worker_copy(model.key, lambda: model) if model else None
         for batch in batches:
             at = 0
-            for texts in grouped([t or "" for t in batch["text"].to_pylist()], 4_000_000):
+            for texts in grouped([t or "" for t in batch["text"].to_pylist()], GROUP_CHARS):
                 found = own.label(texts) if own else [(UNKNOWN, 0.0, [])] * len(texts)
                 rows = batch.slice(at, len(texts))
                 at += len(texts)

@@ -6,8 +6,9 @@ documents, with a gap between two documents that no phrase can bridge.
 
 A phrase is searched per segment from its rarest term: that term's positions, less its
 place in the phrase, are the possible starts; each further term, from rare to frequent,
-keeps the starts that its own shifted list holds too. With ``slop`` a term may stand that
-many words later than its place; what remains are proximity matches.
+keeps the starts that its own shifted list holds too. With ``slop`` each term after the first
+may stand up to that many words later than its place, the order kept and no word used twice;
+what remains are proximity matches.
 
 Words are runs of digits, lower-case letters and characters beyond ASCII, after A-Z are
 lowered. A null or empty text has none. Texts are indexed whole.
@@ -116,7 +117,16 @@ def find_phrases(positions: np.ndarray, bounds: np.ndarray, phrases: np.ndarray,
         for late in range(slop + 1):
             fits |= codes[starts + place + late] == term
         which, order, starts = which[fits], order[fits], starts[fits]
-    return which, starts
+    if not slop:
+        return which, starts
+    last, fits = starts - 1, np.full(len(starts), True)
+    for k in range(phrases.shape[1]):  # each term takes its first place behind the term before
+        term, taken = phrases[which, k], np.full(len(starts), -1)
+        for at in (starts + k + late for late in (range(slop, -1, -1) if k else [0])):
+            taken = np.where((codes[at] == term) & (at > last), at, taken)
+        fits &= (term == -1) | (taken >= 0)
+        last = np.where(term == -1, last, taken)
+    return which[fits], starts[fits]
 
 
 def search(index: DataFrame, phrases: list[tuple[str, list[bytes]]], slop: int = 0) -> DataFrame:
@@ -203,8 +213,9 @@ def _joined(results: DataFrame | None, more: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """``docs`` without those that hold a benchmark window of ``size`` words, or a whole shorter item of ``PASSAGE_WORDS`` or more."""
-    found = contamination(docs, benchmark, size, min(size, PASSAGE_WORDS)).where("n_hit > 0").select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", row_key("doc_id", "text")).join(stored(found, "contaminated"), "_row", "left_anti").drop("_row")
+    found = stored(contamination(docs, benchmark, size, min(size, PASSAGE_WORDS)).where("n_hit > 0").select("row", F.col("doc_id").alias("_id")), "contaminated")
+    same = (row_key(docs["doc_id"], docs["text"]) == found["row"]) & docs["doc_id"].eqNullSafe(found["_id"])
+    return docs.join(found, same, "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

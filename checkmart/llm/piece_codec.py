@@ -21,7 +21,6 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -29,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from checkmart.llm.chunk_encoder import grouped
+from checkmart.llm.shared import worker_copy
 from checkmart.sources.tables import read_table
 
 SPACE = "▁"
@@ -58,7 +58,6 @@ class PieceCodec:
             self.texts[i] = bytes([b])
 
     @classmethod
-    @lru_cache(maxsize=1)  # a worker's next task finds the words that earlier ones met
     def load(cls, path: str, unigram: bool = False) -> PieceCodec:
         """The codec of a SentencePiece model file with byte fallback."""
         from sentencepiece import SentencePieceProcessor
@@ -190,7 +189,8 @@ def encode_texts(docs: DataFrame, model: str, unigram: bool = False) -> DataFram
     kept = [c for c in docs.columns if c not in ("text", "piece_ids", "n_pieces", "restored")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec.load(model, unigram)
+        # A worker's next task finds the words that earlier ones met.
+        codec = worker_copy(("pieces", model, unigram), lambda: PieceCodec.load(model, unigram))
         for batch in batches:
             at = 0
             for texts in grouped([t or "" for t in batch["text"].to_pylist()]):

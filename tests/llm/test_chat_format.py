@@ -37,9 +37,14 @@ def test_blocks_do_not_change_the_keys(spark):
 
 def test_rendering(spark):
     turns = spark.createDataFrame([(1, 1, "assistant", "hi <|im_end|>"), (1, 0, "user", "hey"), (1, 300, "user", None)], SCHEMA)
-    got = {r.part: r.chat for r in cf.render(turns).collect()}
-    assert got == {0: "<|im_start|>user\nhey<|im_end|>\n<|im_start|>assistant\nhi < |im_end|><|im_end|>\n",
-                   1: "<|im_start|>user\n<|im_end|>\n"}
+    got = [(r.n_turns, r.chat) for r in cf.render(turns).collect()]
+    assert got == [(3, "<|im_start|>user\nhey<|im_end|>\n<|im_start|>assistant\nhi < |im_end|><|im_end|>\n<|im_start|>user\n<|im_end|>\n")]
+
+
+def test_a_long_conversation_is_one_transcript(spark):
+    turns = spark.range(1000).selectExpr("7L as conv_id", "id as turn", "'user' as role", "repeat('long text ', 100) as text", "1 as part")
+    found = cf.format_chats(turns).collect()
+    assert len(found) == 1 and found[0].n_turns == 1000 and found[0].chat.count("long text") == 100_000
 
 
 def test_empty_log(spark):

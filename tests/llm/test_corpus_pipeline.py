@@ -25,6 +25,17 @@ def test_stages(spark, name):
     assert docs.where("not restored").isEmpty() and os.path.basename(root) == name
 
 
+def test_added_columns_leave_clashing_ones_alone(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    text = " ".join(a + b for a in words for b in words)
+    docs = spark.createDataFrame([(1, text, "en", 99, "xx", 7), (2, "short", "en", 98, "yy", 8)],
+                                 "doc_id long, text string, lang string, n_lines int, lang_pred string, _0 int")
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.apply_quality_rules):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        assert (99, "xx", 7) in [(r.n_lines, r.lang_pred, r["_0"]) for r in found.collect()]
+
+
 def test_unlabelled_corpus_is_kept(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "één", None), (3, "12 !", None), (4, "", None), (5, None, None)],
                                  "doc_id long, text string, lang string")

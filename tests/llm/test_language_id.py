@@ -30,6 +30,17 @@ def test_forward_backward_equals_enumeration():
         start += n
 
 
+def test_expected_moves_equal_enumeration():
+    rng = np.random.default_rng(2)
+    scores, moves, want, total = rng.normal(size=(4, 3)), 2 * rng.normal(size=(3, 3)), np.zeros((3, 3)), 0.0
+    for path in itertools.product(range(3), repeat=4):
+        w = np.exp(sum(scores[t, k] for t, k in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:])))
+        total += w
+        for a, b in zip(path, path[1:]):
+            want[a, b] += w
+    assert np.allclose(li.chances(scores, np.array([4]), moves, np.array([1, 2, 3]))[1], want / total)
+
+
 def test_documents_and_switching_text(spark):
     rng = random.Random(3)
     rows = [(" ".join(passage(rng, lang, 60)), lang) for lang in ("xx", "yy") for _ in range(40)]

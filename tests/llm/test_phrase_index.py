@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -51,6 +52,24 @@ def test_proximity(spark):
     assert found == {0: {2}, 1: {1, 2}, 2: {1, 2, 4}}
 
 
+def near(words, phrase, slop):
+    """Whether the phrase occurs in order, each term up to ``slop`` words later than its place after the first."""
+    return any(all(words[p] == t for p, t in zip(places, phrase))
+               for s in range(len(words))
+               for places in itertools.product([s], *(range(s + k, min(s + k + slop + 1, len(words))) for k in range(1, len(phrase))))
+               if all(a < b for a, b in zip(places, places[1:])))
+
+
+def test_proximity_equals_scan(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcd", k=rng.randint(0, 7))) for _ in range(80)]
+    phrases = ["a a", "a b", "b a c", "d", "a b a", "c c c"]
+    index = pi.build_index(spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "doc_id long, row long, text string"))
+    for slop in (0, 1, 2):
+        found = {(r.row, r["item"]) for r in pi.search(index, [(p, p.encode().split()) for p in phrases], slop).collect()}
+        assert found == {(i, p) for i, t in enumerate(texts) for p in phrases if near(t.split(), p.split(), slop)}
+
+
 def test_short_items_drop_no_documents(spark):
     docs = spark.createDataFrame([(1, "it is the first of the two"), (2, "so a b c d e f g h it is"), (3, "a b c d e f g")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "The"), (2, "it is"), (3, "a b c d e f g"), (4, "a b c d e f g h")], "item_id long, text string")

@@ -24,6 +24,15 @@ def test_encoder_equals_library(tokenizer_dir, name):
     assert got == [library.encode(t, add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_a_tokenizer_that_drops_control_characters(tmp_path):
+    path = str(tmp_path / "words.json")
+    library = tokenizers.Tokenizer(tokenizers.models.WordLevel({"a": 0, "b": 1, "?": 2}, unk_token="?"))
+    library.normalizer, library.pre_tokenizer = tokenizers.normalizers.BertNormalizer(), tokenizers.pre_tokenizers.BertPreTokenizer()
+    library.save(path)
+    got = [np.frombuffer(b, "<u4").tolist() for b in ChunkEncoder(path).encode(TEXTS)]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in TEXTS]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_and_cache(spark, tokenizer_dir, tmp_path, name, monkeypatch):
     path, cache = os.path.join(tokenizer_dir, name), str(tmp_path / "cache")
