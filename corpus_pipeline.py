@@ -8,6 +8,7 @@ columns they were given.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +21,25 @@ from checkmart.sources.tables import read_table
 LEAST_LANGUAGE_SHARE = 0.35
 
 
+def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``judge`` keeps, with their own columns as they were, whatever columns it adds to decide."""
+    others = {c: f"_{k}" for k, c in enumerate(docs.columns) if c != "text"}
+    kept = judge(docs.toDF(*[others.get(c, c) for c in docs.columns]))
+    return kept.select([F.col(others.get(c, c)).alias(c) for c in docs.columns])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; without labels, all that have a letter."""
     model = language_id.train(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.label_languages(docs, model)
-    return found.where(f"lang_pred <> 'und' and lang_score >= {LEAST_LANGUAGE_SHARE}").select(docs.columns)
+    known = f"lang_pred <> 'und' and lang_score >= {LEAST_LANGUAGE_SHARE}"
+    return _keep(docs, lambda d: language_id.label_languages(d, model).where(known))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the newest quality policy."""
-    return quality_rules.ledger(docs).where(quality_rules.keeps("v2")).select(docs.columns)
+    return _keep(docs, lambda d: quality_rules.ledger(d).where(quality_rules.keeps("v2")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
