@@ -36,7 +36,7 @@ PASSAGE_WORDS = 96
 SEQUENCE_WORDS = 32
 LEXICON_WORDS = 5_000
 #: Words whose scores a worker keeps, of about 200 bytes each.
-MOST_KEPT = 300_000
+MOST_KEPT = 400_000
 GROUP_CHARS = 2_000_000
 UNKNOWN = "und"
 
