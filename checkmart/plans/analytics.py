@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checkmart.functions import columns as fx
+from checkmart.functions.json_text import json_object
 from checkmart.operators import assertions as at
 from checkmart.operators import transforms as tx
 from checkmart.schemas import SENTINEL
 
-OBJ = "map<string,string>"
-
 
 def line_surrogate_keys(check_rows: DataFrame) -> DataFrame:
     """Every landed row with an MD5 key of its line id, tax code and extraction day."""
@@ -115,34 +114,35 @@ def tax_reconciliation(current: DataFrame) -> DataFrame:
                       (coll - item_tax).cast("decimal(28,6)").alias("difference"))
 
 
-def _payloads(current: DataFrame, column: str, keys) -> DataFrame:
-    """Distinct (keys, payload) rows whose payload is JSON, with its parsed map ``p``."""
+def _payloads(current: DataFrame, column: str, keys, fields: dict[str, str]) -> DataFrame:
+    """Distinct (keys, payload) rows whose payload is a JSON object, with its ``fields`` of the given types."""
     rows = current.where(F.col(column) != SENTINEL).select(*keys, column).distinct()
-    return rows.withColumn("p", F.from_json(F.col(column), OBJ)).where(F.col("p").isNotNull())
+    parsed = rows.withColumn("p", json_object(F.col(column), ",".join(f"{f}:variant" for f in fields))).where(F.col("p").isNotNull())
+    return parsed.select(*keys, *[F.try_variant_get(F.col("p")[f], "$", t).alias(f) for f, t in fields.items()])
 
 
 def discount_reason_summary(current: DataFrame) -> DataFrame:
     """Discount lines and amounts per normalised reason."""
-    d = _payloads(current, "discount", ["guestCheckLineItemId"])
-    reason = F.lower(fx.trim_whitespace(F.col("p")["reason"]))
+    d = _payloads(current, "discount", ["guestCheckLineItemId"], {"reason": "string", "amount": "decimal(18,6)"})
+    reason = F.lower(fx.trim_whitespace(F.col("reason")))
     return (d.groupBy(reason.alias("reason"))
             .agg(F.count(F.lit(1)).alias("num_lines"),
-                 F.sum(F.col("p")["amount"].try_cast("decimal(18,6)")).cast("decimal(28,6)").alias("total_amount")))
+                 F.sum("amount").cast("decimal(28,6)").alias("total_amount")))
 
 
 def tender_type_totals(current: DataFrame) -> DataFrame:
     """Payment lines and amounts per normalised tender type."""
-    t = _payloads(current, "tenderMedia", ["guestCheckLineItemId"])
-    kind = F.lower(F.regexp_replace(fx.trim_whitespace(F.col("p")["type"]), r"\s+", " "))
+    t = _payloads(current, "tenderMedia", ["guestCheckLineItemId"], {"type": "string", "amount": "decimal(18,6)"})
+    kind = F.lower(F.regexp_replace(fx.trim_whitespace(F.col("type")), r"\s+", " "))
     return (t.groupBy(kind.alias("tender_type"))
             .agg(F.count(F.lit(1)).alias("num_lines"),
-                 F.sum(F.col("p")["amount"].try_cast("decimal(18,6)")).cast("decimal(28,6)").alias("total_amount")))
+                 F.sum("amount").cast("decimal(28,6)").alias("total_amount")))
 
 
 def error_code_counts(current: DataFrame) -> DataFrame:
     """Error lines and checks per store and error code."""
-    e = _payloads(current, "errorCode", ["locRef", "guestCheckId", "guestCheckLineItemId"])
-    return (e.groupBy("locRef", F.col("p")["code"].try_cast("bigint").alias("code"))
+    e = _payloads(current, "errorCode", ["locRef", "guestCheckId", "guestCheckLineItemId"], {"code": "bigint"})
+    return (e.groupBy("locRef", "code")
             .agg(F.count(F.lit(1)).alias("num_lines"), F.count_distinct("guestCheckId").alias("num_checks")))
 
 

@@ -28,6 +28,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from checkmart.functions.json_text import STRICT, json_object
 from checkmart.schemas import (
     CHECK_REQUIRED, CHECK_SCALARS, ENVELOPE_KEYS, LINE_REQUIRED, LINE_SCALARS,
     MENU_ITEM_FIELDS, OPTIONAL_PAYLOADS, PAYLOAD_KINDS, SENTINEL, TAX_FIELDS, TAX_SHAPE_KEYS,
@@ -35,7 +36,7 @@ from checkmart.schemas import (
 
 OBJ = "map<string,variant>"
 OBJ_LIST = f"array<{OBJ}>"
-DOCUMENT = f"struct<curUTC:variant,locRef:variant,guestChecks:{OBJ_LIST}>"
+DOCUMENT = f"curUTC:variant,locRef:variant,guestChecks:{OBJ_LIST}"
 CHECKS = f"array<struct<chk:{OBJ},lines:{OBJ_LIST}>>"
 
 
@@ -44,6 +45,11 @@ def _read(value: Column, dtype: str) -> Column:
     return F.try_variant_get(value, "$", dtype)
 
 
+def _objects(value: Column) -> Column:
+    """The objects of a JSON list, in order; elements of another kind are left out."""
+    return F.filter(F.transform(_read(value, "array<variant>"), lambda x: _read(x, OBJ)), lambda x: x.isNotNull())
+
+
 def _text(value: Column) -> Column:
     """A JSON value that is text; NULL for any other."""
     return F.when(F.schema_of_variant(value) == "STRING", _read(value, "string"))
@@ -68,26 +74,40 @@ def distinct_bodies(check_docs: DataFrame) -> DataFrame:
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``doc``: the body's store, extraction time and checks; NULL when the
-    body is not exactly one valid JSON object.
+    body is not exactly one valid JSON object."""
+    return docs.withColumn("doc", json_object(F.col("body"), DOCUMENT))
+
+
+def _mixed_list() -> Column:
+    """The body's checks when the list holds more than objects; other elements are NULL.
 
-    The parser stops after the first value of a text. Between brackets, anything
-    that follows the object either breaks the list or makes a second element.
+    Only such bodies are read again: as values, and as text, which alone keeps the order of keys.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    found = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{DOCUMENT}>", strict)
-    return docs.withColumn("doc", F.try_element_at(F.filter(F.array(found), lambda x: F.size(x) == 1), F.lit(1))[0])
+    body = F.col("body")
+    values = F.from_json(body, "guestChecks array<variant>", STRICT)["guestChecks"]
+    texts = F.from_json(body, "guestChecks array<string>", STRICT)["guestChecks"]
+
+    def ordered(value: Column, text: Column) -> Column:
+        return F.map_from_arrays(F.json_object_keys(text), F.transform(F.json_object_keys(text), lambda k: _read(value, OBJ)[k]))
+
+    return F.when(F.col("doc").isNotNull(), F.zip_with(values, texts, ordered))
+
+
+def _check_list() -> Column:
+    """Every element of the document's guestChecks; one that is no object is NULL."""
+    return F.coalesce(F.col("doc")["guestChecks"], _mixed_list())
 
 
-def _parsed_checks(doc: Column) -> Column:
+def _parsed_checks() -> Column:
     """The document's checks, each as ``struct(chk, lines)`` with its lines parsed."""
-    return F.transform(doc["guestChecks"],
-                       lambda c: F.struct(c.alias("chk"), _read(c["detailLines"], OBJ_LIST).alias("lines")))
+    return F.transform(F.filter(_check_list(), lambda c: c.isNotNull()),
+                       lambda c: F.struct(c.alias("chk"), _objects(c["detailLines"]).alias("lines")))
 
 
 def valid_documents(check_docs: DataFrame) -> DataFrame:
     """Distinct bodies with their parsed ``doc`` (NULL when not one JSON
     object) and parsed ``checks``; invalid bodies yield no checks downstream."""
-    return parse_documents(distinct_bodies(check_docs)).withColumn("checks", _parsed_checks(F.col("doc")))
+    return parse_documents(distinct_bodies(check_docs)).withColumn("checks", _parsed_checks())
 
 
 def _keep_rows(df: DataFrame, keep: Column, row: Column) -> DataFrame:
@@ -110,7 +130,7 @@ def parse_envelope(valid: DataFrame) -> DataFrame:
         "doc_path",
         _text(doc["locRef"]).alias("loc_ref"),
         _cur_date(doc).alias("cur_date"),
-        F.coalesce(F.size(doc["guestChecks"]), F.lit(0)).cast("bigint").alias("num_checks"),
+        F.coalesce(F.size(_check_list()), F.lit(0)).cast("bigint").alias("num_checks"),
     )
     keep = F.col("loc_ref").isNotNull() & F.col("cur_date").isNotNull()
     row = F.struct("doc_path", "loc_ref", "cur_date", F.year("cur_date").alias("year"),
@@ -173,7 +193,7 @@ def detect_tax_arrays(checks: DataFrame) -> DataFrame:
 def _with_taxes(checks: DataFrame) -> DataFrame:
     """One row per tax of each check (placeholder row when it has none):
     ``tax_pos`` 1-based (0 for the placeholder) and the tax map ``tax``."""
-    tax_list = _read(tax_array(F.col("chk"))["value"], OBJ_LIST)
+    tax_list = F.transform(_read(tax_array(F.col("chk"))["value"], "array<variant>"), lambda x: _read(x, OBJ))
     exploded = checks.select("*", F.posexplode_outer(tax_list).alias("_tpos", "tax"))
     return exploded.withColumn(
         "tax_pos", F.coalesce(F.col("_tpos") + 1, F.lit(0)).cast("int")
@@ -325,7 +345,7 @@ def has_missing_key(checks: Column) -> Column:
 def classify_documents(check_docs: DataFrame) -> DataFrame:
     """Every check_docs row with ``reason``: 'empty', 'malformed', 'missing_key'
     or NULL for a usable document (first applicable reason wins)."""
-    parsed = parse_documents(check_docs).withColumn("checks", _parsed_checks(F.col("doc")))
+    parsed = parse_documents(check_docs).withColumn("checks", _parsed_checks())
     body, doc = F.col("body"), F.col("doc")
     reason = (
         F.when(body.isNull() | F.regexp_like(body, F.lit(r"^\s*$")), F.lit("empty"))
@@ -387,7 +407,7 @@ def flat_row_counts(check_docs: DataFrame) -> DataFrame:
     """Flat rows that ingest would produce, per store and extraction day, counted
     without generating them: each check contributes lines x max(taxes, 1)."""
     checks = explode_checks(good_documents(check_docs))
-    taxes = F.size(_read(tax_array(F.col("chk"))["value"], OBJ_LIST))
+    taxes = F.size(_read(tax_array(F.col("chk"))["value"], "array<variant>"))
     lines = F.coalesce(F.size("lines"), F.lit(0))
     rows = F.greatest(lines, F.lit(0)) * F.greatest(F.coalesce(taxes, F.lit(0)), F.lit(1))
     counts = checks.groupBy("locRef", "curUTC").agg(F.sum(rows.cast("bigint")).alias("num_rows"))

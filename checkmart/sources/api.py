@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from checkmart.functions import columns as fx
+from checkmart.functions.json_text import is_json_object
 from checkmart.operators import assertions as at
 from checkmart.operators import transforms as tx
 from checkmart.schemas import API_ENDPOINTS
@@ -134,7 +135,7 @@ def normalize_json(df: DataFrame, body: str, schema: T.StructType, keep=(), sep:
     if records:
         parsed = df.select(*keep, F.explode(F.from_json(F.col(body), T.ArrayType(schema))).alias("_j"))
     else:
-        valid = df.where(F.from_json(F.col(body), "map<string,string>").isNotNull())
+        valid = df.where(is_json_object(F.col(body)))
         parsed = valid.select(*keep, F.from_json(F.col(body), schema).alias("_j"))
     return parsed.select(*keep, *flatten_struct(F.col("_j"), schema, "", sep))
 

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from checkmart import jobs
+from checkmart.plans import analytics as an
 from checkmart.plans import flatten as fl
 from checkmart.schemas import (CHECK_REQUIRED, CHECK_SCALARS, LINE_REQUIRED, LINE_SCALARS,
                                MENU_ITEM_FIELDS, OPTIONAL_PAYLOADS, TAX_SHAPE_KEYS)
@@ -338,3 +339,33 @@ def test_amounts_keep_every_digit_and_null_taxes_their_place(spark):
 def test_copies_of_a_body_keep_the_first_path(spark):
     docs = spark.createDataFrame([("b", "{}"), ("a", "{}"), ("c", "{ }"), ("d", None)], "doc_path string, body string")
     assert sorted(r.doc_path for r in fl.distinct_bodies(docs).where("body is not null").collect()) == ["a", "c"]
+
+
+def test_text_behind_the_object_makes_a_body_invalid(spark):
+    # Bodies made up for the test.
+    whole = '{"curUTC":"2024-01-02T00:00:00","locRef":"a","guestChecks":[]}'
+    bad = [whole + "] trailing", whole + ",{}", whole + whole, whole + '] {"_end":1}', whole + " x", "[" + whole + "]", "5", "{'a':1}"]
+    found = fl.parse_envelope(_made_up(spark, whole, f" \n{whole}\n ", *bad))
+    assert found.count() == 2
+
+
+def test_odd_list_elements_leave_their_neighbours(spark):
+    # A body made up for the test: numbers stand among the checks, lines and taxes.
+    tax = '{"taxNum":7,"txblSlsTtl":1.5,"taxCollTtl":0.10}'
+    check = ('{"guestCheckId":1,"chkTtl":123456789012.123456,"promotions":[{"a":1}],"taxes":[%s,4],"aTaxes":[%s],'
+             '"detailLines":[{"guestCheckLineItemId":5},"x",{"guestCheckLineItemId":6}]}') % (tax, tax)
+    valid = _made_up(spark, '{"curUTC":"2024-01-02T00:00:00","locRef":"a","guestChecks":[%s,3,null]}' % check)
+    assert [r.num_checks for r in fl.parse_envelope(valid).collect()] == [3]
+    checks = fl.explode_checks(valid)
+    assert [str(r.chkTtl) for r in fl.check_scalars(checks).collect()] == ["123456789012.123456"]
+    assert [(r.tax_field, r.num_taxes) for r in fl.detect_tax_arrays(checks).collect()] == [("taxes", 2)]
+    assert [r.guestCheckLineItemId for r in fl.explode_detail_lines(checks).collect()] == [5, 6]
+
+
+def test_payload_amounts_are_exact_and_broken_payloads_left_out(spark):
+    # Payloads made up for the test.
+    texts = ['{"reason":" Loyal ","amount":123456789012.123456}', '{"reason":"loyal","amount":0.000001}', "{'reason':'loyal','amount':1}",
+             '{"reason":"loyal","amount":1} x', '{"amount":"2.5"}', "Not Provided"]
+    lines = spark.createDataFrame(list(enumerate(texts)), "guestCheckLineItemId long, discount string")
+    found = {r.reason: (r.num_lines, str(r.total_amount)) for r in an.discount_reason_summary(lines).collect()}
+    assert found == {"loyal": (2, "123456789012.123457"), None: (1, "2.500000")}
