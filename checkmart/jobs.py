@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from checkmart.operators import assertions as at
 from checkmart.operators import quality as q
 from checkmart.operators import transforms as tx
+from checkmart.plans import activity as act
 from checkmart.plans import analytics as an
 from checkmart.plans import flatten as fl
 from checkmart.plans import marts as mt
 from checkmart.plans import pipeline as pl
+from checkmart.plans import reconciliation as rc
 from checkmart.plans import staging as stg
 from checkmart.schemas import FLAT_SCHEMA, LAKE_COLUMNS, SENTINEL
 from checkmart.sources import api, lake
@@ -748,6 +750,51 @@ UNION ALL SELECT 'accepted_values', 'region', region, count(*) FROM store_sites
                                               'Delta Oeste') GROUP BY region"""
 
 
+# ---- reconciliation and store activity ---------------------------------------
+
+def api_backfill_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests for every endpoint, store and day that the archive lacks."""
+    return api.backfill_requests(_api(spark, root), read_table(spark, root, "store_sites"))
+
+
+def invoice_check_match(spark: SparkSession, root: str) -> DataFrame:
+    """Fiscal invoices beside their guest checks, with what is unmatched on either side."""
+    return rc.match_invoices(read_table(spark, root, "fiscal_invoices"), _current(spark, root))
+
+
+def unsettled_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices per store that ended pending or cancelled."""
+    return rc.unsettled_invoices(read_table(spark, root, "fiscal_invoices"))
+
+
+def store_month_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Checks, fiscal invoices and charge-backs per store and month."""
+    marts = _marts(spark, root)
+    records = api.union_endpoint_records(api.archive_responses(_api(spark, root)))
+    return rc.store_month_statement(marts.check_totals, marts.current, read_table(spark, root, "fiscal_invoices"), records,
+                                    read_table(spark, root, "store_sites"))
+
+
+def monthly_tax_return(spark: SparkSession, root: str) -> DataFrame:
+    """Taxable sales and tax collected per store, month and tax code."""
+    return rc.monthly_tax_return(_current(spark, root))
+
+
+def drawers_open_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Cash drawers open per store and clock hour, idle hours included."""
+    return act.drawers_open_by_hour(read_table(spark, root, "till_sessions"))
+
+
+def menu_item_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Menu items sold on the same checks, with their lift."""
+    return act.menu_item_pairs(_marts(spark, root).stage_detail_lines)
+
+
+def check_docs_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Documents, pages, resent copies and delay per store and day of arrival."""
+    return act.document_arrivals(_docs(spark, root))
+
+
 # ---- end-to-end refreshes ---------------------------------------------------
 
 def refresh_guest_check_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

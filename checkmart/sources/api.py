@@ -52,9 +52,31 @@ def request_grid(store_sites: DataFrame, bus_date, endpoints=API_ENDPOINTS) -> D
     grid = store_sites.select(
         F.explode(F.array(*[F.lit(e) for e in endpoints])).alias("endpoint"), "store_id",
         F.explode(F.array(*[F.lit(str(d)).cast("date") for d in dates])).alias("bus_date"))
-    body = F.to_json(F.named_struct(F.lit("busDt"), F.date_format("bus_date", "yyyy-MM-dd"),
-                                    F.lit("storeId"), F.col("store_id")))
-    return grid.select("endpoint", "store_id", "bus_date", body.alias("request_body"))
+    return grid.select("endpoint", "store_id", "bus_date", request_body().alias("request_body"))
+
+
+def request_body() -> F.Column:
+    """The compact JSON body of a request for ``store_id`` and ``bus_date``."""
+    return F.to_json(F.named_struct(F.lit("busDt"), F.date_format("bus_date", "yyyy-MM-dd"), F.lit("storeId"), F.col("store_id")))
+
+
+def backfill_requests(api_responses: DataFrame, store_sites: DataFrame, endpoints=API_ENDPOINTS) -> DataFrame:
+    """Requests that fill the archive's gaps: every endpoint and store on every day of the log
+    without a successful response, with what the log knows of earlier attempts.
+
+    The log is added up by key before the join, so retries of one request never meet the grid.
+    """
+    day = api_responses.select(F.min("bus_date")).scalar(), api_responses.select(F.max("bus_date")).scalar()
+    wanted = store_sites.select("store_id").distinct().select(
+        "store_id", F.explode(F.array(*[F.lit(e) for e in endpoints])).alias("endpoint")).select(
+        "endpoint", "store_id", F.explode(F.sequence(*day)).alias("bus_date"))
+    attempts = api_responses.groupBy(archive_name(F.col("endpoint")).alias("_name"), "store_id", "bus_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by("http_status", F.struct("requested_utc", "fetch_id")).alias("last_http_status"),
+        F.bool_or((F.col("http_status") == 200) & F.col("body").isNotNull()).alias("_archived"))
+    gaps = wanted.withColumn("_name", archive_name(F.col("endpoint"))).join(attempts, ["_name", "store_id", "bus_date"], "left")
+    return gaps.where(~F.coalesce("_archived", F.lit(False))).select(
+        "endpoint", "store_id", "bus_date", request_body().alias("request_body"), F.coalesce("_n", F.lit(0)).cast("bigint").alias("num_fetches"),
+        "last_http_status")
 
 
 def fetch_responses(requests: DataFrame, transport: Transport, parallelism: int = 8,
@@ -231,6 +253,17 @@ SELECT e.endpoint, s.store_id, DATE '2024-11-01' AS bus_date,
 FROM store_sites s CROSS JOIN (VALUES ('/bi/getFiscalInvoice'), ('/res/getGuestChecks'), ('/org/getChargeBack'),
                                       ('/trans/getTransactions'), ('/inv/getCashManagementDetails')) e(endpoint)"""
 
+BACKFILL_REQUESTS_SQL = """
+WITH w AS (
+  SELECT endpoint, store_id, unnest(generate_series((SELECT min(bus_date) FROM api_responses), (SELECT max(bus_date) FROM api_responses),
+                                                    INTERVAL 1 DAY))::DATE AS bus_date
+  FROM (SELECT DISTINCT store_id FROM store_sites) CROSS JOIN (VALUES ('/bi/getFiscalInvoice'), ('/res/getGuestChecks'), ('/org/getChargeBack'),
+                                      ('/trans/getTransactions'), ('/inv/getCashManagementDetails')) e(endpoint))
+SELECT endpoint, store_id, bus_date, json_object('busDt', strftime(bus_date, '%Y-%m-%d'), 'storeId', store_id)::VARCHAR AS request_body,
+       count(fetch_id) AS num_fetches, arg_max(http_status, (requested_utc, fetch_id)) AS last_http_status
+FROM w LEFT JOIN (SELECT * REPLACE ('/' || trim(endpoint, '/') AS endpoint) FROM api_responses) a USING (endpoint, store_id, bus_date)
+GROUP BY 1, 2, 3 HAVING NOT coalesce(bool_or(http_status = 200 AND body IS NOT NULL), false)"""
+
 API_URL_PARTS_SQL = """
 WITH u AS (SELECT fetch_id, request_url AS url,
                   replace(replace(replace(request_url, 'android-app://', ''), 'http://', ''), 'https://', '') AS h,

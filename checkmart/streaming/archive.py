@@ -16,37 +16,29 @@ from pyspark.sql import functions as F
 
 from checkmart.operators import transforms as tx
 from checkmart.sources import api
+from checkmart.streaming.staging import Staging, has_files
 
 LOG_SCHEMA = ("fetch_id bigint, endpoint string, store_id string, bus_date date, request_url string, "
               "requested_utc timestamp_ntz, attempt int, http_status int, body string")
 KEYS = ["endpoint_name", "store_id", "bus_date"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # Tables written with dynamic partition overwrite have no _SUCCESS marker at
-    # their root; partitions appear there only when a write commits.
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, archive_root: str) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, archive_root: str, staging: Staging) -> None:
     """Merge one micro-batch of the fetch log into the archive.
 
-    The merged rows of the touched keys are first written to a batch-numbered
-    staging folder, so the archive is never overwritten while it is being read.
+    The merged rows of the touched keys are staged first, so the archive is never
+    overwritten while it is being read.
     """
-    staging = f"{archive_root.rstrip('/')}_merge/batch={batch_id:012d}"
-    if not _exists(spark, f"{staging}/_SUCCESS"):  # else a stopped run had staged the batch
-        _merged(spark, batch, archive_root).write.mode("overwrite").parquet(staging)
-    api.write_archive(spark.read.parquet(staging), archive_root)
+    staged = staging.folder(spark, batch_id)
+    if not has_files(spark, f"{staged}/_SUCCESS"):  # else a stopped run had staged the batch
+        _merged(spark, batch, archive_root).write.mode("overwrite").parquet(staged)
+    api.write_archive(spark.read.parquet(staged), archive_root)
 
 
 def _merged(spark: SparkSession, batch: DataFrame, archive_root: str) -> DataFrame:
     """The latest fetch of every key that the batch touches."""
     new = api.archive_responses(batch)
-    if _exists(spark, archive_root):
+    if has_files(spark, archive_root):
         old = api.read_archive(spark, archive_root)
         touched = new.select(*KEYS).distinct()
         old = old.join(touched, KEYS, "left_semi")
@@ -58,7 +50,8 @@ def start(spark: SparkSession, landing: str, archive_root: str, checkpoint: str,
           max_files_per_trigger: int = 1000):
     stream = (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, archive_root))
+    staging = Staging(f"{archive_root.rstrip('/')}_merge")
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, archive_root, staging))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkmart.plans import flatten as fl
+from checkmart.streaming.staging import Staging, has_files
 
 DOC_SCHEMA = "doc_path string, received_utc timestamp_ntz, body string"
 STATE = "check_state"
@@ -47,15 +48,6 @@ def daily_revenue(state: DataFrame) -> DataFrame:
                  F.sum("chkTtl").cast("decimal(28,6)").alias("revenue")))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # Tables written with dynamic partition overwrite have no _SUCCESS marker at
-    # their root; partitions appear there only when a write commits.
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
-
-
 def _write_days(df: DataFrame, path: str) -> None:
     (df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(path))
@@ -65,16 +57,16 @@ def _on_day(df: DataFrame, days: DataFrame, how: str) -> DataFrame:
     return df.join(days, df[DAY].eqNullSafe(days["_day"]), how).drop("_day")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, staging: Staging) -> None:
     """Fold one micro-batch of documents into the state and result tables."""
     base = root.rstrip("/")
     state_path, result_path = f"{base}/{STATE}", f"{base}/{RESULT}"
-    staging = f"{base}/_staging/batch={batch_id:012d}"
+    staged = staging.folder(spark, batch_id)
     # The result is staged last, so its marker says that a stopped run had staged everything.
-    if not _exists(spark, f"{staging}/result/_SUCCESS"):
-        _stage(spark, batch, staging, state_path)
-    _write_days(spark.read.parquet(f"{staging}/state"), state_path)
-    _write_days(spark.read.parquet(f"{staging}/result"), result_path)
+    if not has_files(spark, f"{staged}/result/_SUCCESS"):
+        _stage(spark, batch, staged, state_path)
+    _write_days(spark.read.parquet(f"{staged}/state"), state_path)
+    _write_days(spark.read.parquet(f"{staged}/result"), result_path)
 
 
 def _stage(spark: SparkSession, batch: DataFrame, staging: str, state_path: str) -> None:
@@ -82,7 +74,7 @@ def _stage(spark: SparkSession, batch: DataFrame, staging: str, state_path: str)
     check_summaries(batch).write.mode("overwrite").parquet(f"{staging}/new")
     new = spark.read.parquet(f"{staging}/new")
     new_days = new.select(F.col(DAY).alias("_day"))
-    if _exists(spark, state_path):
+    if has_files(spark, state_path):
         state = spark.read.parquet(state_path)
         old_days = (state.select("guestCheckId", DAY)
                     .join(new.select("guestCheckId"), "guestCheckId", "left_semi")
@@ -115,7 +107,8 @@ def start(spark: SparkSession, landing: str, root: str, checkpoint: str, availab
     """Start the stream from ``landing``; state and result tables live under ``root``."""
     stream = (spark.readStream.schema(DOC_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, root))
+    staging = Staging(f"{root.rstrip('/')}/_staging")
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, root, staging))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
