@@ -575,6 +575,35 @@ def freshness_rules(spark: SparkSession, root: str, now=None) -> DataFrame:
     return _judge(spark, root, q.freshness_rules(now or DEFAULT_NOW))
 
 
+def null_key_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Key columns of staging, dimensions, fact and reports that hold NULLs."""
+    return _judge(spark, root, q.null_key_rules())
+
+
+def dimension_schema_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Expected columns of the six dimensions and the families of their types."""
+    families = spark.createDataFrame([(t, c, f) for t, columns in q.DIMENSION_COLUMNS.items() for c, f in columns.items()],
+                                     "table_name string, column_name string, family string")
+    found = _judge(spark, root, q.dimension_schema_rules())
+    return families.join(found, ["table_name", "column_name"]).select("table_name", "column_name", "family", "value", "outcome")
+
+
+def expire_table_versions(spark: SparkSession, root: str, out: str | None = None, keep: int = 3) -> DataFrame:
+    """Publish the landed rows once per landing month, each time as a new version of one table of
+    which the newest ``keep`` stay readable; returns one row per version."""
+    rows, month = _rows(spark, root), F.trunc("curUTC", "month")
+    months = [r.month for r in rows.select(month.alias("month")).distinct().orderBy("month").collect()]
+    table = lake.PublishedTable(spark, out or pl.output_root(spark, f"published-{uuid.uuid4().hex[:12]}"), "check_rows", keep)
+    found = []
+    for number, first in enumerate(months, 1):
+        end = (first + dt.timedelta(days=32)).replace(day=1)
+        version = table.publish(rows.where((F.col("curUTC") >= F.lit(first)) & (F.col("curUTC") < F.lit(end))))
+        with table.reading(version) as published:
+            found.append((number, first, published.count(), version))
+    readable = set(table.versions())
+    return spark.createDataFrame([(n, m, c, v in readable) for n, m, c, v in found], "version int, month date, num_rows long, readable boolean")
+
+
 def profile_check_rows(spark: SparkSession, root: str) -> DataFrame:
     """Column profile of the landed flat table."""
     return q.profile_table(_rows(spark, root))
@@ -668,6 +697,10 @@ def lake_vs_documents_row_counts(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("diff_count") > 0))
 
 
+EXPIRE_TABLE_VERSIONS_SQL = """
+SELECT row_number() OVER (ORDER BY month)::INT AS version, month, num_rows, row_number() OVER (ORDER BY month DESC) <= 3 AS readable
+FROM (SELECT date_trunc('month', curUTC)::DATE AS month, count(*) AS num_rows FROM check_rows GROUP BY 1)"""
+
 # Reference SQL (DuckDB) for the flat-table profile.
 PROFILE_CHECK_ROWS_SQL = q.profile_sql("check_rows", FLAT_SCHEMA + [("year", "int"), ("month", "int"), ("day", "int")])
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,18 @@ def _all(conds):
     return reduce(lambda a, b: a & b, conds)
 
 
+def _slice_of(key: Column, cuts: str, n: int) -> Column:
+    """How many of the ``n`` sorted values in column ``cuts`` are at most ``key``, by halving."""
+    def halve(range_: Column, _: Column) -> Column:
+        low, high = range_["low"], range_["high"]
+        middle = F.floor((low + high) / 2).cast("int")
+        below = (low < high) & (F.get(cuts, middle) <= key)
+        return F.struct(F.when(below, middle + 1).otherwise(low).alias("low"), F.when(below, high).otherwise(middle).alias("high"))
+
+    whole = F.struct(F.lit(0).alias("low"), F.lit(n).alias("high"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(n.bit_length())), whole, halve)["low"]
+
+
 def with_neighbor(df: DataFrame, by: list[str], order: list[str], values: list[str],
                   direction: str = "next", prefix: str = "_nb_", num_slices: int | None = None) -> DataFrame:
     """Add ``<prefix><v>`` (the value of ``v`` on the next or previous row of the
@@ -40,8 +52,9 @@ def with_neighbor(df: DataFrame, by: list[str], order: list[str], values: list[s
     spread = spread.repartitionByRange(num_slices, *sort) if num_slices else spread.repartitionByRange(*sort)
     key = F.struct(*keys)
     starts = spread.groupBy(F.spark_partition_id()).agg(F.min(key).alias("at")).agg(F.sort_array(F.collect_list("at")).alias("cuts"))
-    cuts = df.sparkSession.createDataFrame(starts.collect(), starts.schema).scalar()
-    ranged = df.withColumn("_cuts", cuts).withColumn("_slice", F.size(F.filter("_cuts", lambda at: at <= key))).drop("_cuts")
+    found = starts.collect()
+    cuts = df.sparkSession.createDataFrame(found, starts.schema).scalar()
+    ranged = df.withColumn("_cuts", cuts).withColumn("_slice", _slice_of(key, "_cuts", len(found[0].cuts))).drop("_cuts")
     shift = F.lead if direction == "next" else F.lag
     w = Window.partitionBy(*by, "_slice").orderBy(*[F.col(k).asc_nulls_first() for k in order])
     local = ranged.select("*", shift(F.lit(True)).over(w).alias("_has"),

@@ -43,6 +43,13 @@ def positive() -> Grade:
     return _grade(lambda v: v > 0)
 
 
+def compare(operator: str, limit: float) -> Grade:
+    """Pass while the value compares to ``limit`` as ``operator`` (>, >=, <, <=, =, !=) says."""
+    test = {">": lambda v: v > limit, ">=": lambda v: v >= limit, "<": lambda v: v < limit, "<=": lambda v: v <= limit,
+            "=": lambda v: v == limit, "!=": lambda v: v != limit}[operator]
+    return _grade(test)
+
+
 def zero() -> Grade:
     return _grade(lambda v: v == 0)
 
@@ -58,7 +65,8 @@ def equals(x: float) -> Grade:
 @dataclass(frozen=True)
 class Rule:
     """One metric on one table. ``metric`` builds an aggregate expression;
-    ``grouped`` instead builds a one-row DataFrame with a ``value`` column."""
+    ``grouped`` instead builds a one-row DataFrame with a ``value`` column, and
+    ``schema`` reads value and outcome off the table's columns alone."""
 
     table: str
     check: str
@@ -67,6 +75,7 @@ class Rule:
     metric: Callable[[DataFrame], Column] | None = None
     grouped: Callable[[DataFrame], DataFrame] | None = None
     needs: tuple[str, ...] = field(default=())
+    schema: Callable[[T.StructType], tuple[float, str]] | None = None
 
 
 def row_count(table: str) -> Rule:
@@ -117,10 +126,18 @@ def duplicate_count(table: str, columns) -> Rule:
     return Rule(table, "duplicate_count", ",".join(cols), zero(), grouped=g, needs=tuple(cols))
 
 
-def aggregate(table: str, column: str, fn: str) -> Rule:
-    """``avg``, ``sum``, ``min`` or ``max`` of a column, which must be > 0."""
+def aggregate(table: str, column: str, fn: str, operator: str = ">", limit: float = 0) -> Rule:
+    """``avg``, ``sum``, ``min`` or ``max`` of a column, compared to a limit."""
     agg = {"avg": F.avg, "sum": F.sum, "min": F.min, "max": F.max}[fn]
-    return Rule(table, fn, column, positive(), metric=lambda df: agg(F.col(column)), needs=(column,))
+    return Rule(table, fn, column, compare(operator, limit), metric=lambda df: agg(F.col(column)), needs=(column,))
+
+
+def expected_column(table: str, column: str, family: str | None = None) -> Rule:
+    """1 if the table has the column, else 0; it must, and with values of ``family`` if one is given."""
+    def look(schema: T.StructType) -> tuple[float, str]:
+        found = {f.name: _family_of(f.dataType) for f in schema.fields}
+        return float(column in found), "pass" if column in found and family in (None, found[column]) else "fail"
+    return Rule(table, "expected_column", column, positive(), schema=look)
 
 
 def valid_percent(table: str, column: str) -> Rule:
@@ -167,6 +184,8 @@ def run_rules(spark: SparkSession, tables: dict[str, DataFrame], rules: list[Rul
         for r in table_rules:
             if df is None or any(c not in present for c in r.needs):
                 errors.append((r.table, r.check, r.column, None, "error"))
+            elif r.schema is not None:
+                errors.append((r.table, r.check, r.column, *r.schema(df.schema)))
             elif r.metric is not None:
                 fused.append(r)
             else:
@@ -285,6 +304,34 @@ def duplicate_key_rules() -> list[Rule]:
     return [duplicate_count(t, k) for t, k in keys]
 
 
+#: Columns that name a row of their table.
+KEY_COLUMNS = [("stage_datetime", "datetime_id"), ("stage_employee", "employee_id"), ("stage_product", "product_id"),
+               ("stage_restaurant", "region_id"), ("stage_restaurant", "restaurant_id"), ("stage_table", "guest_check_id"),
+               ("stage_table", "table_number"), ("stage_taxes", "guest_check_id"), ("stage_taxes", "tax_id"),
+               ("dim_product", "product_id"), ("dim_table", "table_id"), ("dim_tax", "tax_id"),
+               ("fct_guest_checks", "guest_check_id"), ("report_top_employees", "employee_id")]
+
+#: The columns of each dimension with the family of their type, where it matters.
+DIMENSION_COLUMNS = {
+    "dim_datetime": {"datetime_id": "timestamp", "date": "date", "year": "int", "month": "int", "day": "int", "hour": "int",
+                     "minute": "int", "is_weekend": "boolean"},
+    "dim_employee": {"employee_id": "int", "check_employee_id": "int", "name": "string", "position": "string"},
+    "dim_product": {"product_id": "int", "name": "string", "category": "string", "avg_price_including_tax": "decimal",
+                    "max_price_level": "int", "active_taxes": "string", "is_modified": "boolean"},
+    "dim_table": {"table_id": "int", "table_name": "string", "latest_guest_check_id": "int"},
+    "dim_tax": {"tax_id": "int", "avg_tax_rate": "decimal", "total_taxable_sales": "decimal", "total_tax_collected": "decimal", "tax_type": "int"},
+    "dim_restaurant": {"restaurant_id": None, "region": None, "city": None, "name": None},
+}
+
+
+def null_key_rules() -> list[Rule]:
+    return [missing_count(t, c) for t, c in KEY_COLUMNS]
+
+
+def dimension_schema_rules() -> list[Rule]:
+    return [expected_column(t, c, family) for t, columns in DIMENSION_COLUMNS.items() for c, family in columns.items()]
+
+
 def range_rules() -> list[Rule]:
     return [
         invalid_count("stage_datetime", "year", 2000),
@@ -339,16 +386,15 @@ def _for_tables(rules: list[Rule], tables) -> list[Rule]:
 
 def sources_suite() -> list[Rule]:
     """Rules over the seven staged tables."""
-    extra = [missing_count("stage_product", "product_id"),
-             aggregate("stage_product", "price_including_tax", "min")]
+    extra = [aggregate("stage_product", "price_including_tax", "min")]
     return ([row_count(t) for t in STAGING_TABLES] + extra
-            + _for_tables(missing_value_rules() + duplicate_key_rules() + range_rules(), STAGING_TABLES))
+            + _for_tables(missing_value_rules() + duplicate_key_rules() + null_key_rules() + range_rules(), STAGING_TABLES))
 
 
 def transform_suite(now) -> list[Rule]:
     """Rules over the six dimensions."""
-    return ([row_count(t) for t in DIMENSION_TABLES]
-            + _for_tables(missing_value_rules() + duplicate_key_rules() + range_rules(), DIMENSION_TABLES)
+    return ([row_count(t) for t in DIMENSION_TABLES] + dimension_schema_rules()
+            + _for_tables(missing_value_rules() + duplicate_key_rules() + null_key_rules() + range_rules(), DIMENSION_TABLES)
             + _for_tables(freshness_rules(now), DIMENSION_TABLES))
 
 
@@ -356,7 +402,7 @@ def report_suite(now) -> list[Rule]:
     """Rules over the fact and the four reports."""
     tables = ["fct_guest_checks"] + REPORT_TABLES
     return ([row_count(t) for t in tables] + report_metric_rules()
-            + _for_tables(duplicate_key_rules() + freshness_rules(now), tables))
+            + _for_tables(duplicate_key_rules() + null_key_rules() + freshness_rules(now), tables))
 
 
 def profile_table(df: DataFrame, columns=None) -> DataFrame:
@@ -364,7 +410,8 @@ def profile_table(df: DataFrame, columns=None) -> DataFrame:
 
     Extremes come from one typed aggregate (numbers order numerically, text in
     binary order, false < true). Distinct and duplicate counts come from one
-    stacked (column, value-text) aggregate, combined map-side.
+    aggregate over the column's number and a 128-bit hash of each value, so the
+    shuffle moves 20 bytes a value at most, whatever its length.
     """
     cols = list(columns) if columns else df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -385,10 +432,12 @@ def profile_table(df: DataFrame, columns=None) -> DataFrame:
                  text(F.col(f"_max{i}"), types[c]).alias("max_value"))
         for i, c in enumerate(cols)])))
     stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols])))
-    counts = (stacked.where(F.col("v").isNotNull()).groupBy("column_name", "v")
+        F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("a"), F.xxhash64(F.lit(i), c).alias("b"))
+        for i, c in enumerate(cols)])))
+    names = F.array(*[F.lit(c) for c in cols])
+    counts = (stacked.where(F.col("a").isNotNull()).groupBy("i", "a", "b")
               .agg(F.count(F.lit(1)).alias("_n"))
-              .groupBy("column_name")
+              .groupBy(F.get(names, F.col("i")).alias("column_name"))
               .agg(F.count(F.lit(1)).alias("distinct_count"), F.count_if(F.col("_n") > 1).alias("duplicate_count")))
     return extremes.join(counts, "column_name", "left").select(
         "column_name", "row_count", "missing_count",
@@ -450,6 +499,9 @@ DUPLICATE_KEY_RULES_SELECT = _union(
     f"GROUP BY {', '.join(k)} HAVING count(*) > 1)"
     for t, k in _KEYS)
 
+NULL_KEY_RULES_SELECT = _union(
+    _sql_rule(t, "missing_count", c, f"count(*) FILTER (WHERE {c} IS NULL)", "v = 0") for t, c in KEY_COLUMNS)
+
 _RANGES = [("stage_datetime", "year", "year < 2000"), ("stage_datetime", "month", "month < 1 OR month > 12"),
            ("dim_datetime", "year", "year < 2000"), ("dim_datetime", "month", "month < 1 OR month > 12"),
            ("dim_datetime", "day", "day < 1 OR day > 31"), ("dim_datetime", "hour", "hour < 0 OR hour > 23"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from pyspark.sql import types as T
 from checkmart.operators import transforms as tx
 from checkmart.schemas import LAKE_COLUMNS
 
+#: Marks a version that new readers must not open any more.
+EXPIRED = "_EXPIRED"
+
 LAKE_PARTITIONS = ["locRef", "year", "month", "day"]
 
 
@@ -69,8 +74,9 @@ def _versions(spark: SparkSession, table_root: str) -> list[str]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        if (st.isDirectory() and name.startswith("v=") and fs.exists(path(st.getPath(), "_SUCCESS"))
+                and not fs.exists(path(st.getPath(), EXPIRED))):
             out.append(name)
     return sorted(out)
 
@@ -100,6 +106,57 @@ def read_table_version(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}/{versions[-1]}")
 
 
+class PublishedTable:
+    """A table that is replaced as a whole and keeps its newest versions readable.
+
+    Readers leave a note beside the table while they read. A version beyond the newest ``keep``
+    is first closed to new readers, then removed as soon as no note names it. A reader writes
+    its note before it checks that the version is open, and the publisher closes the version
+    before it looks for notes, so neither can miss the other. A publisher removes only
+    versions that it wrote itself. A reader that died leaves its note, which keeps its version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, keep: int = 3):
+        self.spark, self.root, self.name, self.keep = spark, root, name, keep
+        self.table, self.own = f"{root.rstrip('/')}/{name}", []
+
+    def publish(self, df: DataFrame) -> str:
+        """Write a new version in full, then let older ones expire; returns its name."""
+        version = materialize(df, self.root, self.name).rsplit("/", 1)[1]
+        self.own.append(version)
+        self.expire()
+        return version
+
+    def versions(self) -> list[str]:
+        """The readable versions, oldest first."""
+        return _versions(self.spark, self.table)
+
+    def expire(self) -> None:
+        """Close own versions beyond the newest ones and remove those that nobody reads."""
+        fs, _ = _fs(self.spark, self.table)
+        for version in set(self.own) & set(self.versions()[:-self.keep]):
+            fs.create(_fs(self.spark, f"{self.table}/{version}/{EXPIRED}")[1]).close()
+        closed = set(self.own) - set(self.versions())
+        for version in closed:
+            notes = _fs(self.spark, f"{self.table}/_readers/{version}")[1]
+            if not fs.exists(notes) or not fs.listStatus(notes):
+                fs.delete(_fs(self.spark, f"{self.table}/{version}")[1], True)
+                self.own.remove(version)
+
+    @contextmanager
+    def reading(self, version: str | None = None) -> Iterator[DataFrame]:
+        """A version (the newest by default), whose files stay until the block ends."""
+        version = version or self.versions()[-1]
+        fs, note = _fs(self.spark, f"{self.table}/_readers/{version}/{uuid.uuid4().hex}")
+        fs.create(note).close()
+        try:
+            if version not in self.versions():
+                raise FileNotFoundError(f"{self.name} has no readable version {version}")
+            yield self.spark.read.parquet(f"{self.table}/{version}")
+        finally:
+            fs.delete(note, False)
+
+
 def register_views(spark: SparkSession, root: str, names) -> None:
     """Name each table of ``root`` as a temporary view, for catalog-driven jobs."""
     for n in names:

@@ -16,6 +16,7 @@ from checkmart.plans import analytics as an
 from checkmart.plans import flatten as fl
 from checkmart.sources import api, documents, lake
 from checkmart.streaming import revenue as rev
+from checkmart.streaming.staging import Staging
 
 T0 = dt.datetime(2024, 1, 2)
 
@@ -87,7 +88,7 @@ def test_replay_after_a_stopped_batch(spark, tmp_path, monkeypatch, writes):
 
     monkeypatch.setattr(rev, "check_summaries", lambda batch: batch)
     root = str(tmp_path / "tables")
-    rev.merge_batch(spark, summaries(T0.date(), T0), 0, root)
+    rev.merge_batch(spark, summaries(T0.date(), T0), 0, root, Staging(f"{root}/_staging"))
     moved, write, done = summaries(dt.date(2024, 1, 5), T0 + dt.timedelta(days=1)), rev._write_days, []
 
     def stopping(df, path):
@@ -98,7 +99,7 @@ def test_replay_after_a_stopped_batch(spark, tmp_path, monkeypatch, writes):
 
     monkeypatch.setattr(rev, "_write_days", stopping)
     with pytest.raises(RuntimeError):
-        rev.merge_batch(spark, moved, 1, root)
+        rev.merge_batch(spark, moved, 1, root, Staging(f"{root}/_staging"))
     monkeypatch.setattr(rev, "_write_days", write)
-    rev.merge_batch(spark, moved, 1, root)
+    rev.merge_batch(spark, moved, 1, root, Staging(f"{root}/_staging"))
     assert [(r.opnBusDt, int(r.revenue)) for r in rev.result(spark, root).collect()] == [(dt.date(2024, 1, 5), 100)]

@@ -22,34 +22,33 @@ def rows(df, order=None):
 # ---- transforms ---------------------------------------------------------------
 
 def test_union_relations_first_seen_type_and_order(spark):
-    a = spark.createDataFrame([(1, "drew", "pi"), (2, "bob", "e"), (3, "alice", "4")],
-                              "id int, name string, favorite_number string")
-    b = spark.createDataFrame([(4, "red", 7), (5, "blue", 13)], "id int, favorite_color string, favorite_number int")
-    out = tx.union_relations([("t1", a), ("t2", b)])
-    assert out.columns == ["_dbt_source_relation", "id", "name", "favorite_number", "favorite_color"]
-    assert dict(out.dtypes)["favorite_number"] == "string"
-    assert sorted(r[3] for r in out.collect()) == sorted(["pi", "e", "4", "7", "13"])
-    only = tx.union_relations([("t1", a), ("t2", b)], exclude=["name"], source_column_name=None)
-    assert only.columns == ["id", "favorite_number", "favorite_color"]
+    tills = spark.createDataFrame([(31, "bar", "2.50"), (32, "terrace", "n/a")], "session int, drawer string, float_text string")
+    safes = spark.createDataFrame([(90, 1200, "Ines")], "session int, float_text int, keeper string")
+    out = tx.union_relations([("tills", tills), ("safes", safes)])
+    assert out.columns == ["_dbt_source_relation", "session", "drawer", "float_text", "keeper"]
+    assert dict(out.dtypes)["float_text"] == "string"
+    assert rows(out, ["session"])[-1] == ("safes", 90, None, "1200", "Ines")
+    only = tx.union_relations([("tills", tills), ("safes", safes)], exclude=["drawer"], source_column_name=None)
+    assert only.columns == ["session", "float_text", "keeper"]
     with pytest.raises(ValueError):
-        tx.union_relations([("t1", a)], include=["id"], exclude=["name"])
+        tx.union_relations([("tills", tills)], include=["session"], exclude=["drawer"])
 
 
 def test_deduplicate_keeps_first_and_null_rows(spark):
-    df = spark.createDataFrame([(1, "play", 2), (1, "pause", 1), (2, None, None), (None, "x", 1), (None, "y", 3)],
-                               "user_id int, event string, version int")
-    out = rows(tx.deduplicate(df, "user_id", "version desc"), ["user_id"])
-    assert out == [(None, "y", 3), (1, "play", 2), (2, None, None)]
-    mixed = tx.deduplicate(df, "user_id", [("version", "desc"), ("event", "asc")])
-    assert rows(mixed, ["user_id"]) == out
+    fetches = spark.createDataFrame([("s7", 404, 3), ("s7", 200, 9), ("s8", None, None), (None, 500, 4), (None, 429, 2)],
+                                    "store string, status int, attempt int")
+    out = rows(tx.deduplicate(fetches, "store", "attempt desc"), ["store"])
+    assert out == [(None, 500, 4), ("s7", 200, 9), ("s8", None, None)]
+    mixed = tx.deduplicate(fetches, "store", [("attempt", "desc"), ("status", "asc")])
+    assert rows(mixed, ["store"]) == out
 
 
 def test_pivot_counts_with_zero_cells_and_slug_names(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("S", "blue's"), ("M", "red")], "size string, color string")
-    out = tx.pivot(df, "size", "color", ["red", "blue", "blue's"], quote_identifiers=False)
-    assert out.columns == ["size", "red", "blue", "blues"]
-    assert rows(out, ["size"]) == [("M", 1, 0, 0), ("S", 1, 1, 1)]
-    assert tx.slugify("1 Big-Item!") == "_1_big_item"
+    paid = spark.createDataFrame([("noon", "cash"), ("noon", "cash"), ("noon", "chef's card"), ("late", "pix")], "shift string, tender string")
+    out = tx.pivot(paid, "shift", "tender", ["cash", "pix", "chef's card"], quote_identifiers=False)
+    assert out.columns == ["shift", "cash", "pix", "chefs_card"]
+    assert rows(out, ["shift"]) == [("late", 0, 1, 0), ("noon", 2, 0, 1)]
+    assert tx.slugify("2 Tips-Paid?") == "_2_tips_paid"
 
 
 def test_unpivot_keeps_nulls_and_booleans_as_text(spark):

@@ -3,14 +3,18 @@ the gate stops later layers, and the plans keep their intended shape."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from checkmart import jobs
 from checkmart.plans import flatten as fl
 from checkmart.plans import marts as mt
 from checkmart.plans import pipeline as pl
+from checkmart.schemas import CHECK_SCALARS, LINE_SCALARS, MENU_ITEM_FIELDS, TAX_FIELDS
 from checkmart.sources import lake
 from checkmart.sources.tables import read_table
 from tests.conftest import data_root, normalize_rows
@@ -63,18 +67,27 @@ def test_refresh_writes_every_layer(spark, tmp_path):
     assert written == normalize_rows(jobs.fct_guest_checks(spark, root).collect())
 
 
-def test_gate_stops_later_layers(spark, tmp_path):
-    root = data_root(SMALL)
-    out = str(tmp_path / "gated")
-    res = pl.gated_mart_refresh(spark, read_table(spark, root, "check_docs"), out, "2025-02-01")
-    layers = [r[0] for r in res.select("layer").distinct().collect()]
-    bad = res.where(F.col("outcome").isin("warn", "fail", "error")).select("layer").distinct().collect()
-    if bad:
-        stop = {"raw": 0, "sources": 1, "transform": 2, "report": 3}[bad[0][0]]
-        later = ["stage_datetime", "dim_datetime", "fct_guest_checks"][stop:]
-        for name in later:
-            assert not os.path.isdir(os.path.join(out, name))
-    assert "raw" in layers
+def _document(check=(), item=()):
+    """A made-up document that every rule accepts, but for the given fields of its check and menu item."""
+    at = {"date": "2025-01-31", "timestamp_ntz": "2025-01-31T12:00:00", "bigint": 1, "boolean": True, "string": "Bar 1", "decimal(18,6)": 20}
+    line = {k: at[t] for k, t in LINE_SCALARS} | {"menuItem": {k: at[t] for k, t in MENU_ITEM_FIELDS} | dict(item)}
+    tax = {k: at[t] for k, t in TAX_FIELDS}
+    whole = {k: at[t] for k, t in CHECK_SCALARS} | {"taxes": [tax], "detailLines": [line]} | dict(check)
+    return json.dumps({"curUTC": "2025-01-31T23:00:00", "locRef": "s 1", "guestChecks": [whole]})
+
+
+@pytest.mark.parametrize("body,last", [
+    (_document(), "report"), (_document(check={"tblName": None}), "sources"), (_document(item={"prcLvl": 9}), "transform"),
+    (_document(check={"chkTtl": -20}), "report")], ids=["clean", "unnamed table", "unknown price level", "negative total"])
+def test_the_gate_stops_at_the_first_unclean_layer(spark, tmp_path, body, last):
+    docs = spark.createDataFrame([("d", dt.datetime(2025, 2, 1), body)], "doc_path string, received_utc timestamp_ntz, body string")
+    found = pl.gated_mart_refresh(spark, docs, str(tmp_path), "2025-02-01")
+    order = ["raw", "sources", "transform", "report"]
+    assert {r.layer for r in found.select("layer").distinct().collect()} == set(order[:order.index(last) + 1])
+    bad = {r.layer for r in found.where("outcome <> 'pass'").select("layer").distinct().collect()}
+    assert bad == (set() if body == _document() else {last})
+    built = [os.path.isdir(tmp_path / t) for t in ("stage_taxes", "dim_tax", "report_monthly_revenue")]
+    assert built == [True, last != "sources", last == "report"]
 
 
 def _plan(df) -> str:
