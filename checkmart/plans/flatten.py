@@ -120,8 +120,8 @@ def _cur_date(doc: Column) -> Column:
     return F.substring(_text(doc["curUTC"]), 1, 10).try_cast("date")
 
 
-def parse_envelope(valid: DataFrame) -> DataFrame:
-    """One row per valid document: store, extraction date and its parts, check count.
+def parse_envelope(valid: DataFrame, *more: str) -> DataFrame:
+    """One row per valid document: store, extraction date and its parts, check count and ``more`` columns.
 
     A document whose ``curUTC`` or ``locRef`` is absent, not text or unreadable is left out.
     """
@@ -130,11 +130,11 @@ def parse_envelope(valid: DataFrame) -> DataFrame:
         "doc_path",
         _text(doc["locRef"]).alias("loc_ref"),
         _cur_date(doc).alias("cur_date"),
-        F.coalesce(F.size(_check_list()), F.lit(0)).cast("bigint").alias("num_checks"),
+        F.coalesce(F.size(_check_list()), F.lit(0)).cast("bigint").alias("num_checks"), *more,
     )
     keep = F.col("loc_ref").isNotNull() & F.col("cur_date").isNotNull()
     row = F.struct("doc_path", "loc_ref", "cur_date", F.year("cur_date").alias("year"),
-                   F.month("cur_date").alias("month"), F.dayofmonth("cur_date").alias("day"), "num_checks")
+                   F.month("cur_date").alias("month"), F.dayofmonth("cur_date").alias("day"), "num_checks", *more)
     return _keep_rows(env, keep, row)
 
 
@@ -376,15 +376,16 @@ def good_documents(check_docs: DataFrame) -> DataFrame:
     (valid JSON object, no required key absent), so only usable ones yield checks."""
     valid = valid_documents(check_docs)
     usable = F.col("doc").isNotNull() & ~has_missing_key(F.col("checks"))
-    return valid.withColumn("checks", F.when(usable, F.col("checks")))
+    return valid.withColumn("checks", F.when(usable, F.coalesce("checks", F.array().cast(CHECKS))))
 
 
 # ---- the flat table --------------------------------------------------------
 
-def flatten_guest_checks(valid: DataFrame) -> DataFrame:
+def flatten_guest_checks(valid: DataFrame, *more: str, require_envelope: bool = False) -> DataFrame:
     """The 63-column flat rows (plus lake partitions year, month, day): one row
-    per check x line x max(taxes, 1). ``rvcNum`` takes the line's value."""
-    checks = explode_checks(valid)
+    per check x line x max(taxes, 1). ``rvcNum`` takes the line's value. ``more`` may
+    name ``doc_path`` and ``received_utc``, to tell where each row came from."""
+    checks = explode_checks(valid, require_envelope)
     with_taxes = _with_taxes(checks)
     lines = explode_lines(with_taxes).withColumn("_mi", _menu_item())
     chk, ln, mi = F.col("chk"), F.col("ln"), F.col("_mi")
@@ -394,7 +395,7 @@ def flatten_guest_checks(valid: DataFrame) -> DataFrame:
         "curUTC", "locRef", *check_cols, *_tax_columns(), *line_cols,
         *_menu_item_columns(mi), *[_payload_text(mi, p) for p in OPTIONAL_PAYLOADS],
         F.year("curUTC").alias("year"), F.month("curUTC").alias("month"),
-        F.dayofmonth("curUTC").alias("day"),
+        F.dayofmonth("curUTC").alias("day"), *more,
     )
 
 

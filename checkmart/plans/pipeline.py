@@ -24,6 +24,7 @@ from checkmart.operators import quality as q
 from checkmart.plans import flatten as fl
 from checkmart.plans import marts as mt
 from checkmart.plans import staging as stg
+from checkmart.sources import documents as docs
 from checkmart.sources import lake
 
 
@@ -137,3 +138,32 @@ def gated_mart_refresh(spark: SparkSession, check_docs: DataFrame, root: str, no
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def load_landed_documents(spark: SparkSession, landing: str, lake_root: str, quarantine: str) -> DataFrame:
+    """Load the document files of a landing folder into the lake, replacing the store-days they hold.
+
+    Rows keep their file's path and arrival time. Rejected files are set aside with their reason.
+    A loaded store-day without rows gets a marker row, which replaces what the lake held; ``load_raw``
+    skips it. Rows are staged first, so a load that stops can be repeated and leaves the same lake.
+    Returns one row per store-day: files, last arrival, checks, rows written and rows replaced.
+    """
+    files = docs.read_documents(spark, landing)
+    docs.write_quarantine(fl.quarantine_bad_documents(files, with_body=True), quarantine)
+    good, days = fl.good_documents(files), ["locRef", "curUTC"]
+    loads = f"{lake_root.rstrip('/')}_loads"
+    staged = lake.materialize(fl.flatten_guest_checks(good, "doc_path", "received_utc", require_envelope=True), loads, "rows")
+    rows = spark.read.parquet(staged)
+    # A document with a missing key has no list of checks here, while a usable one has at least an empty one.
+    usable = fl.parse_envelope(good, "received_utc", "checks").where("checks is not null")
+    loaded = usable.groupBy(F.col("loc_ref").alias("locRef"), F.col("cur_date").alias("curUTC")).agg(
+        F.count(F.lit(1)).alias("num_files"), F.max("received_utc").alias("last_received_utc"), F.sum("num_checks").alias("num_checks"))
+    held = lake.load_raw(spark, lake_root).groupBy(*days).agg(F.count(F.lit(1)).alias("replaced_rows"))
+    new = rows.groupBy(*days).agg(F.count(F.lit(1)).alias("num_rows"))
+    summary = loaded.join(new, days, "left").join(held, days, "left").fillna(0, ["num_rows", "replaced_rows"])
+    log = spark.read.parquet(lake.materialize(summary, loads, "log"))
+    empty = log.where("num_rows = 0").select("locRef", F.year("curUTC").alias("year"), F.month("curUTC").alias("month"), F.dayofmonth("curUTC").alias("day"))
+    lake.write_lake(rows.unionByName(empty, allowMissingColumns=True), lake_root, "doc_path", "received_utc")
+    lake.remove_version(spark, staged)
+    return log.select(F.col("locRef").alias("loc_ref"), F.col("curUTC").alias("cur_date"), "num_files", "last_received_utc", "num_checks",
+                      "num_rows", "replaced_rows")

@@ -28,12 +28,12 @@ EXPIRED = "_EXPIRED"
 LAKE_PARTITIONS = ["locRef", "year", "month", "day"]
 
 
-def write_lake(flat: DataFrame, root: str) -> None:
-    """Land flat rows under ``root`` by store and extraction day."""
+def write_lake(flat: DataFrame, root: str, *more: str) -> None:
+    """Land flat rows under ``root`` by store and extraction day, with ``more`` columns beside the flat ones."""
     # Rebalancing on the partition columns groups each store-day into few files,
     # and adaptive execution splits a store-day too large for one task (a hot
     # store) instead of sending it to a single writer.
-    (flat.select(*LAKE_COLUMNS).hint("rebalance", *LAKE_PARTITIONS).write
+    (flat.select(*LAKE_COLUMNS, *more).hint("rebalance", *LAKE_PARTITIONS).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*LAKE_PARTITIONS).parquet(root))
 
@@ -44,12 +44,14 @@ def load_raw(spark: SparkSession, root: str, store: str | None = None, day=None,
     optionally name the result as a temporary view (e.g. ``raw_guest_checks``).
 
     The filters are on partition columns, so only matching folders are listed
-    and read.
+    and read. A row without extraction day in a day's folder only marks that the day was
+    loaded and holds nothing.
     """
     # Store ids are text: left to itself, Spark reads a folder locRef=0012 as the number 12.
     found = spark.read.parquet(root).schema
     df = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType() if f.name == "locRef" else f.dataType)
                                          for f in found])).parquet(root)
+    df = df.where("curUTC is not null or year is null")
     if store is not None:
         df = df.where(F.col("locRef") == store)
     if day is not None:

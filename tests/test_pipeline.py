@@ -15,6 +15,7 @@ from checkmart.plans import flatten as fl
 from checkmart.plans import marts as mt
 from checkmart.plans import pipeline as pl
 from checkmart.schemas import CHECK_SCALARS, LINE_SCALARS, MENU_ITEM_FIELDS, TAX_FIELDS
+from checkmart.sources import documents as docs
 from checkmart.sources import lake
 from checkmart.sources.tables import read_table
 from tests.conftest import data_root, normalize_rows
@@ -90,6 +91,26 @@ def test_the_gate_stops_at_the_first_unclean_layer(spark, tmp_path, body, last):
     assert built == [True, last != "sources", last == "report"]
 
 
+def test_loading_files_replaces_their_store_days(spark, tmp_path):
+    root, files, rejected = str(tmp_path / "lake"), tmp_path / "files", str(tmp_path / "rejected")
+    flat = fl.ingest_check_documents(spark.createDataFrame(
+        [(str(k), dt.datetime(2025, 1, 1), b) for k, b in enumerate([_document(), _document().replace("s 1", "s 2"), _document().replace("s 1", "s 3")])],
+        "doc_path string, received_utc timestamp_ntz, body string"))
+    lake.write_lake(flat, root)
+    files.mkdir()
+    empty = '{"curUTC": "2025-01-31T23:00:00", "locRef": "s 2", "guestChecks": []}'
+    for name, body in {"a": _document(check={"chkTtl": 5}), "b": _document(check={"chkTtl": 5}), "c": empty, "d": "{", "e": '{"locRef": "s 3"}'}.items():
+        (files / name).write_text(body)
+    for replaced in ({"s 1": 1, "s 2": 1}, {"s 1": 1, "s 2": 0}):  # loading again leaves the same lake
+        found = {r.loc_ref: r for r in pl.load_landed_documents(spark, str(files), root, rejected).collect()}
+        assert {k: (r.num_files, r.num_checks, r.num_rows, r.replaced_rows) for k, r in found.items()} == {
+            "s 1": (1, 1, 1, replaced["s 1"]), "s 2": (1, 0, 0, replaced["s 2"])}
+        assert sorted((r.locRef, int(r.chkTtl)) for r in lake.load_raw(spark, root).collect()) == [("s 1", 5), ("s 3", 20)]
+    kept = spark.read.option("mergeSchema", "true").parquet(root).where("doc_path is not null").first()
+    assert kept.doc_path.endswith("/a") and kept.received_utc
+    assert {(r.doc_path[-1], r.reason) for r in docs.read_quarantine(spark, rejected).collect()} == {("d", "malformed"), ("e", "missing_key")}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
