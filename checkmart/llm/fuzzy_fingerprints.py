@@ -178,11 +178,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """``docs`` with the first document of every near-duplicate group, by doc_id; repeated rows count as one."""
-    first = near_duplicates(docs.select("doc_id", "text"), size).where("row = first_row").select("row", F.col("doc_id").alias("_id")).distinct()
-    kept = stored(first, "kept-documents")
-    rows = docs.withColumn("_row", row_key("doc_id", "text"))
-    same = (rows["_row"] == kept["row"]) & rows["doc_id"].eqNullSafe(kept["_id"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["_row", "doc_id"]).drop("_row")
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    first = near_duplicates(docs.select("doc_id", "text"), size).where("row = first_row").select(F.col("row").alias("_row"), name.alias("_id")).distinct()
+    rows = docs.withColumns({"_row": row_key("doc_id", "text"), "_id": name})
+    keys = ["_row", "_id"]  # the join and the removal of repeated rows share them, so texts move once
+    return rows.join(stored(first, "kept-documents"), keys, "left_semi").dropDuplicates(keys).drop(*keys)
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
