@@ -20,8 +20,11 @@ from checkmart.operators import transforms as tx
 from checkmart.plans import activity as act
 from checkmart.plans import analytics as an
 from checkmart.plans import flatten as fl
+from checkmart.plans import history as hs
+from checkmart.plans import inventory as inv
 from checkmart.plans import marts as mt
 from checkmart.plans import pipeline as pl
+from checkmart.plans import planning as pn
 from checkmart.plans import reconciliation as rc
 from checkmart.plans import staging as stg
 from checkmart.schemas import FLAT_SCHEMA, LAKE_COLUMNS, SENTINEL
@@ -823,6 +826,36 @@ def menu_item_pairs(spark: SparkSession, root: str) -> DataFrame:
     return act.menu_item_pairs(_marts(spark, root).stage_detail_lines)
 
 
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and payments per business month, as known at the end of every landing month."""
+    return hs.revenue_restatements(_rows(spark, root))
+
+
+def invoice_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which status each fiscal invoice had from when to when."""
+    return hs.invoice_status_history(read_table(spark, root, "fiscal_invoices"))
+
+
+def employee_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Working shifts of each employee and store, from the times of their check lines."""
+    return pn.employee_shifts(_current(spark, root))
+
+
+def forecast_daily_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Checks that each store should expect on each of the next 14 days."""
+    return pn.forecast_daily_checks(daily_store_revenue(spark, root))
+
+
+def revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue, guests and employees for the chain, each region, city and store."""
+    return pn.revenue_rollup(check_totals(spark, root), read_table(spark, root, "store_sites"))
+
+
+def document_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the raw documents with its value types, frequency and days seen."""
+    return inv.document_field_inventory(_docs(spark, root))
+
+
 def check_docs_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     """Documents, pages, resent copies and delay per store and day of arrival."""
     return act.document_arrivals(_docs(spark, root))
