@@ -159,3 +159,12 @@ def test_graded_data_tests_follow_thresholds(spark):
         assert op_e == ">" and op_w == ">"
         want = "error" if r.failures > lim_e else "warn" if r.failures > lim_w else "pass"
         assert r.outcome == want, r
+
+
+def test_small_store_days_are_written_by_many_tasks(spark, tmp_path):
+    blank = {c: F.lit(None).cast("string") for c in lake.LAKE_COLUMNS} | {
+        "locRef": F.concat(F.lit("s"), F.col("id") % 20), "year": F.lit(2024), "month": F.lit(1), "day": (F.col("id") / 20 + 1).cast("int")}
+    lake.write_lake(spark.range(400).select(*[v.alias(k) for k, v in blank.items()]), str(tmp_path))
+    files = [f for _, _, names in os.walk(tmp_path) for f in names if f.startswith("part-")]
+    assert len(files) == 400 == lake.load_raw(spark, str(tmp_path)).count()
+    assert len({f.split("-")[1] for f in files}) >= spark.sparkContext.defaultParallelism
