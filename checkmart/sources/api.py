@@ -20,6 +20,7 @@ from checkmart.functions.json_text import is_json_object
 from checkmart.operators import assertions as at
 from checkmart.operators import transforms as tx
 from checkmart.schemas import API_ENDPOINTS
+from checkmart.sources.lake import replace_folders
 
 GUEST_CHECKS = "/res/getGuestChecks"
 TRANSACTIONS = "/trans/getTransactions"
@@ -121,13 +122,7 @@ def archive_responses(api_responses: DataFrame) -> DataFrame:
 def write_archive(archive: DataFrame, root: str) -> None:
     """One folder per endpoint name, partitioned by store and date; a re-run
     replaces only the (endpoint, store, date) keys it writes."""
-    # After the dedupe each key is one row, so hashing on the key cannot skew;
-    # each task writes whole keys (one file per folder), and the count is fixed
-    # so that many small keys are not coalesced into a single writer.
-    n = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (archive.repartition(n, "endpoint_name", "store_id", "bus_date").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("endpoint_name", "store_id", "bus_date").parquet(root))
+    replace_folders(archive, root, ["endpoint_name", "store_id", "bus_date"], "fetch_id")
 
 
 def read_archive(spark, root: str) -> DataFrame:

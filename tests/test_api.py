@@ -9,9 +9,10 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from checkmart import jobs
-from checkmart.sources import documents
+from checkmart.sources import api, documents
 from tests.conftest import data_root, normalize_rows
 
 MONEY = ("cashIn", "cashOut", "over", "short")
@@ -124,3 +125,15 @@ def test_normalize_records_and_table_exists(spark):
     finally:
         spark.catalog.dropTempView("exists_here")
     assert res == {"exists_here": "pass", "nowhere": "fail"}
+
+
+def test_neighbouring_archive_folders_share_a_task(spark, tmp_path):
+    rows = spark.range(320).select(
+        F.lit("x").alias("endpoint_name"), F.concat(F.lit("s"), F.col("id") % 40).alias("store_id"),
+        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") / 40).cast("int")).alias("bus_date"), F.col("id").alias("fetch_id"),
+        F.lit("2024-02-01").cast("timestamp_ntz").alias("requested_utc"), F.lit("{}").alias("body"))
+    api.write_archive(rows, str(tmp_path))
+    files = list(tmp_path.glob("endpoint_name=x/store_id=*/bus_date=*/part-*"))
+    assert len(files) == 320 == api.read_archive(spark, str(tmp_path)).count()
+    tasks = {f.name.split("-")[1] for f in files}
+    assert len({(f.parts[-3], f.name.split("-")[1]) for f in files}) < 40 + len(tasks)
