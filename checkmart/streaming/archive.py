@@ -39,7 +39,9 @@ def _merged(spark: SparkSession, batch: DataFrame, archive_root: str) -> DataFra
     """The latest fetch of every key that the batch touches."""
     new = api.archive_responses(batch)
     if has_files(spark, archive_root):
-        old = api.read_archive(spark, archive_root)
+        # Only the folders of the batch's days are opened, however long the archive is.
+        first, last = batch.agg(F.min("bus_date"), F.max("bus_date")).first()
+        old = api.read_archive(spark, archive_root).where(F.col("bus_date").between(F.lit(first), F.lit(last)))
         touched = new.select(*KEYS).distinct()
         old = old.join(touched, KEYS, "left_semi")
         return tx.deduplicate(old.unionByName(new), KEYS, [("requested_utc", "desc"), ("fetch_id", "desc")])

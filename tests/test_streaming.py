@@ -3,6 +3,8 @@ and replaying a batch (as after a failure) changes nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -63,3 +65,13 @@ def test_a_stream_with_a_new_checkpoint_adds_its_rows(spark, tmp_path):
     assert normalize_rows(arch.archive(spark, root).collect()) == normalize_rows(api.archive_responses(log).collect())
     staged = sorted(p.parent.name for p in (tmp_path / "archive_merge").glob("stream=*/batch=*"))
     assert len(staged) == len(set(staged)) == 2  # each stream keeps its last batch only
+
+
+def test_the_archive_merge_opens_only_the_batch_days(spark, tmp_path):
+    def batch(*days):
+        return spark.createDataFrame([(d, "/x", "s", dt.date(2024, 1, d), "", dt.datetime(2024, 2, d), 1, 200, "{}") for d in days], arch.LOG_SCHEMA)
+
+    api.write_archive(api.archive_responses(batch(1, 2, 3)), str(tmp_path))
+    merged = arch._merged(spark, batch(2), str(tmp_path))
+    scan = merged._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "2024-01-02" in scan and [r.bus_date.day for r in merged.collect()] == [2]
